@@ -1,0 +1,21 @@
+"""Broadcast of small dimension tables, behind a checked row count.
+
+Specialties, category rollups, care levels and the weights table are
+reference data of fixed size.  A dimension is broadcast only when a count
+confirms it is below the limit; otherwise the join is left to the planner,
+which then shuffles both sides (and AQE may still broadcast at runtime).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """`broadcast(df)` when df holds at most max_rows rows, else df unchanged."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
