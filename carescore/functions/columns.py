@@ -20,7 +20,8 @@ def exact_mean(value: Column, precision: int = 38, scale: int = 6) -> Column:
     """Mean of an exact-decimal column: decimal sum, one division in double.
 
     The sum is exact, so the mean does not depend on how rows are split over
-    partitions or in what order they arrive.
+    partitions or in what order they arrive.  A double input is converted
+    through its shortest decimal spelling, which round-trips.
     """
     total = F.sum(value.cast(f"decimal({precision},{scale})"))
     return total.cast("double") / F.count(value)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, ScoringConfig
-from carescore.functions import sized_broadcast
+from carescore.functions import exact_mean, sized_broadcast
 from carescore.operators.scoring import SCORED_COLUMNS
 from carescore.sources import Sources
 
@@ -73,8 +73,10 @@ def office_visit_candidates(category_scores: DataFrame, flags: DataFrame) -> Dat
 def cohort_averages(candidates: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per candidate provider: its flags and the four cohort means (NULL where the flag is not 1).
 
-    The best-k means come from one ranking per provider; the behavioral mean
-    is a plain partial aggregate over all rows.
+    The best-k means come from one ranking per provider and are summed in
+    rank order.  The behavioral mean is a partial aggregate over all rows,
+    summed as exact decimals so that it does not depend on how the rows
+    are split over tasks.
     """
     scored = candidates.where(F.col("compscore").isNotNull()).select("providerid", "compscore")
     rank = F.row_number().over(Window.partitionBy("providerid").orderBy(F.col("compscore").desc()))
@@ -89,7 +91,7 @@ def cohort_averages(candidates: DataFrame, config: ScoringConfig = DEFAULT_CONFI
         )
     )
     per_provider = candidates.groupBy("providerid").agg(
-        *[F.max(f).alias(f) for f in FLAGS], F.avg("compscore").alias("all_mean")
+        *[F.max(f).alias(f) for f in FLAGS], exact_mean(F.col("compscore"), scale=18).alias("all_mean")
     )
     return per_provider.join(best, "providerid", "left").select(
         "providerid",

@@ -1,0 +1,119 @@
+"""Reference SQL of the named queries, for checking the Spark plans.
+
+Each file in `sql/` holds the SELECT of one stage or query, written
+literally from the definition of the stage (joins first, dedup and
+maxima after), and refers to earlier stages by name.  reference_sql(name)
+chains a query with every stage it depends on into one WITH statement
+that runs on DuckDB over the source tables registered as views under
+their own names.  A variant swaps one stage for another file.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+# Stages each stage or query reads, besides the source tables.
+DEPENDS: dict[str, tuple[str, ...]] = {
+    "care_roster": (),
+    "roster_care_levels": ("care_roster",),
+    "roster_filtered": ("roster_care_levels",),
+    "cost_source": (),
+    "roster_payer_groups": ("roster_filtered", "cost_source"),
+    "pillar_lookup": ("roster_payer_groups", "cost_source"),
+    "pillar_collapse": ("pillar_lookup",),
+    "payerless_rows": ("pillar_collapse",),
+    "payer_group_fill": ("payerless_rows",),
+    "payer_complete": ("payer_group_fill", "pillar_collapse"),
+    "pillar_imputation": ("payer_complete",),
+    "score_eligibility": ("pillar_imputation",),
+    "level_weights": (),
+    "missing_weight_denominator": ("score_eligibility", "level_weights"),
+    "category_composite_scores": ("missing_weight_denominator", "level_weights"),
+    "office_visit_cohorts": (),
+    "provider_cohort_flags": ("office_visit_cohorts",),
+    "office_visit_candidates": ("category_composite_scores", "provider_cohort_flags"),
+    "fm_best4_average": ("office_visit_candidates",),
+    "bh_average": ("office_visit_candidates",),
+    "peds_best4_average": ("office_visit_candidates",),
+    "uncat_best5_average": ("office_visit_candidates",),
+    "office_visit_scores": (
+        "office_visit_candidates", "fm_best4_average", "bh_average", "peds_best4_average", "uncat_best5_average",
+    ),
+    "office_visit_rows": ("office_visit_scores",),
+    "composite_score_detail": ("category_composite_scores", "office_visit_rows"),
+    "provider_composite_scores": ("composite_score_detail",),
+    "scores_without_office_visits": ("category_composite_scores",),
+    "qa_row_count": ("provider_composite_scores",),
+    "qa_provider_count": ("provider_composite_scores",),
+    "qa_category_count": ("provider_composite_scores",),
+    "qa_scores_by_level": ("composite_score_detail",),
+    "qa_office_visit_scores": ("provider_composite_scores",),
+    "qa_score_bands": ("provider_composite_scores",),
+    "qa_scores_by_payer": ("provider_composite_scores",),
+    "qa_provider_drilldown": ("composite_score_detail",),
+    "qa_score_outliers": ("category_composite_scores",),
+    "qa_zero_denominator_rows": ("category_composite_scores",),
+    "qa_provider_funnel": (
+        "roster_filtered", "pillar_collapse", "category_composite_scores", "provider_composite_scores",
+    ),
+    "qa_provider_pillar_profile": ("composite_score_detail",),
+    "qa_aoc_coverage": ("composite_score_detail",),
+    "qa_relex_coverage": ("composite_score_detail",),
+    "qa_pe_coverage": ("composite_score_detail",),
+    "qa_cost_coverage": ("composite_score_detail",),
+    "qa_pillar_coverage_summary": ("qa_aoc_coverage", "qa_relex_coverage", "qa_pe_coverage", "composite_score_detail"),
+    "qa_incomplete_payer_groups": ("pillar_collapse",),
+    "qa_grain_uniqueness": ("pillar_collapse", "payer_complete", "composite_score_detail"),
+    "qa_duplicate_score_keys": ("composite_score_detail",),
+    "qa_cohort_overlap": ("provider_cohort_flags",),
+    "qa_roster_dropouts": ("roster_filtered",),
+    "qa_text_max_divergence": ("pillar_lookup",),
+    "payer_fill_reconciliation": ("pillar_collapse", "payerless_rows", "payer_complete"),
+    "composite_qa_report": ("provider_composite_scores", "composite_score_detail"),
+    "quality_domain_expansion": (),
+    "source_intake_profile": (),
+}
+
+# Queries that equal another query with some stages read from other files.
+VARIANTS: dict[str, tuple[str, dict[str, str]]] = {
+    "composite_scores_numeric_max": ("provider_composite_scores", {"pillar_collapse": "pillar_collapse_numeric_max"}),
+    "rescore_with_updated_weights": ("provider_composite_scores", {"level_weights": "updated_level_weights"}),
+    "composite_scores_as_of": ("provider_composite_scores", {"cost_source": "cost_source_as_of"}),
+    "resume_scoring_run": ("provider_composite_scores", {}),
+}
+
+
+def _text(file_stem: str) -> str:
+    body = resources.files("carescore.plans").joinpath("sql", f"{file_stem}.sql").read_text()
+    lines = [line for line in body.splitlines() if not line.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
+
+
+def _ordered(target: str) -> list[str]:
+    seen: list[str] = []
+
+    def visit(name: str) -> None:
+        for dep in DEPENDS[name]:
+            visit(dep)
+        if name not in seen:
+            seen.append(name)
+
+    visit(target)
+    return seen
+
+
+def reference_sql(name: str) -> str:
+    """One DuckDB statement computing query `name` from the source views."""
+    target, swaps = VARIANTS.get(name, (name, {}))
+    stages = _ordered(target)
+    ctes = [f"{stage} AS (\n{_text(swaps.get(stage, stage))}\n)" for stage in stages[:-1]]
+    final = _text(swaps.get(target, target))
+    if not ctes:
+        return final
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{final}\n) AS result"
+
+
+def reference_queries() -> dict[str, str]:
+    """Reference SQL of every query that has one."""
+    names = [n for n in DEPENDS if n not in ("cost_source", "level_weights")] + list(VARIANTS)
+    return {name: reference_sql(name) for name in names}

@@ -1,0 +1,2 @@
+-- Cost rows loaded by the end of the snapshot period.
+SELECT * FROM cost_ntiles WHERE loaded_at <= TIMESTAMPTZ '2024-03-31 23:59:59+00'

@@ -1,0 +1,10 @@
+-- Specialty removed from the grain; text pillars maximised by numeric value.
+SELECT
+    providerid, ismddo, rollup_category_key, rollup_category, level, payergroupnumber,
+    max(aoc_score) AS aoc_score,
+    coalesce(CAST(max(CAST(nullif(relex_score, '') AS INTEGER)) AS VARCHAR), '') AS relex_score,
+    coalesce(CAST(max(CAST(nullif(pe_score, '') AS INTEGER)) AS VARCHAR), '') AS pe_score,
+    coalesce(CAST(max(CAST(nullif(cost_score, '') AS INTEGER)) AS VARCHAR), '') AS cost_score,
+    coalesce(CAST(max(CAST(nullif(cqm_final, '') AS DECIMAL(18, 6))) AS VARCHAR), '') AS cqm_final
+FROM pillar_lookup
+GROUP BY providerid, ismddo, rollup_category_key, rollup_category, level, payergroupnumber
