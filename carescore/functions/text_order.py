@@ -2,12 +2,19 @@
 
 The scoring rules take the maximum of pillar values that are stored as
 text, so '9' beats '85' and '100'.  `max` over a string column forces Spark
-into a sort-based aggregate.  Instead, each integer gets a BIGINT key whose
-numeric order equals the text order of its decimal digits: the text is padded
-on the right to 11 characters (the longest INT text, '-2147483648') with
-'!', which sorts before '-' and every digit, and the padded text is read as a
-base-12 number with '!' < '-' < '0' < ... < '9'.  `max_by(value, key)` then
-stays a partial hash aggregate, combined map-side before any shuffle.
+into a sort-based aggregate, so each integer instead gets a BIGINT key whose
+numeric order equals the text order of its decimal digits, computed with
+integer arithmetic only:
+
+* a non-negative v with d digits is scaled to ten digits, v * 10^(10 - d),
+  so that its leading digits line up with every other value's; a shorter
+  text that is a prefix of a longer one sorts first, hence the final
+  `* 16 + d`;
+* a negative value's text starts with '-', which sorts before every digit:
+  it gets the key of its absolute value shifted below all non-negative keys.
+
+`max_by(value, key)` then stays a partial hash aggregate, combined map-side
+before any shuffle.
 """
 
 from __future__ import annotations
@@ -15,16 +22,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WIDTH = 11
-# Characters of an integer's text, lowest first, and the base-12 digits they read as.
-_TEXT_ALPHABET = "!-0123456789"
-_BASE12_DIGITS = "0123456789ab"
+_DIGITS = 10  # an INT has at most ten digits
+_NEGATIVE_SHIFT = 1 << 40  # greater than every non-negative key (< 1.6e11)
+
+
+def _unsigned_key(magnitude: Column) -> Column:
+    key = None
+    for digits in range(1, _DIGITS + 1):
+        branch = magnitude * F.lit(10 ** (_DIGITS - digits) * 16) + F.lit(digits)
+        limit = F.lit(10**digits)
+        key = F.when(magnitude < limit, branch) if key is None else key.when(magnitude < limit, branch)
+    return key
 
 
 def int_text_key(value: Column) -> Column:
     """BIGINT whose order equals the text order of `value` (an INT); NULL stays NULL."""
-    padded = F.rpad(value.cast("string"), _WIDTH, "!")
-    return F.conv(F.translate(padded, _TEXT_ALPHABET, _BASE12_DIGITS), 12, 10).cast("bigint")
+    magnitude = F.abs(value.cast("bigint"))
+    key = _unsigned_key(magnitude)
+    return F.when(value >= 0, key).when(value < 0, key - F.lit(_NEGATIVE_SHIFT))
 
 
 def text_max_int(value: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, ScoringConfig
-from carescore.functions import exact_mean, sized_broadcast
+from carescore.functions import exact_mean
 from carescore.operators.scoring import SCORED_COLUMNS
 from carescore.sources import Sources
 
@@ -35,8 +35,8 @@ def _flag_columns(category: str, config: ScoringConfig) -> dict:
 
 
 def _reachable_categories(providers: DataFrame, src: Sources) -> DataFrame:
-    rollups = sized_broadcast(
-        src.specialty_rollups.select("specialtyid", F.col("rollup_category_key").alias("other_rollups"))
+    rollups = src.dimension(
+        "specialty_rollups", src.specialty_rollups.select("specialtyid", F.col("rollup_category_key").alias("other_rollups"))
     )
     return providers.join(src.provider_specialties.select("providerid", "specialtyid"), "providerid", "left").join(
         rollups, "specialtyid", "left"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, ScoringConfig
-from carescore.functions import sized_broadcast, text_or_blank
+from carescore.functions import text_or_blank
 from carescore.sources import Sources
 
 ROSTER_COLUMNS = ("providerid", "ismddo", "specialtyid", "specialtycode", "rollup_category", "rollup_category_key", "level")
@@ -30,9 +30,11 @@ def _as_roster_text(df: DataFrame) -> DataFrame:
 
 
 def _dimensions(src: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
-    specialties = sized_broadcast(src.specialties.select("specialtyid", "specialtycode"))
-    rollups = sized_broadcast(src.specialty_rollups.select("specialtyid", "rollup_category_key", "rollup_category"))
-    levels = sized_broadcast(src.care_levels.select("rollup_category_key", "level"))
+    specialties = src.dimension("specialties", src.specialties.select("specialtyid", "specialtycode"))
+    rollups = src.dimension(
+        "specialty_rollups", src.specialty_rollups.select("specialtyid", "rollup_category_key", "rollup_category")
+    )
+    levels = src.dimension("care_levels", src.care_levels.select("rollup_category_key", "level"))
     return specialties, rollups, levels
 
 
@@ -83,7 +85,7 @@ def roster_filtered(src: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> Dat
     joined = (
         src.physicians.select("providerid", "ismddo")
         .join(src.provider_specialties.where(F.col("specialtyid").isNotNull()).select("providerid", "specialtyid"), "providerid")
-        .join(sized_broadcast(named), "specialtyid")
+        .join(src.dimension("specialty_rollups", named), "specialtyid")
         .join(specialties, "specialtyid", "left")
         .join(levels, "rollup_category_key", "left")
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegerType, StructField, StructType
 
 from carescore.config import DEFAULT_CONFIG, ScoringConfig
-from carescore.functions import sized_broadcast
 from carescore.operators.pillars import GRAIN, PILLARS
 
 WEIGHT_COLUMNS = {
@@ -59,15 +58,22 @@ def weights_frame(spark: SparkSession, config: ScoringConfig = DEFAULT_CONFIG, l
     return spark.createDataFrame(rows, WEIGHTS_SCHEMA)
 
 
+MAX_WEIGHT_LEVELS = 1_000
+
+
 def active_weights(weights_table: DataFrame) -> DataFrame:
-    """Active weight rows keyed by level as text, checked to hold one row per level."""
+    """Active weight rows keyed by level as text, checked to hold one row per level.
+
+    One small job counts the active rows per level; it both validates the
+    table and bounds its size, so the rows can be broadcast.
+    """
     active = weights_table.where(F.col("activeflag"))
-    repeated = active.groupBy("level").count().where(F.col("count") > 1).limit(1).count()
-    if repeated:
+    per_level = active.groupBy("level").count().limit(MAX_WEIGHT_LEVELS + 1).collect()
+    if len(per_level) > MAX_WEIGHT_LEVELS:
+        raise ValueError(f"the weights table has more than {MAX_WEIGHT_LEVELS} levels")
+    if any(r["count"] > 1 for r in per_level):
         raise ValueError("the weights table has more than one active row for a level")
-    return sized_broadcast(
-        active.select(F.col("level").cast("string").alias("level"), *WEIGHT_COLUMNS.values()), max_rows=10_000
-    )
+    return F.broadcast(active.select(F.col("level").cast("string").alias("level"), *WEIGHT_COLUMNS.values()))
 
 
 def impute_pillars(complete: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -9,6 +9,7 @@ runs) keep their tables under the session's shared folder
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ UPDATED_WEIGHTS: tuple[LevelWeights, ...] = (
     LevelWeights(4, "0.55", "0.00", "0.25", "0.00", "0.20"),
 )
 # The cost snapshot period ends here; later loads are late arrivals.
-AS_OF_CUTOFF = dt.datetime(2024, 3, 31, 23, 59, 59)
+AS_OF_CUTOFF = dt.datetime(2024, 3, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
 # Provider shown by the drill-down query: the large group practice.
 DRILLDOWN_PROVIDER = 1000007
 
@@ -42,6 +43,23 @@ def _plan(spark: SparkSession, source_dir: str, **kwargs) -> ScoringPlan:
     return ScoringPlan(load_sources(spark, source_dir), **kwargs)
 
 
+def _run_folder(spark: SparkSession, source_dir: str) -> str:
+    """The run folder of source_dir in this Spark application."""
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return work_path(spark, "runs", spark.sparkContext.applicationId, digest)
+
+
+def _finished(spark: SparkSession, source_dir: str) -> ScoringPlan:
+    """The plan of a finished run over source_dir: its written stages are read, missing ones computed.
+
+    Audits check a run's stored tables, as a data team checks a finished run;
+    the first audit of an application finishes the run, later ones reuse it.
+    """
+    run = ScoringRun(load_sources(spark, source_dir), _run_folder(spark, source_dir))
+    run.run()
+    return run.plan
+
+
 # Roster and pillars.
 def care_roster(spark: SparkSession, source_dir: str) -> DataFrame:
     return roster.care_roster(load_sources(spark, source_dir, ROSTER_SOURCES))
@@ -139,11 +157,12 @@ def _run(spark: SparkSession, source_dir: str, *parts: str, unique: bool = False
 
 def provider_composite_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """A fresh scoring run: writes the detail and published tables, replacing the previous run's."""
-    return _run(spark, source_dir, "scoring", fresh=True).run()
+    return ScoringRun(load_sources(spark, source_dir), _run_folder(spark, source_dir), fresh=True).run()
 
 
 def composite_score_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = _run(spark, source_dir, "scoring", fresh=True)
+    """A fresh scoring run, returning the detail table it wrote."""
+    run = ScoringRun(load_sources(spark, source_dir), _run_folder(spark, source_dir), fresh=True)
     run.run()
     return run.detail()
 
@@ -190,12 +209,12 @@ def quality_domain_expansion(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Audits.
 def payer_fill_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    plan = _plan(spark, source_dir)
+    plan = _finished(spark, source_dir)
     return audits.payer_fill_reconciliation(plan.collapsed, plan.complete)
 
 
 def composite_qa_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    plan = _plan(spark, source_dir)
+    plan = _finished(spark, source_dir)
     return audits.qa_report(plan.published, plan.detail)
 
 
@@ -209,55 +228,55 @@ def qa_roster_dropouts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def qa_zero_denominator_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.zero_denominator_rows(_plan(spark, source_dir).category_scores_view)
+    return audits.zero_denominator_rows(_finished(spark, source_dir).category_scores_view)
 
 
 def qa_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.row_count(_plan(spark, source_dir).published)
+    return audits.row_count(_finished(spark, source_dir).published)
 
 
 def qa_provider_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.provider_count(_plan(spark, source_dir).published)
+    return audits.provider_count(_finished(spark, source_dir).published)
 
 
 def qa_category_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.category_count(_plan(spark, source_dir).published)
+    return audits.category_count(_finished(spark, source_dir).published)
 
 
 def qa_scores_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.scores_by_level(_plan(spark, source_dir).detail)
+    return audits.scores_by_level(_finished(spark, source_dir).detail)
 
 
 def qa_office_visit_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.office_visit_published(_plan(spark, source_dir).published)
+    return audits.office_visit_published(_finished(spark, source_dir).published)
 
 
 def qa_score_bands(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.score_bands(_plan(spark, source_dir).published)
+    return audits.score_bands(_finished(spark, source_dir).published)
 
 
 def qa_scores_by_payer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.scores_by_payer(_plan(spark, source_dir).published)
+    return audits.scores_by_payer(_finished(spark, source_dir).published)
 
 
 def qa_scores_by_payer_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.scores_by_payer_approx(_plan(spark, source_dir).published)
+    return audits.scores_by_payer_approx(_finished(spark, source_dir).published)
 
 
 def qa_provider_count_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.provider_count_approx(_plan(spark, source_dir).published)
+    return audits.provider_count_approx(_finished(spark, source_dir).published)
 
 
 def qa_provider_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.provider_drilldown(_plan(spark, source_dir).detail, DRILLDOWN_PROVIDER)
+    return audits.provider_drilldown(_finished(spark, source_dir).detail, DRILLDOWN_PROVIDER)
 
 
 def qa_score_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.score_outliers(_plan(spark, source_dir).category_scores_view)
+    return audits.score_outliers(_finished(spark, source_dir).category_scores_view)
 
 
 def qa_provider_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    plan = _plan(spark, source_dir)
+    plan = _finished(spark, source_dir)
     scored = plan.category_scores.where(F.col("scoreflag") == "Score")
     return audits.provider_funnel(
         {
@@ -271,12 +290,12 @@ def qa_provider_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def qa_provider_pillar_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.provider_pillar_profile(_plan(spark, source_dir).detail)
+    return audits.provider_pillar_profile(_finished(spark, source_dir).detail)
 
 
 def _coverage(spark: SparkSession, source_dir: str, pillar: str) -> DataFrame:
     conditions = audits.coverage_conditions()
-    coverage = audits.pillar_coverage(_plan(spark, source_dir).detail, {pillar: conditions[pillar]})
+    coverage = audits.pillar_coverage(_finished(spark, source_dir).detail, {pillar: conditions[pillar]})
     return coverage.select("providers", "keys")
 
 
@@ -293,28 +312,28 @@ def qa_pe_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def qa_cost_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.cost_coverage(_plan(spark, source_dir).detail)
+    return audits.cost_coverage(_finished(spark, source_dir).detail)
 
 
 def qa_pillar_coverage_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.pillar_coverage(_plan(spark, source_dir).detail, audits.coverage_conditions())
+    return audits.pillar_coverage(_finished(spark, source_dir).detail, audits.coverage_conditions())
 
 
 def qa_incomplete_payer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.incomplete_payer_groups(_plan(spark, source_dir).collapsed)
+    return audits.incomplete_payer_groups(_finished(spark, source_dir).collapsed)
 
 
 def qa_grain_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
-    plan = _plan(spark, source_dir)
+    plan = _finished(spark, source_dir)
     return audits.grain_check(
         {"pillar_collapse": plan.collapsed, "payer_complete": plan.complete, "composite_score_detail": plan.detail}
     )
 
 
 def qa_duplicate_score_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.duplicate_score_keys(_plan(spark, source_dir).detail)
+    return audits.duplicate_score_keys(_finished(spark, source_dir).detail)
 
 
 def qa_text_max_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
-    plan = _plan(spark, source_dir)
+    plan = _finished(spark, source_dir)
     return pillars.text_max_divergence(plan.roster_payers, plan.src)

@@ -24,15 +24,22 @@ from carescore.operators import scoring
 from carescore.plans.pipeline import ScoringPlan
 from carescore.sources import Sources
 
-# Stages in the order a run writes them; the last two are the run's outputs.
+# Stages in the order a run writes them; the last two are the run's outputs.  The collapse
+# ends the work on the raw sources, and the category scores feed both the office-visit
+# score and the detail table, so both are written rather than recomputed.
 RUN_STAGES = (
-    "roster_payer_groups",
     "pillar_collapse",
     "category_composite_scores",
-    "office_visit_rows",
     "composite_score_detail",
     "provider_composite_scores",
 )
+# The plan attribute each stage replaces once written.
+STAGE_ATTRIBUTES = {
+    "pillar_collapse": "collapsed",
+    "category_composite_scores": "category_scores",
+    "composite_score_detail": "detail",
+    "provider_composite_scores": "published",
+}
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -71,6 +78,8 @@ class ScoringRun:
         self.weights_path = weights_path or f"{self.root}/level_weights"
         self.load_date = load_date
         self.spark = sources.physicians.sparkSession
+        # After run(): the plan whose written stages read from this run's tables.
+        self.plan: ScoringPlan | None = None
 
     def stage_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -97,27 +106,13 @@ class ScoringRun:
         if stop_after is not None and stop_after not in RUN_STAGES:
             raise ValueError(f"unknown stage {stop_after}; stages are {RUN_STAGES}")
         plan = ScoringPlan(self.sources, self.config, weights_table=self.weights_table())
-        builders: dict[str, Callable[[], DataFrame]] = {
-            "roster_payer_groups": lambda: plan.roster_payers,
-            "pillar_collapse": lambda: plan.collapsed,
-            "category_composite_scores": lambda: plan.category_scores,
-            "office_visit_rows": lambda: plan.office_visit_rows,
-            "composite_score_detail": lambda: plan.detail,
-            "provider_composite_scores": lambda: plan.published,
-        }
-        attributes = {
-            "roster_payer_groups": "roster_payers",
-            "pillar_collapse": "collapsed",
-            "category_composite_scores": "category_scores",
-            "office_visit_rows": "office_visit_rows",
-            "composite_score_detail": "detail",
-            "provider_composite_scores": "published",
-        }
+        self.plan = plan
         result = None
         for name in RUN_STAGES:
-            result = self._stage(name, builders[name])
+            attribute = STAGE_ATTRIBUTES[name]
+            result = self._stage(name, lambda: getattr(plan, attribute))
             # Later stages read the written table, not the lineage that built it.
-            setattr(plan, attributes[name], result)
+            setattr(plan, attribute, result)
             if name == stop_after:
                 raise RunStopped(name)
         return result

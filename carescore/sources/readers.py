@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carescore.sources.schemas import SCORING_SOURCES, SOURCE_SCHEMAS
 
@@ -34,10 +35,26 @@ def check_schema(name: str, found: Iterable) -> None:
 
 
 def read_source(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read one source from Parquet with its declared schema, after checking it."""
+    """Read one source from Parquet with its declared schema, after checking it.
+
+    The file schema comes from the Parquet footers of the same read.  Used
+    columns must match exactly; other declared columns are cast to their
+    declared type, or read as NULL when the file lacks them.
+    """
     declared = SOURCE_SCHEMAS[name]
-    check_schema(name, spark.read.parquet(path).schema.fields)
-    return spark.read.schema(declared.struct).parquet(path)
+    df = spark.read.parquet(path)
+    check_schema(name, df.schema.fields)
+    found = {f.name.lower(): f for f in df.schema.fields}
+    columns = []
+    for column, data_type in declared.columns:
+        field = found.get(column)
+        if field is None:
+            columns.append(F.lit(None).cast(data_type).alias(column))
+        elif field.dataType == data_type:
+            columns.append(F.col(field.name).alias(column))
+        else:
+            columns.append(F.col(field.name).cast(data_type).alias(column))
+    return df.select(*columns)
 
 
 def source_paths(source_dir: str, names: Iterable[str] = SCORING_SOURCES) -> dict[str, str]:
@@ -46,13 +63,40 @@ def source_paths(source_dir: str, names: Iterable[str] = SCORING_SOURCES) -> dic
     return {name: f"{root}/{name}.parquet" for name in names}
 
 
+# Reference tables of fixed size that joins may broadcast once their size is confirmed.
+DIMENSION_SOURCES = ("specialties", "specialty_rollups", "care_levels")
+DIMENSION_MAX_ROWS = 1_000_000
+
+
 @dataclass
 class Sources:
     """The raw source DataFrames of one scoring run, by source name."""
 
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    _dimension_rows: dict[str, int] | None = None
+
+    def dimension(self, name: str, df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+        """df (derived from source `name`, at most as large) broadcast if the source holds <= max_rows rows.
+
+        The row counts of all dimension sources are taken once, in one job.
+        """
+        if self._dimension_rows is None:
+            present = [n for n in DIMENSION_SOURCES if n in self.tables]
+            counts = None
+            for n in present:
+                frame = self.tables[n].limit(max_rows + 1).agg(F.count("*").alias("rows")).select(
+                    F.lit(n).alias("source"), "rows"
+                )
+                counts = frame if counts is None else counts.unionByName(frame)
+            self._dimension_rows = {r["source"]: r["rows"] for r in counts.collect()} if counts is not None else {}
+        rows = self._dimension_rows.get(name)
+        if rows is not None and rows <= max_rows:
+            return F.broadcast(df)
+        return df
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
         tables = self.__dict__.get("tables", {})
         if name in tables:
             return tables[name]
@@ -61,7 +105,8 @@ class Sources:
     def replace(self, **tables: DataFrame) -> "Sources":
         merged = dict(self.tables)
         merged.update(tables)
-        return Sources(merged)
+        same_dimensions = not any(name in DIMENSION_SOURCES for name in tables)
+        return Sources(merged, self._dimension_rows if same_dimensions else None)
 
 
 def load_sources(
