@@ -14,7 +14,8 @@ so a resumed run never loads weights again.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,30 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return True
 
 
+@contextmanager
+def provider_copartitioning(spark: SparkSession) -> Iterator[None]:
+    """Let joins and aggregates keyed by (providerid, ...) share one providerid partitioning.
+
+    Every key of the scoring run starts with providerid.  With
+    `spark.sql.requireAllClusterKeysForCoPartition` off, Spark keeps the
+    roster partitioned by providerid through the cost, experience and
+    provider joins, the collapse and the dedups, and only the reduced
+    pillar tables are shuffled onto it.  A provider's rows are bounded by
+    its specialties, categories and payer groups, so the coarser key adds
+    no skew.  The session's own setting is restored afterwards.
+    """
+    key = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 class RunStopped(Exception):
     """Raised when a run is asked to stop after a given stage."""
 
@@ -108,13 +133,14 @@ class ScoringRun:
         plan = ScoringPlan(self.sources, self.config, weights_table=self.weights_table())
         self.plan = plan
         result = None
-        for name in RUN_STAGES:
-            attribute = STAGE_ATTRIBUTES[name]
-            result = self._stage(name, lambda: getattr(plan, attribute))
-            # Later stages read the written table, not the lineage that built it.
-            setattr(plan, attribute, result)
-            if name == stop_after:
-                raise RunStopped(name)
+        with provider_copartitioning(self.spark):
+            for name in RUN_STAGES:
+                attribute = STAGE_ATTRIBUTES[name]
+                result = self._stage(name, lambda: getattr(plan, attribute))
+                # Later stages read the written table, not the lineage that built it.
+                setattr(plan, attribute, result)
+                if name == stop_after:
+                    raise RunStopped(name)
         return result
 
     def detail(self) -> DataFrame:
