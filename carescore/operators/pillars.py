@@ -181,13 +181,14 @@ def text_max_divergence(roster_payers: DataFrame, src: Sources, config: ScoringC
 
     Both maxima are computed per pillar lookup key and attached to the grains
     that key reaches; absent values are ignored.  Cost varies by specialty, so
-    its maxima are taken over the cost rows of each grain's roster rows.
+    its maxima are taken per cost key and then over the specialties of each
+    grain.
     """
-    def both(df: DataFrame, keys: list, value: Column, name: str, numeric_value: Column | None = None) -> DataFrame:
-        numeric = value if numeric_value is None else numeric_value
+
+    def both(df: DataFrame, keys: list, value: Column, name: str) -> DataFrame:
         return (
             df.groupBy(*keys)
-            .agg(text_max_int(value).alias("text_max"), F.max(numeric).alias("numeric_max"))
+            .agg(text_max_int(value).alias("text_max"), F.max(value).alias("numeric_max"))
             .where(F.col("text_max") != F.col("numeric_max"))
             .withColumn("pillar", F.lit(name))
         )
@@ -211,16 +212,29 @@ def text_max_divergence(roster_payers: DataFrame, src: Sources, config: ScoringC
         .where(F.col("text_max") != F.col("numeric_max"))
         .withColumn("pillar", F.lit("cqm_final"))
     )
-    distinct_grains = grains.select(*GRAIN, "specialtyid", "payergroup")
-    cost_values = distinct_grains.join(
-        src.cost_ntiles.select(
-            "providerid", F.col("specialtyid").cast("string").alias("specialtyid"), "payergroup", "bestcomparativentile"
-        ),
-        ["providerid", "specialtyid", "payergroup"],
+    # Cost maxima per cost key first (a partial aggregate), then over the specialties of each grain:
+    # the greatest of per-key maxima is the greatest overall, in either order.
+    cost_keys = src.cost_ntiles.groupBy(
+        "providerid", F.col("specialtyid").cast("string").alias("specialtyid"), "payergroup"
+    ).agg(
+        text_max_int(F.col("bestcomparativentile")).alias("key_text_max"),
+        F.max("bestcomparativentile").alias("key_numeric_max"),
+    )
+    cost = (
+        grains.select(*GRAIN, "specialtyid", "payergroup")
+        .join(cost_keys, ["providerid", "specialtyid", "payergroup"])
+        .groupBy(*GRAIN)
+        .agg(text_max_int(F.col("key_text_max")).alias("text_max"), F.max("key_numeric_max").alias("numeric_max"))
+        .where(F.col("text_max") != F.col("numeric_max"))
+        .withColumn("pillar", F.lit("cost_score"))
     )
-    cost = both(cost_values, list(GRAIN), F.col("bestcomparativentile"), "cost_score")
     grain_only = grains.select(*GRAIN).distinct()
-    out_cols = [*GRAIN, "pillar", F.col("text_max").cast("double").alias("text_max"), F.col("numeric_max").cast("double").alias("numeric_max")]
+    out_cols = [
+        *GRAIN,
+        "pillar",
+        F.col("text_max").cast("double").alias("text_max"),
+        F.col("numeric_max").cast("double").alias("numeric_max"),
+    ]
     return (
         grain_only.join(relex, ["providerid", "rollup_category_key", "rollup_category"]).select(*out_cols)
         .unionByName(grain_only.join(pe, "providerid").select(*out_cols))
