@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, LevelWeights
 from carescore.operators import audits, office_visits, pillars, quality_domains, roster, scoring
-from carescore.plans.pipeline import ScoringPlan
+from carescore.plans.scoring_plan import ScoringPlan
 from carescore.plans.run import RunStopped, ScoringRun
 from carescore.plans.workspace import work_path
 from carescore.sources import load_sources

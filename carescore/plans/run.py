@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carescore.config import DEFAULT_CONFIG, ScoringConfig
 from carescore.operators import scoring
-from carescore.plans.pipeline import ScoringPlan
+from carescore.plans.scoring_plan import ScoringPlan
 from carescore.sources import Sources
 
 # Stages in the order a run writes them; the last two are the run's outputs.  The collapse
