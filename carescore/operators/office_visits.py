@@ -90,12 +90,24 @@ def cohort_averages(candidates: DataFrame, config: ScoringConfig = DEFAULT_CONFI
             F.avg(F.when(F.col("rn") <= config.uncat_top_k, F.col("compscore"))).alias("uncat_best"),
         )
     )
+    ismddo = F.col("ismddo")
     per_provider = candidates.groupBy("providerid").agg(
-        *[F.max(f).alias(f) for f in FLAGS], exact_mean(F.col("compscore"), scale=18).alias("all_mean")
+        *[F.max(f).alias(f) for f in FLAGS],
+        exact_mean(F.col("compscore"), scale=18).alias("all_mean"),
+        F.max(F.coalesce(ismddo, F.lit(False))).alias("md_do_true"),
+        F.max(F.coalesce(~ismddo, F.lit(False))).alias("md_do_false"),
+        F.max(ismddo.isNull()).alias("md_do_null"),
+    )
+    # The provider's ismddo values (true, false, NULL) as an array, so scores need no second pass.
+    values = F.array(
+        F.when(F.col("md_do_true"), F.struct(F.lit(True).alias("ismddo"))),
+        F.when(F.col("md_do_false"), F.struct(F.lit(False).alias("ismddo"))),
+        F.when(F.col("md_do_null"), F.struct(F.lit(None).cast("boolean").alias("ismddo"))),
     )
     return per_provider.join(best, "providerid", "left").select(
         "providerid",
         *FLAGS,
+        F.filter(values, lambda v: v.isNotNull()).alias("ismddo_values"),
         F.when(F.col("fm_flag") == 1, F.col("fm_best")).alias("avgtop4fm"),
         F.when(F.col("bh_flag") == 1, F.col("all_mean")).alias("avgbhcompscore"),
         F.when(F.col("peds_flag") == 1, F.col("peds_best")).alias("avgtop4ped"),
@@ -108,22 +120,28 @@ def cohort_average(averages: DataFrame, flag: str, column: str) -> DataFrame:
     return averages.where(F.col(flag) == 1).select("providerid", column)
 
 
-def office_visit_scores(candidates: DataFrame, averages: DataFrame) -> DataFrame:
-    """One row per candidate (providerid, ismddo): cohort means and the first non-NULL in priority order."""
-    return (
-        candidates.select("providerid", "ismddo")
-        .distinct()
-        .join(averages.drop(*FLAGS), "providerid", "left")
-        .select(
-            "providerid",
-            "ismddo",
-            "avgtop4fm",
-            "avgbhcompscore",
-            "avgtop4ped",
-            "avgtop5uncat",
-            F.coalesce("avgtop4fm", "avgbhcompscore", "avgtop4ped", "avgtop5uncat").alias("officevisitscore"),
-            F.lit("").alias("payergroupnumber"),
-        )
+def office_visit_scores(averages: DataFrame) -> DataFrame:
+    """One row per candidate (providerid, ismddo): cohort means and the first non-NULL in priority order.
+
+    averages is the output of cohort_averages, which lists each provider's
+    ismddo values among its candidates.
+    """
+    return averages.select(
+        "providerid",
+        F.explode("ismddo_values").alias("md_do"),
+        "avgtop4fm",
+        "avgbhcompscore",
+        "avgtop4ped",
+        "avgtop5uncat",
+    ).select(
+        "providerid",
+        F.col("md_do.ismddo").alias("ismddo"),
+        "avgtop4fm",
+        "avgbhcompscore",
+        "avgtop4ped",
+        "avgtop5uncat",
+        F.coalesce("avgtop4fm", "avgbhcompscore", "avgtop4ped", "avgtop5uncat").alias("officevisitscore"),
+        F.lit("").alias("payergroupnumber"),
     )
 
 

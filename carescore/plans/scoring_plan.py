@@ -159,7 +159,7 @@ class ScoringPlan:
 
     @cached_property
     def office_visit_scores(self) -> DataFrame:
-        return ov.office_visit_scores(self.candidates, self.cohort_averages)
+        return ov.office_visit_scores(self.cohort_averages)
 
     @cached_property
     def office_visit_rows(self) -> DataFrame:

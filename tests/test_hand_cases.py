@@ -157,12 +157,12 @@ def test_office_visit_cohort_means(spark):
         frame = candidates_frame(spark, [0.9, 0.8, 0.7, 0.6, 0.5, 0.1], flags).withColumn("providerid", F.lit(i).cast("bigint"))
         frames = frame if frames is None else frames.unionByName(frame)
     averages = office_visits.cohort_averages(frames)
-    got = {r.providerid: r.officevisitscore for r in office_visits.office_visit_scores(frames, averages).collect()}
+    got = {r.providerid: r.officevisitscore for r in office_visits.office_visit_scores(averages).collect()}
     assert got == {i: pytest.approx(v) for i, v in enumerate(cases.values())}
 
 
 def test_payer_copies_fill_the_best_four(spark):
     candidates = candidates_frame(spark, [0.9] * 6 + [0.5] * 6, (0, 1, 0, 0))
     averages = office_visits.cohort_averages(candidates)
-    assert office_visits.office_visit_scores(candidates, averages).first().officevisitscore == pytest.approx(0.9)
+    assert office_visits.office_visit_scores(averages).first().officevisitscore == pytest.approx(0.9)
 
