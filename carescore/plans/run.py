@@ -2,10 +2,11 @@
 
 Each stage is written as a Parquet table under the run folder and read
 back before the next stage starts, which cuts the lineage: a lost executor
-or a restarted driver only repeats the stage in progress.  A stage counts as
-complete when Spark's commit marker `_SUCCESS` exists; a stage without it
-(stopped mid-write) is rewritten from scratch with overwrite, so no table
-ever holds rows twice or partially.
+or a restarted driver only repeats the stage in progress.  Stages are
+VersionedTables: a stage counts as complete once a version of it is
+committed; a stage stopped mid-write has no committed version and is
+written again from scratch as a new version, so no table read by the run
+ever holds rows twice or partially, and nothing is deleted.
 
 The weights table lives beside the stages and is only loaded when absent,
 so a resumed run never loads weights again.
@@ -17,12 +18,12 @@ import datetime as dt
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from carescore.config import DEFAULT_CONFIG, ScoringConfig
 from carescore.operators import scoring
 from carescore.plans.scoring_plan import ScoringPlan
+from carescore.plans.tables import VersionedTable
 from carescore.sources import Sources
 
 # Stages in the order a run writes them; the last two are the run's outputs.  The collapse
@@ -43,15 +44,6 @@ STAGE_ATTRIBUTES = {
 }
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a table at path was committed (its `_SUCCESS` marker exists)."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
-    except AnalysisException:
-        return False
-    return True
-
-
 @contextmanager
 def provider_copartitioning(spark: SparkSession) -> Iterator[None]:
     """Let joins and aggregates keyed by (providerid, ...) share one providerid partitioning.
@@ -83,8 +75,8 @@ class RunStopped(Exception):
 class ScoringRun:
     """Scoring run whose stages and weights table live under `root`.
 
-    fresh=True recomputes every stage, replacing a previous run's tables;
-    fresh=False resumes, keeping every stage already committed.
+    fresh=True recomputes every stage, replacing a previous run's tables for
+    readers; fresh=False resumes, keeping every stage already committed.
     """
 
     def __init__(
@@ -111,16 +103,19 @@ class ScoringRun:
 
     def weights_table(self) -> DataFrame:
         """The weights table, loaded with the weights of config only when absent."""
-        if not is_complete(self.spark, self.weights_path):
-            rows = scoring.weights_frame(self.spark, self.config, self.load_date)
-            rows.coalesce(1).write.mode("overwrite").parquet(self.weights_path)
-        return self.spark.read.parquet(self.weights_path)
+        table = VersionedTable(self.spark, self.weights_path)
+        existing = table.read()
+        if existing is not None:
+            return existing
+        return table.write(scoring.weights_frame(self.spark, self.config, self.load_date).coalesce(1))
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        path = self.stage_path(name)
-        if self.fresh or not is_complete(self.spark, path):
-            build().write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        table = VersionedTable(self.spark, self.stage_path(name))
+        if not self.fresh:
+            existing = table.read()
+            if existing is not None:
+                return existing
+        return table.write(build())
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run (or finish) every stage; returns the published table as written.
@@ -143,8 +138,10 @@ class ScoringRun:
                     raise RunStopped(name)
         return result
 
-    def detail(self) -> DataFrame:
-        return self.spark.read.parquet(self.stage_path("composite_score_detail"))
+    def detail(self) -> DataFrame | None:
+        """The latest committed detail table of this run folder."""
+        return VersionedTable(self.spark, self.stage_path("composite_score_detail")).read()
 
-    def published(self) -> DataFrame:
-        return self.spark.read.parquet(self.stage_path("provider_composite_scores"))
+    def published(self) -> DataFrame | None:
+        """The latest committed published table of this run folder."""
+        return VersionedTable(self.spark, self.stage_path("provider_composite_scores")).read()

@@ -6,11 +6,12 @@ ntile in text order (the cost pillar of the scoring run) and the number of
 rows seen.  There is no watermark: a row loaded after the snapshot period is
 still counted, and the state is bounded by the number of keys.
 
-Each micro-batch writes the keys it changed, tagged with its batch id, into
-a changelog folder.  Progress and state live in the checkpoint folder, and a
-replayed batch rewrites only its own batch folder, so a restart neither
-loses nor double-counts rows.  The current pillar of a key is its row from
-the latest batch that touched it.
+Each micro-batch appends the keys it changed, tagged with its batch id, to
+a changelog folder.  Progress and state live in the checkpoint folder.  A
+batch replayed after a stop recomputes the same rows from the same state
+version, so a repeated append only repeats identical rows, and the current
+pillar of a key, its row from the latest batch that touched it, is the same:
+a restart neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def start_cost_pillar_stream(
     changelog = changelog_path.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changelog}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{changelog}/batch_id={batch_id}")
 
     writer = (
         cost_pillar_updates(cost_rows)

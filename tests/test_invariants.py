@@ -2,7 +2,6 @@
 
 import contextlib
 import io
-import os
 from decimal import Decimal
 
 import pytest
@@ -13,6 +12,7 @@ from carescore.config import DEFAULT_CONFIG, LevelWeights
 from carescore.operators import payers, pillars
 from carescore.plans import ScoringPlan, ScoringRun
 from carescore.plans.run import RUN_STAGES, RunStopped
+from carescore.plans.tables import VersionedTable
 from carescore.sources import load_sources
 
 
@@ -95,14 +95,24 @@ def test_resumed_run_equals_uninterrupted(spark, sources, plan, scratch, stop_af
     with pytest.raises(RunStopped):
         ScoringRun(sources, root).run(stop_after=stop_after)
     later = RUN_STAGES[RUN_STAGES.index(stop_after) + 1]
-    # A stage cut off while writing: files present, no commit marker.
-    spark.range(3).write.parquet(f"{root}/{later}")
-    os.remove(f"{root}/{later}/_SUCCESS")
+    # A stage cut off while writing: a version with data that was never committed.
+    spark.range(3).write.parquet(f"{root}/{later}/99999999999999999999-cut-off")
     resumed = ScoringRun(sources, root)
     published = resumed.run()
     assert_same_bag(published.collect(), plan.published.collect())
     assert_same_bag(resumed.detail().collect(), plan.detail.collect())
-    assert spark.read.parquet(f"{root}/level_weights").groupBy("level").count().where("count > 1").count() == 0
+    weights = VersionedTable(spark, f"{root}/level_weights").read()
+    assert weights.groupBy("level").count().where("count > 1").count() == 0
+
+
+def test_fresh_run_replaces_the_previous_one_for_readers(spark, sources, scratch):
+    root = f"{scratch}/run"
+    first = ScoringRun(sources, root, fresh=True)
+    first.run()
+    reduced = sources.replace(cost_ntiles=sources.cost_ntiles.where(F.col("loaded_at") < F.lit("2024-02-15").cast("timestamp")))
+    second = ScoringRun(reduced, root, fresh=True)
+    second.run()
+    assert_same_bag(ScoringRun(sources, root).published().collect(), ScoringPlan(reduced).published.collect())
 
 
 def test_existing_weights_are_not_reloaded(sources, scratch):
