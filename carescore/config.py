@@ -6,7 +6,7 @@ that a rescoring run only has to pass a different value.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 
@@ -83,7 +83,6 @@ class ScoringConfig:
     # Collapse pillars by text order (the production rule) or by numeric order.
     text_order_max: bool = True
     published_scale: int = 100
-    levels: tuple[str, ...] = field(default=("1", "2", "3", "4"))
 
     def with_weights(self, weights: tuple[LevelWeights, ...]) -> "ScoringConfig":
         levels = sorted(w.level for w in weights)

@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_text(value: Column) -> Column:
-    """A value as text, integers in plain digits."""
-    return value.cast("string")
-
-
 def text_or_blank(value: Column) -> Column:
     """A value as text with '' for NULL, the roster's spelling of a missing attribute."""
     return F.coalesce(value.cast("string"), F.lit(""))

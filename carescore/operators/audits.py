@@ -259,3 +259,35 @@ def qa_report(published: DataFrame, detail: DataFrame, config: ScoringConfig = D
         F.lit("scores_at_level").alias("metric"), "level", F.col("total_scores").alias("value")
     )
     return counts.unionByName(levels)
+
+
+def score_changes(current: DataFrame, updated: DataFrame) -> DataFrame:
+    """Published scores of two runs side by side, one row per (provider, category, payer group) key.
+
+    A key can hold several published rows, so each side is first reduced to
+    its row count and greatest score; the join of the reduced sides is then
+    one-to-one.  status: 'added' (only in updated), 'dropped' (only in
+    current), 'changed' or 'unchanged' (greatest score and row count equal).
+    """
+
+    def per_key(published: DataFrame, prefix: str) -> DataFrame:
+        return published.groupBy(*SCORE_KEY, "rollup_category").agg(
+            F.count("*").alias(f"{prefix}_rows"), F.max("compscore").alias(f"{prefix}_score")
+        )
+
+    joined = per_key(current, "current").join(per_key(updated, "updated"), [*SCORE_KEY, "rollup_category"], "full")
+    status = (
+        F.when(F.col("current_rows").isNull(), F.lit("added"))
+        .when(F.col("updated_rows").isNull(), F.lit("dropped"))
+        .when(
+            (F.col("current_score") == F.col("updated_score")) & (F.col("current_rows") == F.col("updated_rows")),
+            F.lit("unchanged"),
+        )
+        .otherwise(F.lit("changed"))
+    )
+    return joined.select(
+        "providerid", "rollup_category_key", "rollup_category", "payergroupnumber",
+        "current_rows", "updated_rows", "current_score", "updated_score",
+        (F.col("updated_score") - F.col("current_score")).alias("change"),
+        status.alias("status"),
+    )

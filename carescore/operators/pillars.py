@@ -32,9 +32,13 @@ def recoded_pe(score: Column, config: ScoringConfig = DEFAULT_CONFIG) -> Column:
     return F.when(score == config.pe_recode_from, F.lit(config.pe_recode_to)).otherwise(score)
 
 
-def rounded_aoc(score: Column) -> Column:
-    """AOC domain score rounded to 2 decimals, halves away from zero; 0 when NULL."""
-    return F.coalesce(F.round(score, 2), F.lit(0).cast("decimal(17,2)"))
+def rounded_aoc(score: Column, config: ScoringConfig = DEFAULT_CONFIG) -> Column:
+    """AOC domain score rounded to 2 decimals, halves away from zero; the default when NULL."""
+    return F.coalesce(F.round(score, 2), _aoc_default(config))
+
+
+def _aoc_default(config: ScoringConfig) -> Column:
+    return F.lit(config.aoc_default).cast("decimal(17,2)")
 
 
 def cqm_max(value: Column, text_order: bool) -> Column:
@@ -71,7 +75,7 @@ def pillar_tables(src: Sources, config: ScoringConfig = DEFAULT_CONFIG, cost_nti
     text_order = config.text_order_max
     cost = cost_by_key(src.cost_ntiles if cost_ntiles is None else cost_ntiles, text_order)
     payers = cost.select("providerid", "payergroup").distinct()
-    aoc = src.aoc_scores.groupBy("providerid").agg(F.max(rounded_aoc(F.col("domainscore"))).alias("aoc_score"))
+    aoc = src.aoc_scores.groupBy("providerid").agg(F.max(rounded_aoc(F.col("domainscore"), config)).alias("aoc_score"))
     relex = src.experience_ranks.groupBy(
         "providerid",
         F.col("rollup_category_key").cast("string").alias("rollup_category_key"),
@@ -86,7 +90,7 @@ def pillar_tables(src: Sources, config: ScoringConfig = DEFAULT_CONFIG, cost_nti
     return PillarTables(cost, payers, aoc, relex, pe, cqm)
 
 
-def collapse_pillars(roster_payers: DataFrame, tables: PillarTables, text_order: bool = True) -> DataFrame:
+def collapse_pillars(roster_payers: DataFrame, tables: PillarTables, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per collapse grain with each pillar's maximum (typed, NULL when absent).
 
     roster_payers carries specialtyid and the raw payer group.  The cost
@@ -94,6 +98,7 @@ def collapse_pillars(roster_payers: DataFrame, tables: PillarTables, text_order:
     roster row and maximised over the specialties of the grain.  The other
     pillars are attached after the collapse at their own keys.
     """
+    text_order = config.text_order_max
     with_cost = roster_payers.join(tables.cost, ["providerid", "specialtyid", "payergroup"], "left")
     grain = (
         with_cost.withColumn("payergroupnumber", F.coalesce(F.col("payergroup"), F.lit("")))
@@ -107,7 +112,7 @@ def collapse_pillars(roster_payers: DataFrame, tables: PillarTables, text_order:
         .join(tables.cqm, "providerid", "left")
         .select(
             *GRAIN,
-            F.coalesce(F.col("aoc_score"), F.lit(0).cast("decimal(17,2)")).alias("aoc_score"),
+            F.coalesce(F.col("aoc_score"), _aoc_default(config)).alias("aoc_score"),
             "relex_score",
             "pe_score",
             "cost_score",
@@ -129,7 +134,7 @@ def pillar_lookup(roster_payers: DataFrame, src: Sources, config: ScoringConfig
     which leaves the distinct result unchanged and keeps the fan-out to the
     number of distinct values.
     """
-    aoc = src.aoc_scores.select("providerid", rounded_aoc(F.col("domainscore")).alias("aoc_score")).distinct()
+    aoc = src.aoc_scores.select("providerid", rounded_aoc(F.col("domainscore"), config).alias("aoc_score")).distinct()
     relex = src.experience_ranks.select(
         "providerid",
         F.col("rollup_category_key").cast("string").alias("rollup_category_key"),
@@ -162,7 +167,7 @@ def pillar_lookup(roster_payers: DataFrame, src: Sources, config: ScoringConfig
         "rollup_category",
         "level",
         F.coalesce(F.col("payergroup"), F.lit("")).alias("payergroupnumber"),
-        F.coalesce(F.col("aoc_score"), F.lit(0).cast("decimal(17,2)")).cast("double").alias("aoc_score"),
+        F.coalesce(F.col("aoc_score"), _aoc_default(config)).cast("double").alias("aoc_score"),
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in TEXT_PILLARS],
     ).distinct()
 

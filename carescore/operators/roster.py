@@ -14,9 +14,6 @@ from carescore.config import DEFAULT_CONFIG, ScoringConfig
 from carescore.functions import text_or_blank
 from carescore.sources import Sources
 
-ROSTER_COLUMNS = ("providerid", "ismddo", "specialtyid", "specialtycode", "rollup_category", "rollup_category_key", "level")
-
-
 def _as_roster_text(df: DataFrame) -> DataFrame:
     return df.select(
         "providerid",

@@ -337,3 +337,9 @@ def qa_duplicate_score_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def qa_text_max_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
     plan = _plan(spark, source_dir)
     return pillars.text_max_divergence(plan.roster_payers, plan.src)
+
+
+def score_changes_with_updated_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published scores of a finished run next to those with UPDATED_WEIGHTS, to review a rescoring."""
+    updated = _plan(spark, source_dir, config=DEFAULT_CONFIG.with_weights(UPDATED_WEIGHTS)).published
+    return audits.score_changes(_finished(spark, source_dir).published, updated)

@@ -91,7 +91,7 @@ class ScoringPlan:
 
     @cached_property
     def collapsed(self) -> DataFrame:
-        return pillars.collapse_pillars(self.roster_payers, self.pillar_tables, self.config.text_order_max)
+        return pillars.collapse_pillars(self.roster_payers, self.pillar_tables, self.config)
 
     @property
     def pillar_collapse_view(self) -> DataFrame:
