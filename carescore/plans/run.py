@@ -3,10 +3,13 @@
 Each stage is written as a Parquet table under the run folder and read
 back before the next stage starts, which cuts the lineage: a lost executor
 or a restarted driver only repeats the stage in progress.  Stages are
-VersionedTables: a stage counts as complete once a version of it is
-committed; a stage stopped mid-write has no committed version and is
-written again from scratch as a new version, so no table read by the run
-ever holds rows twice or partially, and nothing is deleted.
+VersionedTables tagged with the run's generation: a fresh run starts a new
+generation, a resumed run continues the latest one, and a stage counts as
+complete once a version of it is committed in that generation.  A stage
+stopped mid-write has no committed version and is written again from
+scratch, and a resumed run never reads a stage left by an earlier run, so
+no table the run reads holds rows twice, partially, or from another run;
+nothing is deleted.
 
 The weights table lives beside the stages and is only loaded when absent,
 so a resumed run never loads weights again.
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carescore.config import DEFAULT_CONFIG, ScoringConfig
 from carescore.operators import scoring
 from carescore.plans.scoring_plan import ScoringPlan
-from carescore.plans.tables import VersionedTable
+from carescore.plans.tables import CommitLog, VersionedTable, new_token
 from carescore.sources import Sources
 
 # Stages in the order a run writes them; the last two are the run's outputs.  The collapse
@@ -75,8 +78,9 @@ class RunStopped(Exception):
 class ScoringRun:
     """Scoring run whose stages and weights table live under `root`.
 
-    fresh=True recomputes every stage, replacing a previous run's tables for
-    readers; fresh=False resumes, keeping every stage already committed.
+    fresh=True starts a new generation, recomputing every stage and replacing
+    a previous run's tables for readers; fresh=False resumes the latest
+    generation, keeping every stage it already committed.
     """
 
     def __init__(
@@ -97,6 +101,8 @@ class ScoringRun:
         self.spark = sources.physicians.sparkSession
         # After run(): the plan whose written stages read from this run's tables.
         self.plan: ScoringPlan | None = None
+        self._generations = CommitLog(self.spark, f"{self.root}/_generations")
+        self._generation: str | None = None
 
     def stage_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -109,13 +115,23 @@ class ScoringRun:
             return existing
         return table.write(scoring.weights_frame(self.spark, self.config, self.load_date).coalesce(1))
 
+    @property
+    def generation(self) -> str:
+        """The generation this run writes: a new one when fresh or when none exists, else the latest."""
+        if self._generation is None:
+            latest = None if self.fresh else self._generations.latest()
+            if latest is None:
+                latest = new_token()
+                self._generations.append(latest)
+            self._generation = latest
+        return self._generation
+
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = VersionedTable(self.spark, self.stage_path(name))
-        if not self.fresh:
-            existing = table.read()
-            if existing is not None:
-                return existing
-        return table.write(build())
+        existing = table.read(self.generation)
+        if existing is not None:
+            return existing
+        return table.write(build(), self.generation)
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run (or finish) every stage; returns the published table as written.
@@ -139,9 +155,9 @@ class ScoringRun:
         return result
 
     def detail(self) -> DataFrame | None:
-        """The latest committed detail table of this run folder."""
+        """The latest committed detail table of this run folder (from the last run that got that far)."""
         return VersionedTable(self.spark, self.stage_path("composite_score_detail")).read()
 
     def published(self) -> DataFrame | None:
-        """The latest committed published table of this run folder."""
+        """The latest committed published table of this run folder (from the last finished run)."""
         return VersionedTable(self.spark, self.stage_path("provider_composite_scores")).read()

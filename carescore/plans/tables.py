@@ -4,7 +4,9 @@ A table folder holds one sub-folder per version and a commit log
 (`_commits`, one row per committed version).  A version is committed by
 appending its row to the log after its data was written, so a write cut
 off midway leaves a version nobody reads, and a new write replaces the
-table for readers without removing anything.
+table for readers without removing anything.  A commit can carry a tag
+(the run generation that wrote it) so that readers can ask for the latest
+version of one generation.
 """
 
 from __future__ import annotations
@@ -17,34 +19,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-class VersionedTable:
-    """A Parquet table at `path` written as committed versions."""
+def new_token() -> str:
+    """A version name; zero-padded time first, so the greatest name is the latest."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+class CommitLog:
+    """An append-only Parquet log of (version, tag) rows."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    @property
-    def _log(self) -> str:
-        return f"{self.path}/_commits"
-
-    def latest_version(self) -> str | None:
-        """Name of the latest committed version, or None when nothing was committed."""
+    def latest(self, tag: str | None = None) -> str | None:
+        """The greatest committed version, of one tag when given; None when there is none."""
         try:
-            log = self.spark.read.parquet(self._log)
+            log = self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
+        if tag is not None:
+            log = log.where(F.col("tag") == tag)
         return log.agg(F.max("version")).first()[0]
 
-    def read(self) -> DataFrame | None:
-        version = self.latest_version()
+    def append(self, version: str, tag: str = "") -> None:
+        row = self.spark.createDataFrame([(version, tag)], "version string, tag string")
+        row.coalesce(1).write.mode("append").parquet(self.path)
+
+
+class VersionedTable:
+    """A Parquet table at `path` written as committed versions."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.log = CommitLog(spark, f"{self.path}/_commits")
+
+    def read(self, tag: str | None = None) -> DataFrame | None:
+        """The latest committed version (of one tag when given), or None."""
+        version = self.log.latest(tag)
         return None if version is None else self.spark.read.parquet(f"{self.path}/{version}")
 
-    def write(self, df: DataFrame) -> DataFrame:
+    def write(self, df: DataFrame, tag: str = "") -> DataFrame:
         """Write df as a new version, commit it, and return the committed data as read back."""
-        # Zero-padded time first, so the greatest name is the latest version.
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+        version = new_token()
         df.write.mode("errorifexists").parquet(f"{self.path}/{version}")
-        commit = self.spark.createDataFrame([(version,)], "version string")
-        commit.coalesce(1).write.mode("append").parquet(self._log)
+        self.log.append(version, tag)
         return self.spark.read.parquet(f"{self.path}/{version}")

@@ -105,6 +105,16 @@ def test_resumed_run_equals_uninterrupted(spark, sources, plan, scratch, stop_af
     assert weights.groupBy("level").count().where("count > 1").count() == 0
 
 
+def test_resume_after_a_stopped_fresh_run_reads_no_stage_of_the_earlier_run(spark, sources, scratch):
+    root = f"{scratch}/run"
+    ScoringRun(sources, root, fresh=True).run()
+    reduced = sources.replace(cost_ntiles=sources.cost_ntiles.where(F.col("loaded_at") < F.lit("2024-02-15").cast("timestamp")))
+    with pytest.raises(RunStopped):
+        ScoringRun(reduced, root, fresh=True).run(stop_after="pillar_collapse")
+    resumed = ScoringRun(reduced, root).run()
+    assert_same_bag(resumed.collect(), ScoringPlan(reduced).published.collect())
+
+
 def test_fresh_run_replaces_the_previous_one_for_readers(spark, sources, scratch):
     root = f"{scratch}/run"
     first = ScoringRun(sources, root, fresh=True)
