@@ -8,6 +8,8 @@ It is a four-row dimension, broadcast after a size check.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,13 +115,12 @@ def missing_weight_denominator(flagged: DataFrame, weights: DataFrame) -> DataFr
     """
     with_weights = flagged.join(weights, "level", "left")
     scored = F.col("scoreflag") == "Score"
+    # A level without weights (NULL weight) forfeits nothing.
     points = {
-        MISSING_COLUMNS[p]: F.when(scored & (F.col(p) == 0), (F.col(w) * 100).cast("int")).otherwise(0)
+        MISSING_COLUMNS[p]: F.coalesce(F.when(scored & (F.col(p) == 0), (F.col(w) * 100).cast("int")), F.lit(0))
         for p, w in WEIGHT_COLUMNS.items()
     }
-    points = {name: F.coalesce(expr, F.lit(0)) for name, expr in points.items()}
-    ordered = [MISSING_COLUMNS[p] for p in ("relex_score", "cqm_final", "pe_score", "aoc_score", "cost_score")]
-    total = sum((F.col(c) for c in ordered[1:]), F.col(ordered[0]))
+    total = functools.reduce(operator.add, [F.col(c) for c in MISSING_COLUMNS.values()])
     return (
         with_weights.withColumns(points)
         .withColumn("missingscores", total)
@@ -135,10 +136,7 @@ def composite_score(denominators: DataFrame, weights: DataFrame) -> DataFrame:
     num is NULL on unscored rows and where the level has no weights;
     compscore is NULL when num is NULL or den is 0.  Not yet scaled by 100.
     """
-    weighted = [F.col(p) * F.col(w) for p, w in WEIGHT_COLUMNS.items()]
-    total = weighted[0]
-    for term in weighted[1:]:
-        total = total + term
+    total = functools.reduce(operator.add, [F.col(p) * F.col(w) for p, w in WEIGHT_COLUMNS.items()])
     num = F.when(F.col("scoreflag") == "Score", total)
     return (
         denominators.join(weights, "level", "left")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from decimal import Decimal as D
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +29,10 @@ COHORT_SOURCES = ("office_visit_roster", "provider_specialties", "specialty_roll
 # Updated weights used by rescore_with_updated_weights: experience weighs more at levels 1 and 2,
 # quality a little less at level 3, cost more at level 4.
 UPDATED_WEIGHTS: tuple[LevelWeights, ...] = (
-    LevelWeights(1, "0.25", "0.30", "0.15", "0.10", "0.20"),
-    LevelWeights(2, "0.40", "0.25", "0.05", "0.10", "0.20"),
-    LevelWeights(3, "0.50", "0.40", "0.00", "0.10", "0.00"),
-    LevelWeights(4, "0.55", "0.00", "0.25", "0.00", "0.20"),
+    LevelWeights(1, D("0.25"), D("0.30"), D("0.15"), D("0.10"), D("0.20")),
+    LevelWeights(2, D("0.40"), D("0.25"), D("0.05"), D("0.10"), D("0.20")),
+    LevelWeights(3, D("0.50"), D("0.40"), D("0.00"), D("0.10"), D("0.00")),
+    LevelWeights(4, D("0.55"), D("0.00"), D("0.25"), D("0.00"), D("0.20")),
 )
 # The cost snapshot period ends here; later loads are late arrivals.
 AS_OF_CUTOFF = dt.datetime(2024, 3, 31, 23, 59, 59, tzinfo=dt.timezone.utc)

@@ -30,9 +30,9 @@ def test_weights_sum_to_one_and_reject_bad_rows():
     for w in DEFAULT_CONFIG.weights:
         assert w.relex + w.cqm + w.pe + w.aoc + w.cost == Decimal("1.00")
     with pytest.raises(ValueError):
-        LevelWeights(1, "0.30", "0.35", "0.15", "0.10", "0.20")
+        LevelWeights(1, Decimal("0.30"), Decimal("0.35"), Decimal("0.15"), Decimal("0.10"), Decimal("0.20"))
     with pytest.raises(ValueError):
-        LevelWeights(1, "0.205", "0.345", "0.15", "0.10", "0.20")
+        LevelWeights(1, Decimal("0.205"), Decimal("0.345"), Decimal("0.15"), Decimal("0.10"), Decimal("0.20"))
 
 
 def test_fill_adds_five_rows_per_payerless_row(plan):
