@@ -159,3 +159,15 @@ def test_best_k_ranking_is_limited_before_the_shuffle(plan):
 def test_cost_reduction_is_a_partial_hash_aggregate(sources):
     text = _plan_text(pillars.cost_by_key(sources.cost_ntiles))
     assert "partial_max_by" in text and "SortAggregate" not in text
+
+
+def test_run_planned_with_sort_merge_joins_equals_broadcast_plan(spark, sources, plan, scratch):
+    """The plan used at scale (no broadcast of provider tables, co-partitioned run) gives the same rows."""
+    expected = plan.published.collect()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        published = ScoringRun(sources, f"{scratch}/run").run().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert_same_bag(published, expected)
