@@ -21,7 +21,9 @@ import datetime as dt
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, ScoringConfig
 from carescore.operators import scoring
@@ -126,12 +128,26 @@ class ScoringRun:
             self._generation = latest
         return self._generation
 
-    def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        table = VersionedTable(self.spark, self.stage_path(name))
-        existing = table.read(self.generation)
-        if existing is not None:
-            return existing
-        return table.write(build(), self.generation)
+    def committed_stages(self) -> dict[str, str]:
+        """Latest committed version of each stage in this run's generation, read in one job."""
+        pattern = f"{self.root}/{{{','.join(RUN_STAGES)}}}/_commits"
+        try:
+            logs = self.spark.read.parquet(pattern)
+        except AnalysisException:
+            return {}
+        stage = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/_commits/", 1)
+        rows = (
+            logs.where(F.col("tag") == self.generation)
+            .groupBy(stage.alias("stage"))
+            .agg(F.max("version").alias("version"))
+            .collect()
+        )
+        return {r["stage"]: r["version"] for r in rows}
+
+    def _stage(self, name: str, build: Callable[[], DataFrame], committed: dict[str, str]) -> DataFrame:
+        if name in committed:
+            return self.spark.read.parquet(f"{self.stage_path(name)}/{committed[name]}")
+        return VersionedTable(self.spark, self.stage_path(name)).write(build(), self.generation)
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run (or finish) every stage; returns the published table as written.
@@ -144,10 +160,11 @@ class ScoringRun:
         plan = ScoringPlan(self.sources, self.config, weights_table=self.weights_table())
         self.plan = plan
         result = None
+        committed = self.committed_stages()
         with provider_copartitioning(self.spark):
             for name in RUN_STAGES:
                 attribute = STAGE_ATTRIBUTES[name]
-                result = self._stage(name, lambda: getattr(plan, attribute))
+                result = self._stage(name, lambda: getattr(plan, attribute), committed)
                 # Later stages read the written table, not the lineage that built it.
                 setattr(plan, attribute, result)
                 if name == stop_after:
