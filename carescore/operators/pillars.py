@@ -1,6 +1,6 @@
 """The five pillars: reduce each source to its lookup key, then attach them.
 
-Reference grain of the collapse: provider, ismddo, category key and name,
+Grain of the collapse: provider, ismddo, category key and name,
 level and payer group.  Each pillar's maximum over a group only depends on
 the pillar's own lookup key, so every source is first reduced to one value
 per key (a partial aggregate, combined map-side), and the reduced tables are

@@ -1,8 +1,8 @@
-"""Reference SQL of the named queries, for checking the Spark plans.
+"""Expected-result SQL of the named queries, for checking the Spark plans.
 
 Each file in `sql/` holds the SELECT of one stage or query, written
 literally from the definition of the stage (joins first, dedup and
-maxima after), and refers to earlier stages by name.  reference_sql(name)
+maxima after), and refers to earlier stages by name.  expected_sql(name)
 chains a query with every stage it depends on into one WITH statement
 that runs on DuckDB over the source tables registered as views under
 their own names.  A variant swaps one stage for another file.
@@ -102,7 +102,7 @@ def _ordered(target: str) -> list[str]:
     return seen
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """One DuckDB statement computing query `name` from the source views."""
     target, swaps = VARIANTS.get(name, (name, {}))
     stages = _ordered(target)
@@ -113,7 +113,7 @@ def reference_sql(name: str) -> str:
     return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{final}\n) AS result"
 
 
-def reference_queries() -> dict[str, str]:
-    """Reference SQL of every query that has one."""
+def expected_queries() -> dict[str, str]:
+    """Expected-result SQL of every query that has one."""
     names = [n for n in DEPENDS if n not in ("cost_source", "level_weights")] + list(VARIANTS)
-    return {name: reference_sql(name) for name in names}
+    return {name: expected_sql(name) for name in names}

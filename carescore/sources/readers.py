@@ -63,7 +63,7 @@ def source_paths(source_dir: str, names: Iterable[str] = SCORING_SOURCES) -> dic
     return {name: f"{root}/{name}.parquet" for name in names}
 
 
-# Reference tables of fixed size that joins may broadcast once their size is confirmed.
+# Dimension tables of fixed size that joins may broadcast once their size is confirmed.
 DIMENSION_SOURCES = ("specialties", "specialty_rollups", "care_levels")
 DIMENSION_MAX_ROWS = 1_000_000
 

@@ -1,4 +1,4 @@
-"""Every exact query against its reference SQL on DuckDB, over the shared test tables."""
+"""Every exact query against its expected-result SQL on DuckDB, over the shared test tables."""
 
 import os
 
@@ -7,9 +7,9 @@ from conftest import duck_over
 from helpers import assert_same_bag
 
 from carescore.plans import queries
-from carescore.plans.reference_sql import reference_queries
+from carescore.plans.expected_sql import expected_queries
 
-REFERENCE = reference_queries()
+EXPECTED = expected_queries()
 # The tables with nulls, repeats and repeated keys, for the stages that handle them.
 ODD_QUERIES = (
     "care_roster", "roster_filtered", "roster_payer_groups", "pillar_lookup", "pillar_collapse", "payer_complete",
@@ -21,18 +21,18 @@ ODD_QUERIES = (
 
 def _compare(spark, folder, name):
     df = getattr(queries, name)(spark, folder)
-    rel = duck_over(folder).execute(REFERENCE[name])
+    rel = duck_over(folder).execute(EXPECTED[name])
     assert [c.lower() for c in df.columns] == [d[0].lower() for d in rel.description]
     assert_same_bag(df.collect(), rel.fetchall())
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_matches_reference_sql(spark, data_dir, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED))
+def test_matches_expected_sql(spark, data_dir, name):
     _compare(spark, f"{data_dir}/sf0.001", name)
 
 
 @pytest.mark.parametrize("name", ODD_QUERIES)
-def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+def test_matches_expected_sql_on_odd_rows(spark, data_dir, name):
     folder = f"{data_dir}/odd"
     if not os.path.isdir(folder):
         pytest.skip("no odd tables beside the scale folders")
