@@ -1,7 +1,8 @@
 """Shared working folder of a session, taken from `spark.checkpoint.dir`.
 
 Written stages must live on storage every executor and the driver can
-reach, which is what the cluster names as its checkpoint folder.
+reach, which is what the cluster names as its checkpoint folder.  Where it
+names none, the warehouse folder serves, which they share as well.
 """
 
 from __future__ import annotations
@@ -12,11 +13,9 @@ from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; fails when the session names none."""
+    """The session's checkpoint folder, or its warehouse folder when it names none."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return folder.rstrip("/")
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
