@@ -21,7 +21,7 @@ _PLACE = np.uint64(0x9E3779B97F4A7C15)
 class Memo(dict):
     """Remembers compute(key) for repeated keys; emptied when full, so its memory is bounded."""
 
-    def __init__(self, compute: Callable[[Any], Any], limit: int = 500_000) -> None:
+    def __init__(self, compute: Callable[[Any], Any], limit: int = 1_000_000) -> None:
         super().__init__()
         self.compute = compute
         self.limit = limit

@@ -10,7 +10,9 @@ unpacked.  A shard holds whole documents and is one self-contained value.
 
 from __future__ import annotations
 
+import functools
 import struct
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +28,10 @@ from carescore.llm.text import Memo, lower_words
 #: A shard is closed at the first document end behind so many ids.
 SHARD_IDS = 1 << 20
 
+#: Byte-level vocabularies write bytes that aren't printable in Latin-1 as characters from 256 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+BYTE_SYMBOLS = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
+
 _HEADER = struct.Struct("<4sBIQ")
 _MAGIC = b"WVM1"
 
@@ -46,7 +52,7 @@ class WaveletMatrix:
         for shift in range(bits - 1, -1, -1):
             ones = (order & order.dtype.type(1 << shift)) != 0
             planes.append(np.packbits(ones))
-            order = np.concatenate((order[~ones], order[ones]))
+            order = np.concatenate((np.compress(~ones, order), np.compress(ones, order)))
         return cls(len(ids), planes)
 
     def _rank(self, level: int, place: int) -> int:
@@ -105,8 +111,8 @@ class WaveletMatrix:
         for shift, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.length).view(bool)
             above = np.empty_like(order)
-            above[~ones] = order[:zeros]
-            above[ones] = order[zeros:] | order.dtype.type(1 << shift)
+            above[np.flatnonzero(~ones)] = order[:zeros]
+            above[np.flatnonzero(ones)] = order[zeros:] | order.dtype.type(1 << shift)
             order = above
         return order
 
@@ -151,16 +157,23 @@ class WordEncoder:
     def _encode(self, word: bytes) -> bytes:
         if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
             return self.of_word[word[:-1]] + self.of_word[word[-1:]]
-        if word.isalpha():
-            pieces = [word.decode()]
+        text = word.decode()
+        if text.isalpha() and text.islower() and unicodedata.is_normalized("NFC", text):
+            pieces = [word.decode("latin-1").translate(BYTE_SYMBOLS)]  # one piece, and nothing to normalise
         else:
-            pieces = [piece for piece, _ in self.split(self.normalize(word.decode()))]
+            pieces = [piece for piece, _ in self.split(self.normalize(text))]
         return np.array([token.id for piece in pieces for token in self.tokenize(piece)], self.dtype).tobytes()
 
     def __call__(self, text: bytes | None) -> bytes:
         return b"".join(map(self.of_word.__getitem__, lower_words(text)))
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per Python worker, so that its tasks share the words they have met."""
+    return WordEncoder(tokenizer_json)
+
+
 def write_token_shards(
     docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
@@ -176,7 +189,7 @@ def write_token_shards(
         tokenizer_json = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
+        encoder = _encoder(tokenizer_json)
         end = np.array([end_id], encoder.dtype).tobytes()
         part, before = TaskContext.get().partitionId(), 0
         doc_ids, texts, size = [], [], 0
