@@ -10,6 +10,7 @@ leave the matrix.
 from __future__ import annotations
 
 import base64
+import functools
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -26,14 +27,13 @@ NEVER = np.int32(2**31 - 1)
 #: Pieces are padded to a multiple of BUCKET bytes; longer ones than WIDEST are merged one by one.
 BUCKET = 4
 WIDEST = 64
-#: Distinct pieces remembered by a task between batches.
-REMEMBERED = 400_000
+#: Distinct pieces that a Python worker remembers.
+REMEMBERED = 800_000
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Tokens and ranks of a .tiktoken file (base64 token and rank per line)."""
-    with open(path, "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Tokens and ranks from the content of a .tiktoken file (base64 token and rank per line)."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
 
 
 class PairRanks:
@@ -157,11 +157,20 @@ class ByteBpe:
                 yield b"".join(map(self.known.__getitem__, text))
 
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, ids) per row; ids are little-endian uint32 values, none for an empty or NULL text."""
+@functools.lru_cache(maxsize=1)
+def _bpe(rank_file: bytes) -> ByteBpe:
+    """One encoder per Python worker, so that its tasks share the pieces they have met."""
+    return ByteBpe(parse_ranks(rank_file))
+
+
+def encode_documents(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, ids) per row; ids are little-endian uint32 values, none for an empty or NULL text.
+
+    rank_file is the content of a .tiktoken file, which is sent along with the tasks.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(ranks)
+        bpe = _bpe(rank_file)
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 rows = batch.slice(first, 1000)
@@ -172,11 +181,11 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "do
     return texts.mapInArrow(encode, "doc_id bigint, ids binary")
 
 
-def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """(doc_id, ids, decoded) per row of encoded documents; decoded holds the UTF-8 bytes of the text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in ranks.items()}
+        tokens = {rank: token for token, rank in parse_ranks(rank_file).items()}
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 rows = batch.slice(first, 1000)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carescore.llm.byte_bpe import decode_documents, encode_documents, read_ranks
+from carescore.llm.byte_bpe import decode_documents, encode_documents
 from carescore.llm.decontamination import benchmark_passages
 from carescore.llm.license_scan import license_notices
 from carescore.llm.line_dedup import without_repeated_lines
@@ -28,6 +28,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def rank_file() -> bytes:
+    """The byte-level BPE vocabulary for many languages."""
+    with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document under a unigram vocabulary."""
     return count_tokens(_documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))
@@ -74,7 +80,7 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode the ids and return digests of both."""
-    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    ranks = rank_file()
     decoded = decode_documents(encode_documents(_documents(spark, folder), ranks), ranks)
     return decoded.select(
         "doc_id",

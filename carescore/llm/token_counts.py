@@ -7,8 +7,9 @@ number of pieces from character to character (Viterbi without a back track).
 
 from __future__ import annotations
 
+import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -24,14 +25,14 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
 
-def load_pieces(model_path: str) -> list[tuple[str, float]]:
+def load_pieces(model_path: str) -> tuple[tuple[str, float], ...]:
     """Pieces and scores of a SentencePiece model file, without its control, unknown and byte pieces."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-    return [
+    return tuple(
         (model.id_to_piece(i), model.get_score(i))
         for i in range(model.get_piece_size())
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
-    ]
+    )
 
 
 class PieceCounter:
@@ -44,7 +45,7 @@ class PieceCounter:
     segmented by itself and repeated words are segmented once.
     """
 
-    def __init__(self, pieces: list[tuple[str, float]]) -> None:
+    def __init__(self, pieces: Iterable[tuple[str, float]]) -> None:
         self.automaton = ahocorasick.Automaton()
         for piece, score in pieces:
             if SPACE in piece.lstrip(SPACE) or "\n" in piece:
@@ -83,6 +84,12 @@ class PieceCounter:
 _WORD = re.compile(r" *[^ \n]+|\n| +")
 
 
+@functools.lru_cache(maxsize=1)
+def _counter(pieces: tuple[tuple[str, float], ...]) -> PieceCounter:
+    """One counter per Python worker, so that its tasks share the words they have met."""
+    return PieceCounter(pieces)
+
+
 def token_counts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokens per document as (doc_id, n_tokens); one row per input row, 0 for an empty or NULL text.
 
@@ -92,7 +99,7 @@ def token_counts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     pieces = load_pieces(model_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(pieces)
+        counter = _counter(pieces)
         for batch in batches:
             counts = [counter(text) for text in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])

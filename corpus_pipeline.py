@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carescore.llm.byte_bpe import decode_documents, encode_documents, read_ranks
+from carescore.llm.byte_bpe import decode_documents, encode_documents
 from carescore.llm.decontamination import benchmark_passages
 from carescore.llm.line_dedup import without_repeated_lines
 from carescore.llm.near_duplicates import near_duplicates
 from carescore.llm.quality_rules import good_documents
-from carescore.llm.queries import tokenizer_file
+from carescore.llm.queries import rank_file
 from carescore.llm.stored import stored
 
 
@@ -43,7 +43,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def byte_bpe(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the texts: doc_id, n_tokens, ids (little-endian uint32) and the text as decoded from them."""
-    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    ranks = rank_file()
     decoded = decode_documents(encode_documents(docs, ranks), ranks)
     return decoded.select(
         "doc_id",
