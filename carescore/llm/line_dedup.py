@@ -112,12 +112,12 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
 @F.arrow_udf(StringType())
 def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    """The texts without the lines of the given runs; NULL where no line with a word is left."""
+    """The texts without the lines of the given runs; NULL where no line with a word is left, or without runs."""
     out = []
     for text, gone in zip(texts, runs.to_pylist()):
         gone = {i for run in gone for i in range(run["first"], run["last"] + 1)}
         kept, number, left = [], 0, 0
-        for line in text.as_py().split("\n"):
+        for line in (text.as_py() or "").split("\n"):
             word = bool(line.encode().strip())
             if not word or number not in gone:
                 kept.append(line)
@@ -143,7 +143,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     )
     rows = docs.select(F.struct(*docs.columns).alias("doc"))
-    text = F.when(F.col("runs").isNull(), F.col("doc.text")).otherwise(_cut("doc.text", F.coalesce("runs", F.array())))
+    text = F.when(F.col("runs").isNull(), F.col("doc.text")).otherwise(_cut(F.when(F.col("runs").isNotNull(), F.col("doc.text")), F.coalesce("runs", F.array())))
     cut = rows.join(runs, F.col("doc.doc_id") == F.col("run_id"), "left").select("doc", "runs", text.alias("left_text"))
     return (
         cut.where("runs is null or left_text is not null")

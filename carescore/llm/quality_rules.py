@@ -97,10 +97,10 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     measured = stored(measured.withColumn("base_failed", failed), "measures")
     values = {
-        "word_length": F.col("word_chars") / F.col("n_words"),
-        "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
-        "repeated_share": F.col("n_repeat_words") / F.col("n_words"),
-        "duplicate_lines_per_word": F.col("n_dup_lines") / F.col("n_words"),
+        "word_length": F.try_divide("word_chars", "n_words"),
+        "symbols_per_word": F.try_divide("n_symbols", "n_words"),
+        "repeated_share": F.try_divide("n_repeat_words", "n_words"),
+        "duplicate_lines_per_word": F.try_divide("n_dup_lines", "n_words"),
     }
     passed = measured.where(~F.col("base_failed"))
     quartiles = passed.groupBy(F.col("lang").alias("of_lang"), F.col("source").alias("of_source")).agg(

@@ -125,7 +125,6 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """docs (doc_id, text and others) with the given passages cut out of their texts."""
-
     spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_spans"))
     data = F.col("text").cast("binary")
     kept = F.aggregate(
@@ -137,5 +136,5 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         ),
         lambda done: F.concat(done.out, F.substring(data, (done.at + 1).cast("int"), F.length(data))),
     )
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.decode(kept, F.lit("UTF-8")))
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.decode(kept, "UTF-8"))
     return docs.join(spans, "doc_id", "left").withColumn("text", text).select(docs.columns)

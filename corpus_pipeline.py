@@ -49,7 +49,7 @@ def byte_bpe(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         "ids",
-        F.decode("decoded", F.lit("UTF-8")).alias("text"),
+        F.decode("decoded", "UTF-8").alias("text"),
     )
 
 
