@@ -10,7 +10,6 @@ leave the matrix.
 from __future__ import annotations
 
 import base64
-import functools
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -20,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carescore.llm.text import per_worker
+
 #: The split pattern that belongs to the public rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -28,7 +29,7 @@ NEVER = np.int32(2**31 - 1)
 BUCKET = 4
 WIDEST = 64
 #: Distinct pieces that a Python worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -157,12 +158,14 @@ class ByteBpe:
                 yield b"".join(map(self.known.__getitem__, text))
 
 
-@functools.lru_cache(maxsize=1)
-def _bpe(rank_file: bytes) -> ByteBpe:
-    """One encoder per Python worker, so that its tasks share the pieces they have met."""
+def _encoder(rank_file: bytes) -> ByteBpe:
     return ByteBpe(parse_ranks(rank_file))
 
 
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in parse_ranks(rank_file).items()}
+
+
 def encode_documents(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, ids) per row; ids are little-endian uint32 values, none for an empty or NULL text.
 
@@ -170,7 +173,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id",
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _bpe(rank_file)
+        bpe = per_worker(_encoder, rank_file)
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 rows = batch.slice(first, 1000)
@@ -185,7 +188,7 @@ def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """(doc_id, ids, decoded) per row of encoded documents; decoded holds the UTF-8 bytes of the text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in parse_ranks(rank_file).items()}
+        tokens = per_worker(_tokens, rank_file)
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 rows = batch.slice(first, 1000)

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carescore.llm.text import SHINGLE_WORDS, Memo, batches_of, shingle_hashes
+from carescore.llm.text import SHINGLE_WORDS, Memo, batches_of, per_worker, shingle_hashes
 
 RADIUS = 7
 BLOCKS = 4
@@ -37,13 +37,14 @@ def _word_hash(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(lower.strip(string.punctuation) or lower)
 
 
-_hash_of = Memo(_word_hash)
+def _hash_memo() -> Memo:
+    return Memo(_word_hash)
 
 
 def _hashes(text: bytes | None) -> np.ndarray:
     """A hash per word, the same in either case and with or without punctuation around it."""
     words = text.split() if text else []
-    return np.fromiter(map(_hash_of.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(per_worker(_hash_memo).__getitem__, words), np.uint64, len(words))
 
 
 def window_sizes(longest: int) -> list[tuple[int, int]]:

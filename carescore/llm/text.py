@@ -6,6 +6,7 @@ white space; comparing words ignores the case of A-Z only.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -21,7 +22,7 @@ _PLACE = np.uint64(0x9E3779B97F4A7C15)
 class Memo(dict):
     """Remembers compute(key) for repeated keys; emptied when full, so its memory is bounded."""
 
-    def __init__(self, compute: Callable[[Any], Any], limit: int = 1_000_000) -> None:
+    def __init__(self, compute: Callable[[Any], Any], limit: int = 700_000) -> None:
         super().__init__()
         self.compute = compute
         self.limit = limit
@@ -33,7 +34,18 @@ class Memo(dict):
         return value
 
 
-_hash_of = Memo(xxhash.xxh3_64_intdigest)
+@functools.lru_cache(maxsize=1)
+def per_worker(make: Callable[..., Any], *args: Any) -> Any:
+    """make(*args), kept for later tasks of the same Python worker.
+
+    Only the latest one is kept.  Workers live on from job to job, and what
+    one operator remembers would otherwise stay in memory beside the next.
+    """
+    return make(*args)
+
+
+def _hash_memo() -> Memo:
+    return Memo(xxhash.xxh3_64_intdigest)
 
 
 def lower_words(text: bytes | None) -> list[bytes]:
@@ -43,7 +55,7 @@ def lower_words(text: bytes | None) -> list[bytes]:
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """One 64-bit hash per word."""
-    return np.fromiter(map(_hash_of.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(per_worker(_hash_memo).__getitem__, words), np.uint64, len(words))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -7,7 +7,6 @@ number of pieces from character to character (Viterbi without a back track).
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterable, Iterator
 
@@ -17,7 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carescore.llm.text import Memo
+from carescore.llm.text import Memo, per_worker
 
 #: Stands for a space inside pieces.
 SPACE = "▁"
@@ -84,12 +83,6 @@ class PieceCounter:
 _WORD = re.compile(r" *[^ \n]+|\n| +")
 
 
-@functools.lru_cache(maxsize=1)
-def _counter(pieces: tuple[tuple[str, float], ...]) -> PieceCounter:
-    """One counter per Python worker, so that its tasks share the words they have met."""
-    return PieceCounter(pieces)
-
-
 def token_counts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokens per document as (doc_id, n_tokens); one row per input row, 0 for an empty or NULL text.
 
@@ -99,7 +92,7 @@ def token_counts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     pieces = load_pieces(model_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(pieces)
+        counter = per_worker(PieceCounter, pieces)
         for batch in batches:
             counts = [counter(text) for text in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])

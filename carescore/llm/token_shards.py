@@ -10,7 +10,6 @@ unpacked.  A shard holds whole documents and is one self-contained value.
 
 from __future__ import annotations
 
-import functools
 import struct
 import unicodedata
 from collections.abc import Iterator
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from carescore.llm.text import Memo, lower_words
+from carescore.llm.text import Memo, lower_words, per_worker
 
 #: A shard is closed at the first document end behind so many ids.
 SHARD_IDS = 1 << 20
@@ -168,12 +167,6 @@ class WordEncoder:
         return b"".join(map(self.of_word.__getitem__, lower_words(text)))
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder per Python worker, so that its tasks share the words they have met."""
-    return WordEncoder(tokenizer_json)
-
-
 def write_token_shards(
     docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
@@ -189,7 +182,7 @@ def write_token_shards(
         tokenizer_json = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder = per_worker(WordEncoder, tokenizer_json)
         end = np.array([end_id], encoder.dtype).tobytes()
         part, before = TaskContext.get().partitionId(), 0
         doc_ids, texts, size = [], [], 0
