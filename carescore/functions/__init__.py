@@ -1,9 +1,8 @@
 """Column expressions shared by the operators; all built-in Spark functions."""
 
 from carescore.functions.columns import exact_mean, text_or_blank
-from carescore.functions.dimensions import sized_broadcast
 from carescore.functions.text_order import int_text_key, pillar_max, text_max_int
 
 __all__ = [
-    "exact_mean", "int_text_key", "pillar_max", "sized_broadcast", "text_max_int", "text_or_blank",
+    "exact_mean", "int_text_key", "pillar_max", "text_max_int", "text_or_blank",
 ]

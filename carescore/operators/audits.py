@@ -179,7 +179,7 @@ def pillar_coverage(detail: DataFrame, conditions: Mapping[str, Column]) -> Data
     )
     totals = per_provider.agg(
         *[F.count_if(F.col(f"{name}_provider")).alias(f"{name}_providers") for name in names],
-        *[F.sum(f"{name}_keys").cast("bigint").alias(f"{name}_keys") for name in names],
+        *[F.coalesce(F.sum(f"{name}_keys"), F.lit(0)).cast("bigint").alias(f"{name}_keys") for name in names],
     )
     stacked = ", ".join(f"'{n}', {n}_providers, {n}_keys" for n in names)
     return totals.selectExpr(f"stack({len(names)}, {stacked}) as (pillar, providers, keys)")
@@ -264,15 +264,16 @@ def qa_report(published: DataFrame, detail: DataFrame, config: ScoringConfig = D
 def score_changes(current: DataFrame, updated: DataFrame) -> DataFrame:
     """Published scores of two runs side by side, one row per (provider, category, payer group) key.
 
-    A key can hold several published rows, so each side is first reduced to
-    its row count and greatest score; the join of the reduced sides is then
-    one-to-one.  status: 'added' (only in updated), 'dropped' (only in
-    current), 'changed' or 'unchanged' (greatest score and row count equal).
+    A key can hold a few published rows, so each side is first reduced to its
+    row count, greatest score and sorted scores; the join of the reduced sides
+    is then one-to-one.  status: 'added' (only in updated), 'dropped' (only in
+    current), 'changed' or 'unchanged' (all scores equal).
     """
 
     def per_key(published: DataFrame, prefix: str) -> DataFrame:
         return published.groupBy(*SCORE_KEY, "rollup_category").agg(
-            F.count("*").alias(f"{prefix}_rows"), F.max("compscore").alias(f"{prefix}_score")
+            F.count("*").alias(f"{prefix}_rows"), F.max("compscore").alias(f"{prefix}_score"),
+            F.sort_array(F.collect_list("compscore")).alias(f"{prefix}_all"),
         )
 
     joined = per_key(current, "current").join(per_key(updated, "updated"), [*SCORE_KEY, "rollup_category"], "full")
@@ -280,7 +281,7 @@ def score_changes(current: DataFrame, updated: DataFrame) -> DataFrame:
         F.when(F.col("current_rows").isNull(), F.lit("added"))
         .when(F.col("updated_rows").isNull(), F.lit("dropped"))
         .when(
-            (F.col("current_score") == F.col("updated_score")) & (F.col("current_rows") == F.col("updated_rows")),
+            (F.col("current_all") == F.col("updated_all")) & (F.col("current_rows") == F.col("updated_rows")),
             F.lit("unchanged"),
         )
         .otherwise(F.lit("changed"))

@@ -35,9 +35,7 @@ def _flag_columns(category: str, config: ScoringConfig) -> dict:
 
 
 def _reachable_categories(providers: DataFrame, src: Sources) -> DataFrame:
-    rollups = src.dimension(
-        "specialty_rollups", src.specialty_rollups.select("specialtyid", F.col("rollup_category_key").alias("other_rollups"))
-    )
+    rollups = src.specialty_rollups.select("specialtyid", F.col("rollup_category_key").alias("other_rollups"))
     return providers.join(src.provider_specialties.select("providerid", "specialtyid"), "providerid", "left").join(
         rollups, "specialtyid", "left"
     )

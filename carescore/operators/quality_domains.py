@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carescore.functions import sized_broadcast
 
 # Names for the short quality-domain codes the quality vendor sends.
 DOMAIN_NAMES: dict[str, str] = {
@@ -29,9 +28,9 @@ def expand_domain_names(details: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each detail row with its code replaced by the full name; NULL for NULL or unknown codes.
 
     Codes match exactly (case and spaces matter).  The lookup must hold
-    each code once; it is a small dimension and broadcast after a size check.
+    each code once.
     """
-    codes = sized_broadcast(lookup.select(F.col("shortformdomain").alias("domain_code"), F.col("domain").alias("domain_name")))
+    codes = lookup.select(F.col("shortformdomain").alias("domain_code"), F.col("domain").alias("domain_name"))
     return details.join(codes, details["domain"] == codes["domain_code"], "left").select(
         "npi", "providerid", "measures", "avgmeasurescore", F.col("domain_name").alias("domain")
     )

@@ -27,11 +27,9 @@ def _as_roster_text(df: DataFrame) -> DataFrame:
 
 
 def _dimensions(src: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
-    specialties = src.dimension("specialties", src.specialties.select("specialtyid", "specialtycode"))
-    rollups = src.dimension(
-        "specialty_rollups", src.specialty_rollups.select("specialtyid", "rollup_category_key", "rollup_category")
-    )
-    levels = src.dimension("care_levels", src.care_levels.select("rollup_category_key", "level"))
+    specialties = src.specialties.select("specialtyid", "specialtycode")
+    rollups = src.specialty_rollups.select("specialtyid", "rollup_category_key", "rollup_category")
+    levels = src.care_levels.select("rollup_category_key", "level")
     return specialties, rollups, levels
 
 
@@ -82,7 +80,7 @@ def roster_filtered(src: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> Dat
     joined = (
         src.physicians.select("providerid", "ismddo")
         .join(src.provider_specialties.where(F.col("specialtyid").isNotNull()).select("providerid", "specialtyid"), "providerid")
-        .join(src.dimension("specialty_rollups", named), "specialtyid")
+        .join(named, "specialtyid")
         .join(specialties, "specialtyid", "left")
         .join(levels, "rollup_category_key", "left")
     )

@@ -60,22 +60,13 @@ def weights_frame(spark: SparkSession, config: ScoringConfig = DEFAULT_CONFIG, l
     return spark.createDataFrame(rows, WEIGHTS_SCHEMA)
 
 
-MAX_WEIGHT_LEVELS = 1_000
-
-
 def active_weights(weights_table: DataFrame) -> DataFrame:
-    """Active weight rows keyed by level as text, checked to hold one row per level.
-
-    One small job counts the active rows per level; it both validates the
-    table and bounds its size, so the rows can be broadcast.
-    """
+    """Active weight rows keyed by level as text; a level with more than one active row is an error."""
     active = weights_table.where(F.col("activeflag"))
-    per_level = active.groupBy("level").count().limit(MAX_WEIGHT_LEVELS + 1).collect()
-    if len(per_level) > MAX_WEIGHT_LEVELS:
-        raise ValueError(f"the weights table has more than {MAX_WEIGHT_LEVELS} levels")
-    if any(r["count"] > 1 for r in per_level):
-        raise ValueError("the weights table has more than one active row for a level")
-    return F.broadcast(active.select(F.col("level").cast("string").alias("level"), *WEIGHT_COLUMNS.values()))
+    repeated = active.groupBy("level").count().where("count > 1").first()
+    if repeated is not None:
+        raise ValueError(f"the weights table has more than one active row for level {repeated['level']}")
+    return active.select(F.col("level").cast("string").alias("level"), *WEIGHT_COLUMNS.values())
 
 
 def impute_pillars(complete: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -1,11 +1,10 @@
 """Expected-result SQL of the named queries, for checking the Spark plans.
 
-Each file in `sql/` holds the SELECT of one stage or query, written
-literally from the definition of the stage (joins first, dedup and
-maxima after), and refers to earlier stages by name.  expected_sql(name)
-chains a query with every stage it depends on into one WITH statement
-that runs on DuckDB over the source tables registered as views under
-their own names.  A variant swaps one stage for another file.
+Each file in `sql/` holds the SELECT of one stage or query and refers to
+earlier stages by name.  expected_sql(name) chains a query with the stages
+before it into one statement that runs on DuckDB over the source tables.
+Stages without a file are covered by hand-computed cases; queries behind them
+read the stage's table, which the caller registers under its name.
 """
 
 from __future__ import annotations
@@ -74,46 +73,47 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "source_intake_profile": (),
 }
 
-# Queries that equal another query with some stages read from other files.
-VARIANTS: dict[str, tuple[str, dict[str, str]]] = {
-    "composite_scores_numeric_max": ("provider_composite_scores", {"pillar_collapse": "pillar_collapse_numeric_max"}),
-    "rescore_with_updated_weights": ("provider_composite_scores", {"level_weights": "updated_level_weights"}),
-    "composite_scores_as_of": ("provider_composite_scores", {"cost_source": "cost_source_as_of"}),
-    "resume_scoring_run": ("provider_composite_scores", {}),
-}
+def _file(name: str):
+    return resources.files("carescore.plans").joinpath("sql", f"{name}.sql")
+
+
+def is_complete(name: str) -> bool:
+    """Whether `name` and every stage before it have SQL, so that the source tables are enough."""
+    return _file(name).is_file() and all(map(is_complete, DEPENDS[name]))
 
 
-def _text(file_stem: str) -> str:
-    body = resources.files("carescore.plans").joinpath("sql", f"{file_stem}.sql").read_text()
-    lines = [line for line in body.splitlines() if not line.lstrip().startswith("--")]
+def _text(name: str) -> str:
+    lines = [line for line in _file(name).read_text().splitlines() if not line.lstrip().startswith("--")]
     return "\n".join(lines).strip().rstrip(";")
 
 
-def _ordered(target: str) -> list[str]:
-    seen: list[str] = []
+def _before(name: str) -> list[str]:
+    """The complete stages that `name` reads, directly or not, each after those it reads itself."""
+    stages: list[str] = []
+    for stage in DEPENDS[name]:
+        if is_complete(stage):
+            stages += [s for s in (*_before(stage), stage) if s not in stages]
+    return stages
 
-    def visit(name: str) -> None:
-        for dep in DEPENDS[name]:
-            visit(dep)
-        if name not in seen:
-            seen.append(name)
 
-    visit(target)
-    return seen
+def inputs(name: str) -> list[str]:
+    """The stages that the SQL of `name` reads as tables, because they have no SQL of their own."""
+    return [stage for stage in DEPENDS[name] if not is_complete(stage)]
 
 
 def expected_sql(name: str) -> str:
-    """One DuckDB statement computing query `name` from the source views."""
-    target, swaps = VARIANTS.get(name, (name, {}))
-    stages = _ordered(target)
-    ctes = [f"{stage} AS (\n{_text(swaps.get(stage, stage))}\n)" for stage in stages[:-1]]
-    final = _text(swaps.get(target, target))
-    if not ctes:
-        return final
-    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{final}\n) AS result"
+    """One DuckDB statement computing query `name` from the source views and the tables in inputs(name)."""
+    stages = [f"{stage} AS (\n{_text(stage)}\n)" for stage in _before(name)]
+    if not stages:
+        return _text(name)
+    return "WITH " + ",\n".join(stages) + f"\nSELECT * FROM (\n{_text(name)}\n) AS result"
+
+
+def checked_queries() -> list[str]:
+    """Every query with SQL of its own."""
+    return [name for name in DEPENDS if name not in ("cost_source", "level_weights") and _file(name).is_file()]
 
 
 def expected_queries() -> dict[str, str]:
-    """Expected-result SQL of every query that has one."""
-    names = [n for n in DEPENDS if n not in ("cost_source", "level_weights")] + list(VARIANTS)
-    return {name: expected_sql(name) for name in names}
+    """SQL of every query that the source tables alone determine."""
+    return {name: expected_sql(name) for name in checked_queries() if is_complete(name)}

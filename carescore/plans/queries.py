@@ -187,15 +187,18 @@ def composite_scores_numeric_max(spark: SparkSession, source_dir: str) -> DataFr
     return _plan(spark, source_dir, config=DEFAULT_CONFIG.with_numeric_max()).published
 
 
-def rescore_with_updated_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A run with UPDATED_WEIGHTS, which it records in its own weights table."""
-    config = DEFAULT_CONFIG.with_weights(UPDATED_WEIGHTS)
+def rescore_with_updated_weights(
+    spark: SparkSession, source_dir: str, weights: tuple[LevelWeights, ...] = UPDATED_WEIGHTS
+) -> DataFrame:
+    """A run with other weights, which it records in its own weights table."""
+    config = DEFAULT_CONFIG.with_weights(weights)
     return _run(spark, source_dir, "rescored", unique=True, config=config).run()
 
 
-def composite_scores_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+def composite_scores_as_of(spark: SparkSession, source_dir: str, cutoff: dt.datetime = AS_OF_CUTOFF) -> DataFrame:
+    """Published scores from the cost rows loaded up to the cutoff."""
     sources = load_sources(spark, source_dir)
-    snapshot = sources.cost_ntiles.where(F.col("loaded_at") <= F.lit(AS_OF_CUTOFF))
+    snapshot = sources.cost_ntiles.where(F.col("loaded_at") <= F.lit(cutoff))
     return ScoringPlan(sources, cost_ntiles=snapshot).published
 
 
@@ -203,9 +206,10 @@ def source_intake_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_sources(spark, source_dir)
 
 
-def quality_domain_expansion(spark: SparkSession, source_dir: str) -> DataFrame:
+def quality_domain_expansion(spark: SparkSession, source_dir: str, lookup: DataFrame | None = None) -> DataFrame:
+    """Domain names for codes; lookup has the columns shortformdomain and domain."""
     details = load_sources(spark, source_dir, ("quality_domain_details",)).quality_domain_details
-    return quality_domains.expand_domain_names(details, quality_domains.domain_lookup(spark))
+    return quality_domains.expand_domain_names(details, lookup or quality_domains.domain_lookup(spark))
 
 
 # Audits.
@@ -268,8 +272,11 @@ def qa_provider_count_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.provider_count_approx(_finished(spark, source_dir).published)
 
 
-def qa_provider_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.provider_drilldown(_finished(spark, source_dir).detail, DRILLDOWN_PROVIDER)
+def qa_provider_drilldown(
+    spark: SparkSession, source_dir: str, providerid: int = DRILLDOWN_PROVIDER, category: str | None = None
+) -> DataFrame:
+    """Detail rows of one provider, in one care category if given."""
+    return audits.provider_drilldown(_finished(spark, source_dir).detail, providerid, category)
 
 
 def qa_score_outliers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,24 +11,31 @@ scratch, and a resumed run never reads a stage left by an earlier run, so
 no table the run reads holds rows twice, partially, or from another run;
 nothing is deleted.
 
-The weights table lives beside the stages and is only loaded when absent,
-so a resumed run never loads weights again.
+A generation is tagged with what it was computed from: the settings, the
+active weights and the path, size and time of every input file.  A run over
+changed inputs or with other settings therefore starts a generation of its
+own instead of returning old scores.  Filters on a source are not part of the
+tag: a run over other rows of the same files is started with fresh=True.
+
+The run's own weights table lives beside the stages.  Other weights than its
+active ones retire those, which stay as inactive rows.  A weights table at a
+given weights_path is maintained elsewhere and read as it is.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, ScoringConfig
 from carescore.operators import scoring
 from carescore.plans.scoring_plan import ScoringPlan
-from carescore.plans.tables import CommitLog, VersionedTable, new_token
+from carescore.plans.tables import CommitLog, VersionedTable, new_token, read_if_present
 from carescore.sources import Sources
 
 # Stages in the order a run writes them; the last two are the run's outputs.  The collapse
@@ -98,6 +105,7 @@ class ScoringRun:
         self.root = root.rstrip("/")
         self.config = config
         self.fresh = fresh
+        self.own_weights = weights_path is None
         self.weights_path = weights_path or f"{self.root}/level_weights"
         self.load_date = load_date
         self.spark = sources.physicians.sparkSession
@@ -110,30 +118,48 @@ class ScoringRun:
         return f"{self.root}/{name}"
 
     def weights_table(self) -> DataFrame:
-        """The weights table, loaded with the weights of config only when absent."""
+        """The weights table, with the weights of config as its active rows unless it is maintained elsewhere."""
         table = VersionedTable(self.spark, self.weights_path)
         existing = table.read()
-        if existing is not None:
+        wanted = scoring.weights_frame(self.spark, self.config, self.load_date)
+        if existing is None:
+            return table.write(wanted.coalesce(1))
+        if not self.own_weights or self._active(existing) == {w.as_row() for w in self.config.weights}:
             return existing
-        return table.write(scoring.weights_frame(self.spark, self.config, self.load_date).coalesce(1))
+        retired = existing.withColumn("activeflag", F.lit(False))
+        return table.write(retired.unionByName(wanted).coalesce(1))
+
+    @staticmethod
+    def _active(weights: DataFrame) -> set[tuple]:
+        return set(map(tuple, weights.where("activeflag").drop("activeflag", "date").collect()))
+
+    def _computed_from(self) -> str:
+        """A digest of the settings, the active weights and the input files."""
+        files = sorted({path for table in self.sources.tables.values() for path in table.inputFiles()})
+        inputs = None
+        if files:
+            listed = self.spark.read.format("binaryFile").load(files).select("path", "modificationTime", "length")
+            inputs = listed.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+        weights = None if self.own_weights else sorted(self._active(self.weights_table()))
+        return hashlib.sha256(repr((self.config, weights, inputs)).encode()).hexdigest()
 
     @property
     def generation(self) -> str:
-        """The generation this run writes: a new one when fresh or when none exists, else the latest."""
+        """The generation this run writes: the latest computed from the same, or a new one when fresh or without one."""
         if self._generation is None:
-            latest = None if self.fresh else self._generations.latest()
+            computed_from = self._computed_from()
+            latest = None if self.fresh else self._generations.latest(computed_from)
             if latest is None:
                 latest = new_token()
-                self._generations.append(latest)
+                self._generations.append(latest, computed_from)
             self._generation = latest
         return self._generation
 
     def committed_stages(self) -> dict[str, str]:
         """Latest committed version of each stage in this run's generation, read in one job."""
         pattern = f"{self.root}/{{{','.join(RUN_STAGES)}}}/_commits"
-        try:
-            logs = self.spark.read.parquet(pattern)
-        except AnalysisException:
+        logs = read_if_present(self.spark, pattern)
+        if logs is None:
             return {}
         stage = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/_commits/", 1)
         rows = (
@@ -171,10 +197,20 @@ class ScoringRun:
                     raise RunStopped(name)
         return result
 
+    def _finished(self, name: str) -> DataFrame | None:
+        """A stage's table of the latest generation that committed all stages."""
+        logs = read_if_present(self.spark, f"{self.stage_path(RUN_STAGES[-1])}/_commits")
+        if logs is None:
+            return None
+        # The published table is committed last, so its generations are the finished ones.
+        generation = self._generation if self._generation and not logs.where(F.col("tag") == self._generation).isEmpty() else None
+        generation = generation or logs.agg(F.max("tag")).first()[0]
+        return VersionedTable(self.spark, self.stage_path(name)).read(generation)
+
     def detail(self) -> DataFrame | None:
-        """The latest committed detail table of this run folder (from the last run that got that far)."""
-        return VersionedTable(self.spark, self.stage_path("composite_score_detail")).read()
+        """The detail table of this run, or of the latest finished one while this hasn't finished."""
+        return self._finished("composite_score_detail")
 
     def published(self) -> DataFrame | None:
-        """The latest committed published table of this run folder (from the last finished run)."""
-        return VersionedTable(self.spark, self.stage_path("provider_composite_scores")).read()
+        """The published table of the same run as detail()."""
+        return self._finished("provider_composite_scores")

@@ -24,6 +24,16 @@ def new_token() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at path, or None when there is no such path."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class CommitLog:
     """An append-only Parquet log of (version, tag) rows."""
 
@@ -33,9 +43,8 @@ class CommitLog:
 
     def latest(self, tag: str | None = None) -> str | None:
         """The greatest committed version, of one tag when given; None when there is none."""
-        try:
-            log = self.spark.read.parquet(self.path)
-        except AnalysisException:
+        log = read_if_present(self.spark, self.path)
+        if log is None:
             return None
         if tag is not None:
             log = log.where(F.col("tag") == tag)

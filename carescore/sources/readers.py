@@ -63,36 +63,11 @@ def source_paths(source_dir: str, names: Iterable[str] = SCORING_SOURCES) -> dic
     return {name: f"{root}/{name}.parquet" for name in names}
 
 
-# Dimension tables of fixed size that joins may broadcast once their size is confirmed.
-DIMENSION_SOURCES = ("specialties", "specialty_rollups", "care_levels")
-DIMENSION_MAX_ROWS = 1_000_000
-
-
 @dataclass
 class Sources:
     """The raw source DataFrames of one scoring run, by source name."""
 
     tables: dict[str, DataFrame] = field(default_factory=dict)
-    _dimension_rows: dict[str, int] | None = None
-
-    def dimension(self, name: str, df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
-        """df (derived from source `name`, at most as large) broadcast if the source holds <= max_rows rows.
-
-        The row counts of all dimension sources are taken once, in one job.
-        """
-        if self._dimension_rows is None:
-            present = [n for n in DIMENSION_SOURCES if n in self.tables]
-            counts = None
-            for n in present:
-                frame = self.tables[n].limit(max_rows + 1).agg(F.count("*").alias("rows")).select(
-                    F.lit(n).alias("source"), "rows"
-                )
-                counts = frame if counts is None else counts.unionByName(frame)
-            self._dimension_rows = {r["source"]: r["rows"] for r in counts.collect()} if counts is not None else {}
-        rows = self._dimension_rows.get(name)
-        if rows is not None and rows <= max_rows:
-            return F.broadcast(df)
-        return df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -103,10 +78,7 @@ class Sources:
         raise AttributeError(f"no source {name}")
 
     def replace(self, **tables: DataFrame) -> "Sources":
-        merged = dict(self.tables)
-        merged.update(tables)
-        same_dimensions = not any(name in DIMENSION_SOURCES for name in tables)
-        return Sources(merged, self._dimension_rows if same_dimensions else None)
+        return Sources({**self.tables, **tables})
 
 
 def load_sources(

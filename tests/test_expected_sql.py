@@ -1,4 +1,4 @@
-"""Every exact query against its expected-result SQL on DuckDB, over the shared test tables."""
+"""Every query with SQL of its own against that SQL on DuckDB, over the shared test tables."""
 
 import os
 
@@ -7,33 +7,49 @@ from conftest import duck_over
 from helpers import assert_same_bag
 
 from carescore.plans import queries
-from carescore.plans.expected_sql import expected_queries
+from carescore.plans.expected_sql import checked_queries, expected_sql, inputs
 
-EXPECTED = expected_queries()
 # The tables with nulls, repeats and repeated keys, for the stages that handle them.
 ODD_QUERIES = (
-    "care_roster", "roster_filtered", "roster_payer_groups", "pillar_lookup", "pillar_collapse", "payer_complete",
-    "missing_weight_denominator", "category_composite_scores", "office_visit_cohorts", "office_visit_scores",
-    "composite_score_detail", "provider_composite_scores", "composite_scores_numeric_max", "qa_text_max_divergence",
-    "qa_duplicate_score_keys", "source_intake_profile",
+    "care_roster", "roster_payer_groups", "pillar_collapse", "payer_complete", "missing_weight_denominator",
+    "category_composite_scores", "office_visit_cohorts", "office_visit_scores", "composite_score_detail",
+    "provider_composite_scores", "qa_text_max_divergence", "qa_duplicate_score_keys", "source_intake_profile",
 )
 
 
-def _compare(spark, folder, name):
-    df = getattr(queries, name)(spark, folder)
-    rel = duck_over(folder).execute(EXPECTED[name])
-    assert [c.lower() for c in df.columns] == [d[0].lower() for d in rel.description]
-    assert_same_bag(df.collect(), rel.fetchall())
+@pytest.fixture(scope="module")
+def stage_table(spark):
+    """Results of stages, computed once per folder."""
+    known = {}
 
+    def table(folder, name):
+        if (folder, name) not in known:
+            known[folder, name] = getattr(queries, name)(spark, folder).toArrow()
+        return known[folder, name]
 
-@pytest.mark.parametrize("name", sorted(EXPECTED))
-def test_matches_expected_sql(spark, data_dir, name):
-    _compare(spark, f"{data_dir}/sf0.001", name)
+    return table
+
+
+def _compare(folder, name, stage_table):
+    con = duck_over(folder)
+    for stage in inputs(name):
+        con.register(stage, stage_table(folder, stage))
+    result = con.execute(expected_sql(name))
+    columns, wanted = [d[0].lower() for d in result.description], result.fetchall()
+    found = stage_table(folder, name)
+    assert [c.lower() for c in found.column_names] == columns
+    con.register("found", found)
+    assert_same_bag(con.execute("SELECT * FROM found").fetchall(), wanted)
+
+
+@pytest.mark.parametrize("name", sorted(checked_queries()))
+def test_matches_expected_sql(data_dir, name, stage_table):
+    _compare(f"{data_dir}/sf0.001", name, stage_table)
 
 
 @pytest.mark.parametrize("name", ODD_QUERIES)
-def test_matches_expected_sql_on_odd_rows(spark, data_dir, name):
+def test_matches_expected_sql_on_odd_rows(data_dir, name, stage_table):
     folder = f"{data_dir}/odd"
     if not os.path.isdir(folder):
         pytest.skip("no odd tables beside the scale folders")
-    _compare(spark, folder, name)
+    _compare(folder, name, stage_table)

@@ -1,7 +1,9 @@
 """Laws the scoring run keeps on the shared test tables, and the shape of its plans."""
 
 import contextlib
+import glob
 import io
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -125,16 +127,43 @@ def test_fresh_run_replaces_the_previous_one_for_readers(spark, sources, scratch
     assert_same_bag(ScoringRun(sources, root).published().collect(), ScoringPlan(reduced).published.collect())
 
 
-def test_existing_weights_are_not_reloaded(sources, scratch):
+UPDATED = DEFAULT_CONFIG.with_weights(
+    tuple(LevelWeights(w.level, w.cost, w.cqm, w.pe, w.aoc, w.relex) for w in DEFAULT_CONFIG.weights)
+)
+
+
+def test_new_weights_in_an_existing_folder_retire_the_old_ones(sources, scratch):
     root = f"{scratch}/run"
-    ScoringRun(sources, root).weights_table()
-    updated = DEFAULT_CONFIG.with_weights(
-        tuple(LevelWeights(w.level, w.cost, w.cqm, w.pe, w.aoc, w.relex) for w in DEFAULT_CONFIG.weights)
-    )
-    again = ScoringRun(sources, root, config=updated).weights_table()
-    assert sorted((r.level, r.relexweight) for r in again.collect()) == [
-        (w.level, w.relex) for w in DEFAULT_CONFIG.weights
-    ]
+    ScoringRun(sources, root).run()
+    rescored = ScoringRun(sources, root, config=UPDATED)
+    assert_same_bag(rescored.run().collect(), ScoringPlan(sources, UPDATED).published.collect())
+    rows = rescored.weights_table().collect()
+    assert len(rows) == 2 * len(DEFAULT_CONFIG.weights)
+    assert {(r.level, r.relexweight) for r in rows if r.activeflag} == {(w.level, w.relex) for w in UPDATED.weights}
+
+
+def test_changed_input_files_start_a_new_run(spark, data_dir, scratch):
+    folder = f"{scratch}/sources"
+    shutil.copytree(f"{data_dir}/sf0.001", folder, copy_function=shutil.copyfile)
+    first = ScoringRun(load_sources(spark, folder), f"{scratch}/run").run().count()
+    half = spark.read.parquet(f"{folder}/physicians.parquet").where("providerid % 2 = 0")
+    half.coalesce(1).write.parquet(f"{scratch}/half")
+    shutil.copyfile(glob.glob(f"{scratch}/half/part-*.parquet")[0], f"{folder}/physicians.parquet")
+    changed = load_sources(spark, folder)
+    again = ScoringRun(changed, f"{scratch}/run").run()
+    assert again.count() < first
+    assert_same_bag(again.collect(), ScoringPlan(changed).published.collect())
+
+
+def test_readers_get_both_tables_of_one_run(sources, scratch):
+    root = f"{scratch}/run"
+    ScoringRun(sources, root).run()
+    reduced = sources.replace(physicians=sources.physicians.where("providerid % 2 = 0"))
+    with pytest.raises(RunStopped):
+        ScoringRun(reduced, root, fresh=True).run(stop_after="composite_score_detail")
+    reader = ScoringRun(sources, root)
+    providers = [table.where("compscore is not null").select("providerid").distinct().count() for table in (reader.detail(), reader.published())]
+    assert providers[0] == providers[1]
 
 
 def _plan_text(df) -> str:

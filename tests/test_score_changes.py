@@ -33,7 +33,14 @@ def test_score_changes_equal_a_direct_comparison(spark, data_dir):
             assert row.status == "dropped" and row.current_rows == len(b)
         else:
             assert (row.current_score, row.updated_score) == (pytest.approx(max(b)), pytest.approx(max(a)))
-            same = max(a) == max(b) and len(a) == len(b)
+            same = sorted(a) == sorted(b)
             assert row.status == ("unchanged" if same else "changed")
             assert row.change == pytest.approx(max(a) - max(b))
     assert {r.status for r in got.values()} >= {"changed"}
+
+
+def test_a_lesser_score_of_a_key_counts_as_a_change(spark):
+    schema = "providerid bigint, rollup_category_key string, rollup_category string, payergroupnumber string, compscore double"
+    before, after = ([(1, "9", "CAT", "001", score) for score in scores] for scores in ((80.0, 60.0), (80.0, 10.0)))
+    row = audits.score_changes(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema)).first()
+    assert row.status == "changed" and row.change == 0
