@@ -9,12 +9,16 @@ class, and only one document of each class is compared with others.
   class up by its rarest retained values (`_lookup_size`).  A line or passage
   that a third of the corpus repeats is never among them, unless it makes up
   most of a document.
-* Within a list every class is compared with the list's `HUBS` most typical
-  members, not with every other one.  Lists of up to HUBS + 1 classes are
-  thereby compared in full, and the work for longer ones grows with their
-  length instead of its square.
+* Within a list every class is first compared with the list's `HUBS` most
+  typical members.  Lists of up to HUBS + 1 classes are thereby compared in
+  full, and most members of a longer one are linked to its largest group.
 * The sketch of the union estimates the similarity and drops most of the
   chance pairs; the full sets decide about the rest.
+* The longer lists are then finished: every member outside the list's largest
+  group is compared with all members by its full set.  Lists with the same
+  most typical member share nearly all others too, so they are merged into one
+  family first.  The comparisons run in pairs of blocks of bounded size and
+  return at most one link per member and pair of blocks.
 """
 
 from __future__ import annotations
@@ -38,6 +42,11 @@ HUBS = 8
 SHARED = 30
 #: The least estimate, five standard deviations below 0.75, that is still checked exactly.
 LEAST_ESTIMATE = 0.48
+#: Shingles in a block of a family; each member counts as MEMBER_WEIGHT more, which bounds the members too.
+BLOCK_WEIGHT = 1 << 17
+MEMBER_WEIGHT = 128
+#: Shingles compared at a time within a pair of blocks.
+SLAB = 4096
 
 
 def _profiles(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -64,8 +73,8 @@ def _lookup_size(n_shingles: Column, percent: int) -> Column:
     return F.when(n_shingles <= SKETCH, all_kept).otherwise(SKETCH - SHARED + 1)
 
 
-def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of classes that meet in an inverted list, a < b."""
+def _inverted_lists(classes: DataFrame, percent: int) -> DataFrame:
+    """The classes under each retained value by which they are looked up, and how typical each one is."""
     entries = classes.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
     counts = entries.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = (
@@ -75,14 +84,14 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     )
     alone = F.least("n_shingles", F.lit(SKETCH)) - F.size("shared")
     typical = F.aggregate("shared", F.lit(0.0), lambda total, x: total + x.holders) / F.least("n_shingles", F.lit(SKETCH))
-    lists = stored(
-        shared.select(
-            "doc_id",
-            typical.alias("typical"),
-            F.explode(F.slice("shared", 1, F.greatest(_lookup_size(F.col("n_shingles"), percent) - alone, F.lit(0)).cast("int"))).alias("x"),
-        ).select("doc_id", "typical", "x.value"),
-        "lists",
-    )
+    looked_up = F.greatest(_lookup_size(F.col("n_shingles"), percent) - alone, F.lit(0)).cast("int")
+    return shared.select(
+        "doc_id", typical.alias("typical"), F.explode(F.slice("shared", 1, looked_up)).alias("x")
+    ).select("doc_id", "typical", "x.value")
+
+
+def _candidates(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of a class and one of the most typical members of a list that holds it."""
     ranked = Window.partitionBy("value").orderBy(F.desc("typical"), "doc_id")
     hubs = (
         lists.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= HUBS).select("value", F.col("doc_id").alias("hub"))
@@ -118,6 +127,115 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, pe
     return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a bigint, b bigint")
 
 
+def _families(lists: DataFrame) -> DataFrame:
+    """Members of the lists too long to be compared in full by their typical members, as (family, doc_id)."""
+    long_lists = (
+        lists.groupBy("value")
+        .agg(F.count("*").alias("members"), F.max_by("doc_id", F.struct("typical", "doc_id")).alias("family"))
+        .where(F.col("members") > HUBS + 1)
+    )
+    return lists.join(long_lists, "value").select("family", "doc_id").distinct()
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Rows (family, i, j, outside, doc_id, component) that bring every member outside its
+    family's largest component together with all members, block by block."""
+    weight = F.sum(F.col("n_shingles") + MEMBER_WEIGHT)
+    components = members.groupBy("family", "component").agg(weight.alias("weight"))
+    families = (
+        components.groupBy("family")
+        .agg(F.max_by("component", F.struct("weight", "component")).alias("largest"), F.max("weight").alias("inside"), F.sum("weight").alias("all"))
+        .where("all > inside")
+        .select(
+            "family",
+            "largest",
+            F.ceil((F.col("all") - F.col("inside")) / BLOCK_WEIGHT).cast("int").alias("rows"),
+            F.ceil(F.col("all") / BLOCK_WEIGHT).cast("int").alias("columns"),
+        )
+    )
+    placed = members.join(families, "family")
+    dealt = F.xxhash64("doc_id")
+    every = placed.select(
+        "family",
+        F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"),
+        F.pmod(dealt, "columns").cast("int").alias("j"),
+        F.lit(False).alias("outside"),
+        "doc_id",
+        "component",
+    )
+    outside = placed.where("component != largest").select(
+        "family",
+        F.pmod(dealt, "rows").cast("int").alias("i"),
+        F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("j"),
+        F.lit(True).alias("outside"),
+        "doc_id",
+        "component",
+    )
+    return every.union(outside)
+
+
+def _common(sets: list[np.ndarray], split: int) -> np.ndarray:
+    """Intersection sizes between the first `split` sets and the others."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    repeated = count > 1
+    kept = repeated[column]
+    owner, column = owner[kept], (np.cumsum(repeated) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((split, len(sets) - split), np.int64)
+    for start in range(0, int(repeated.sum()), SLAB):
+        part = slice(*np.searchsorted(column, [start, start + SLAB]))
+        held = np.zeros((len(sets), SLAB), np.float32)
+        held[owner[part], column[part] - start] = 1
+        common += (held[:split] @ held[split:].T).astype(np.int64)
+    return common
+
+
+def _joined(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least component that each row and column reaches over the links."""
+    unlinked = np.iinfo(np.int64).max
+    while True:
+        new_rows = np.minimum(rows, np.where(linked, columns, unlinked).min(1))
+        new_columns = np.minimum(columns, np.where(linked, new_rows[:, None], unlinked).min(0))
+        if np.array_equal(rows, new_rows) and np.array_equal(columns, new_columns):
+            return rows, columns
+        rows, columns = new_rows, new_columns
+
+
+def _links_in_families(members: DataFrame, docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
+    """Links (a, b) between components whose members are similar.
+
+    members has the columns family, doc_id, n_shingles and component.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text).tobytes() for text in batch.column(1).to_pylist()]
+            yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("outside", "descending")])
+        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+        component = table["component"].to_numpy()
+        split = int(table["outside"].to_numpy().sum())
+        a, b = component[:split], component[split:]
+        if not len(a) or not len(b):
+            return pa.table({"a": a[:0], "b": a[:0]})
+        common = _common(sets, split)
+        sizes = np.array([len(s) for s in sets])
+        union = sizes[:split, None] + sizes[split:] - common
+        joined = np.concatenate(_joined((100 * common >= percent * union) & (a[:, None] != b), a, b))
+        moved = joined != component
+        return pa.table({"a": component[moved], "b": joined[moved]})
+
+    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    pairs = stored(_block_pairs(members), "blocks")
+    wanted = texts.join(pairs.select("doc_id").distinct(), "doc_id").select("doc_id", "text")
+    sets = wanted.mapInArrow(hashed, "doc_id bigint, shingles binary")
+    return pairs.join(sets, "doc_id").groupBy("family", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least percent / 100.
 
@@ -133,11 +251,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = profiles.where("doc_id is not null and set_key is not null")
     keys = members.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     classes = stored(members.join(keys, ["set_key", "doc_id"]).dropDuplicates(["set_key"]), "classes")
-    likely = stored(_likely(_candidates(classes, percent), classes), "likely")
-    components = connected_components(_confirmed(likely, docs, id_col, text_col, percent))
-    of_class = (
-        keys.join(components, keys.doc_id == components.node, "left")
-        .select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
+    lists = stored(_inverted_lists(classes, percent), "lists")
+    likely = stored(_likely(_candidates(lists), classes), "likely")
+    linked = connected_components(_confirmed(likely, docs, id_col, text_col, percent))
+    first = classes.join(linked, classes.doc_id == linked.node, "left").select(
+        "set_key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
+    )
+    members = _families(lists).join(first.drop("set_key"), "doc_id")
+    merged = connected_components(_links_in_families(members, docs, id_col, text_col, percent))
+    of_class = first.join(merged.toDF("component", "merged"), "component", "left").select(
+        "set_key", F.coalesce("merged", "component").alias("component_id")
     )
     return (
         profiles.join(of_class, "set_key", "left")

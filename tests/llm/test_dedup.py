@@ -43,6 +43,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got[500].n_shingles == 1 and got[0].n_shingles == 16
 
 
+def test_links_among_many_less_typical_documents(spark):
+    """Chains of edits that lead away from one text: only neighbours in a chain are similar, and some chains have a gap."""
+    base = sentence(7, 90)
+    rows = []
+    for chain in range(14):
+        places = [(6 * step + 11 * chain) % 90 for step in range(12)]
+        depths = [d for d in range(1, 13) if chain % 2 or d not in (4, 5, 6)]
+        rows += [(100 * (14 - chain) + d, edited(base, places[:d]).replace("edit", f"v{chain}x")) for d in depths]
+    expected = plain_groups(rows)
+    assert len(set(expected.values())) > 5
+    assert {r.doc_id: r.component_id for r in near_duplicates(frame(spark, rows)).collect()} == expected
+
+
 def test_near_duplicates_of_odd_rows(spark):
     got = near_duplicates(frame(spark, odd_texts())).collect()
     assert len(got) == len(odd_texts())
