@@ -8,6 +8,7 @@ Spark would evaluate by copying every row once per distinct count.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -214,13 +215,29 @@ def grain_check(stages: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, providers, categories, scored rows and score total of each named table."""
+    frames = [
+        df.agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("providerid").alias("providers"),
+            F.count_distinct("rollup_category_key").alias("categories"),
+            F.count("compscore").alias("scored_rows"),
+            F.sum("compscore").alias("score_total"),
+        ).select(F.lit(name).alias("published_table"), "*")
+        for name, df in tables.items()
+    ]
+    return functools.reduce(DataFrame.unionByName, frames)
+
+
 def duplicate_score_keys(detail: DataFrame) -> DataFrame:
     """Keys of the detail table held by two or more rows, with how their ismddo and scores differ."""
     return (
         detail.groupBy(*SCORE_KEY)
         .agg(
             F.count("*").alias("rows"),
-            (F.count_distinct("ismddo") + F.max(F.col("ismddo").isNull().cast("int"))).cast("bigint").alias("ismddo_values"),
+            # ismddo is true, false or NULL: three flags replace a distinct count, which would copy every row.
+            sum(F.max(F.col("ismddo").eqNullSafe(F.lit(v)).cast("bigint")) for v in (True, False, None)).alias("ismddo_values"),
             F.count_distinct("compscore").alias("scores"),
         )
         .where(F.col("rows") >= 2)

@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, LevelWeights
-from carescore.operators import audits, office_visits, pillars, quality_domains, roster, scoring
+from carescore.operators import (
+    audits, freshness, office_visits, pillars, quality_domains, roster, score_reports, scoring, weight_loads,
+)
+from carescore.plans.history import ScoreHistory
 from carescore.plans.scoring_plan import ScoringPlan
 from carescore.plans.run import RunStopped, ScoringRun
+from carescore.plans.tables import VersionedTable
 from carescore.plans.workspace import work_path
 from carescore.sources import load_sources
 from carescore.sources.intake import source_intake_profile as profile_sources
@@ -36,6 +40,10 @@ UPDATED_WEIGHTS: tuple[LevelWeights, ...] = (
 )
 # The cost snapshot period ends here; later loads are late arrivals.
 AS_OF_CUTOFF = dt.datetime(2024, 3, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
+# The snapshot period ends before this time; a row loaded at it is not late.
+SNAPSHOT_END = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+# As-of times of the runs kept in the score history.
+HISTORY_CUTOFFS = tuple(dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc) for month in (2, 4, 6))
 # Provider shown by the drill-down query: the large group practice.
 DRILLDOWN_PROVIDER = 1000007
 
@@ -202,6 +210,56 @@ def composite_scores_as_of(spark: SparkSession, source_dir: str, cutoff: dt.date
     return ScoringPlan(sources, cost_ntiles=snapshot).published
 
 
+def provider_score_history(
+    spark: SparkSession, source_dir: str, cutoffs: tuple[dt.datetime, ...] = HISTORY_CUTOFFS
+) -> DataFrame:
+    """The published scores of one run per cutoff, kept and read back as a history."""
+    history = ScoreHistory(spark, work_path(spark, "history", unique=True))
+    for cutoff in cutoffs:
+        history.add(cutoff, composite_scores_as_of(spark, source_dir, cutoff))
+    return history.read()
+
+
+def publish_score_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the latest finished run under catalog names and summarise both tables as read by name."""
+    run = ScoringRun(load_sources(spark, source_dir), _run_folder(spark, source_dir))
+    run.run()
+    run.publish()
+    return audits.table_summary(
+        {"detail": spark.table("composite_score_detail"), "published": spark.table("provider_composite_scores")}
+    )
+
+
+def provider_peer_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
+    plan = _finished(spark, source_dir)
+    return score_reports.peer_ranks(plan.published, plan.src.physicians)
+
+
+def score_pillar_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
+    plan = _finished(spark, source_dir)
+    return score_reports.pillar_contributions(plan.detail, plan.weights)
+
+
+def level_weights_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the weights table after all loads, and the refused rows with their reasons beside it."""
+    checked = weight_loads.checked_loads(spark.read.parquet(f"{source_dir.rstrip('/')}/level_weight_loads.parquet"))
+    folder = work_path(spark, "weights", unique=True)
+    VersionedTable(spark, f"{folder}/refused").write(checked.where("reason is not null"))
+    return VersionedTable(spark, f"{folder}/level_weights").write(weight_loads.updated_weights(checked))
+
+
+def pillar_source_freshness(spark: SparkSession, source_dir: str, cutoff: dt.datetime = SNAPSHOT_END) -> DataFrame:
+    """Load period and late providers per pillar source; the late providers are written as a table of their own."""
+    names = ("cost_ntiles", *freshness.LOGGED_SOURCES)
+    load_log = spark.read.parquet(f"{source_dir.rstrip('/')}/pillar_loads.parquet")
+    folder = work_path(spark, "freshness", unique=True)
+    loads = VersionedTable(spark, f"{folder}/provider_loads").write(
+        freshness.provider_loads(load_sources(spark, source_dir, names), load_log)
+    )
+    VersionedTable(spark, f"{folder}/late_providers").write(freshness.late_providers(loads, cutoff))
+    return freshness.source_freshness(loads, cutoff)
+
+
 def source_intake_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_sources(spark, source_dir)
 

@@ -171,9 +171,10 @@ class ScoringRun:
         return {r["stage"]: r["version"] for r in rows}
 
     def _stage(self, name: str, build: Callable[[], DataFrame], committed: dict[str, str]) -> DataFrame:
+        table = VersionedTable(self.spark, self.stage_path(name))
         if name in committed:
-            return self.spark.read.parquet(f"{self.stage_path(name)}/{committed[name]}")
-        return VersionedTable(self.spark, self.stage_path(name)).write(build(), self.generation)
+            return table.read_version(committed[name])
+        return table.write(build(), self.generation)
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run (or finish) every stage; returns the published table as written.
@@ -214,3 +215,21 @@ class ScoringRun:
     def published(self) -> DataFrame | None:
         """The published table of the same run as detail()."""
         return self._finished("provider_composite_scores")
+
+    def publish(self, database: str = "default") -> None:
+        """Name the detail and published tables of this folder's latest finished run in the catalog.
+
+        The views composite_score_detail and provider_composite_scores look
+        up the latest finished run whenever they are read.  Both change
+        together, with the single commit that finishes a run, and a stopped
+        run changes neither.  They are plain SQL over Parquet folders, so
+        reading them takes nothing but Spark and the catalog.
+        """
+        finished = f"SELECT max(tag) FROM parquet.`{self.stage_path(RUN_STAGES[-1])}/_commits`"
+        for name in RUN_STAGES[-2:]:
+            path = self.stage_path(name)
+            columns = ", ".join(c for c in self.spark.read.parquet(path).columns if c != "version")
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {columns} FROM parquet.`{path}` WHERE version = "
+                f"(SELECT max(version) FROM parquet.`{path}/_commits` WHERE tag = ({finished}))"
+            )

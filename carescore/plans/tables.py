@@ -1,7 +1,8 @@
 """Append-only written tables: every write is a new version, readers see the latest committed one.
 
-A table folder holds one sub-folder per version and a commit log
-(`_commits`, one row per committed version).  A version is committed by
+A table folder holds one partition folder per version (`version=...`) and a
+commit log (`_commits`, one row per committed version), so any Parquet reader
+can open it and pick a version.  A version is committed by
 appending its row to the log after its data was written, so a write cut
 off midway leaves a version nobody reads, and a new write replaces the
 table for readers without removing anything.  A commit can carry a tag
@@ -66,11 +67,19 @@ class VersionedTable:
     def read(self, tag: str | None = None) -> DataFrame | None:
         """The latest committed version (of one tag when given), or None."""
         version = self.log.latest(tag)
-        return None if version is None else self.spark.read.parquet(f"{self.path}/{version}")
+        return None if version is None else self.read_version(version)
+
+    def read_version(self, version: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/version={version}")
+
+    def read_all_tags(self) -> DataFrame:
+        """The latest committed version of every tag, together."""
+        latest = self.spark.read.parquet(self.log.path).groupBy("tag").agg(F.max("version").alias("version"))
+        return self.spark.read.parquet(self.path).join(latest, "version", "left_semi").drop("version")
 
     def write(self, df: DataFrame, tag: str = "") -> DataFrame:
         """Write df as a new version, commit it, and return the committed data as read back."""
         version = new_token()
-        df.write.mode("errorifexists").parquet(f"{self.path}/{version}")
+        df.write.mode("errorifexists").parquet(f"{self.path}/version={version}")
         self.log.append(version, tag)
-        return self.spark.read.parquet(f"{self.path}/{version}")
+        return self.read_version(version)
