@@ -26,10 +26,10 @@ _DIGITS = 10  # an INT has at most ten digits
 _NEGATIVE_SHIFT = 1 << 40  # greater than every non-negative key (< 1.6e11)
 
 
-def _unsigned_key(magnitude: Column) -> Column:
+def _unsigned_key(magnitude: Column, most_digits: int = _DIGITS) -> Column:
     key = None
-    for digits in range(1, _DIGITS + 1):
-        branch = magnitude * F.lit(10 ** (_DIGITS - digits) * 16) + F.lit(digits)
+    for digits in range(1, most_digits + 1):
+        branch = magnitude * F.lit(10 ** (most_digits - digits) * 16) + F.lit(digits)
         limit = F.lit(10**digits)
         key = F.when(magnitude < limit, branch) if key is None else key.when(magnitude < limit, branch)
     return key
@@ -42,6 +42,18 @@ def int_text_key(value: Column) -> Column:
     return F.when(value >= 0, key).when(value < 0, key - F.lit(_NEGATIVE_SHIFT))
 
 
+def decimal_text_key(value: Column) -> Column:
+    """Decimal whose order equals the text order of `value`, a DECIMAL(18, 6); NULL stays NULL.
+
+    The point sorts before every digit, so the whole part decides as the text
+    of an integer does, and the fraction, always spelled in full, decides ties.
+    """
+    magnitude = F.abs(value)
+    whole = magnitude.cast("bigint")
+    key = _unsigned_key(whole, 12).cast("decimal(14,0)") + (magnitude - whole)
+    return F.when(value >= 0, key).when(value < 0, key - F.lit(16 * 10**12))
+
+
 def text_max_int(value: Column) -> Column:
     """Aggregate: the value whose text is greatest; NULLs are ignored."""
     return F.max_by(value, int_text_key(value))

@@ -264,14 +264,22 @@ def payer_fill_reconciliation(collapsed: DataFrame, complete: DataFrame) -> Data
 def qa_report(published: DataFrame, detail: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """The live QA checks of a finished run as (metric, level, value) rows."""
     office_visit = F.col("rollup_category") == config.office_visit_category
-    totals = published.agg(
-        F.count("*").alias("published_rows"),
-        F.count_distinct("providerid").alias("published_providers"),
-        F.count_distinct("rollup_category_key").alias("published_categories"),
-        F.count_if(office_visit).alias("office_visit_scores"),
+    # Categories are grouped first, so that only the provider count needs its rows by a second key.
+    per_category = published.groupBy("rollup_category_key").agg(
+        F.count("*").alias("rows"), F.count_if(office_visit).alias("office_visits")
+    )
+    totals = per_category.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("published_rows"),
+        F.count("rollup_category_key").alias("published_categories"),
+        F.coalesce(F.sum("office_visits"), F.lit(0)).alias("office_visit_scores"),
+    )
+    names = ["published_rows", "published_categories", "office_visit_scores"]
+    providers = provider_count(published).select(F.lit("published_providers").alias("metric"), F.col("providers").alias("value"))
+    counts = (
+        _rows_to_long(totals, names, "metric", "value")
+        .unionByName(providers)
+        .select("metric", F.lit("").alias("level"), "value")
     )
-    names = ["published_rows", "published_providers", "published_categories", "office_visit_scores"]
-    counts = _rows_to_long(totals, names, "metric", "value").select("metric", F.lit("").alias("level"), "value")
     levels = scores_by_level(detail).select(
         F.lit("scores_at_level").alias("metric"), "level", F.col("total_scores").alias("value")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, ScoringConfig
-from carescore.functions import pillar_max, text_max_int, text_or_blank
+from carescore.functions import decimal_text_key, pillar_max, text_max_int, text_or_blank
 from carescore.sources import Sources
 
 GRAIN = ("providerid", "ismddo", "rollup_category_key", "rollup_category", "level", "payergroupnumber")
@@ -43,15 +43,14 @@ def _aoc_default(config: ScoringConfig) -> Column:
 
 def cqm_max(value: Column, text_order: bool) -> Column:
     """Maximum quality score, by its six-decimal text or numerically."""
-    return F.max_by(value, value.cast("string")) if text_order else F.max(value)
+    return F.max_by(value, decimal_text_key(value)) if text_order else F.max(value)
 
 
 @dataclass(frozen=True)
 class PillarTables:
     """Each pillar reduced to one value per lookup key."""
 
-    cost: DataFrame   # providerid, specialtyid (text), payergroup (raw), cost_score
-    payers: DataFrame  # providerid, payergroup: every payer group with any cost row
+    cost: DataFrame   # providerid, payergroup (raw), cost_scores: specialtyid (text) -> cost_score
     aoc: DataFrame    # providerid, aoc_score
     relex: DataFrame  # providerid, rollup_category_key (text), rollup_category, relex_score
     pe: DataFrame     # providerid, pe_score
@@ -67,14 +66,30 @@ def cost_by_key(cost_ntiles: DataFrame, text_order: bool = True) -> DataFrame:
     )
 
 
+def cost_by_payer(cost_ntiles: DataFrame, text_order: bool = True) -> DataFrame:
+    """One row per provider and payer group with any cost row, mapping each specialty to its greatest ntile.
+
+    The row says that the provider has the payer group, and the map holds its
+    cost pillars, so one pass over the cost table serves both.  A map has at
+    most one entry per specialty.  A NULL payer group is a group of its own,
+    in which no cost pillar is found.
+    """
+    found = F.col("specialtyid").isNotNull() & F.col("payergroup").isNotNull()
+    entries = F.collect_list(F.when(found, F.struct("specialtyid", "cost_score")))
+    return (
+        cost_by_key(cost_ntiles, text_order)
+        .groupBy("providerid", "payergroup")
+        .agg(F.map_from_entries(entries).alias("cost_scores"))
+    )
+
+
 def pillar_tables(src: Sources, config: ScoringConfig = DEFAULT_CONFIG, cost_ntiles: DataFrame | None = None) -> PillarTables:
     """Reduce the five pillar sources to their lookup keys.
 
     cost_ntiles may be passed to score against a filtered cost snapshot.
     """
     text_order = config.text_order_max
-    cost = cost_by_key(src.cost_ntiles if cost_ntiles is None else cost_ntiles, text_order)
-    payers = cost.select("providerid", "payergroup").distinct()
+    cost = cost_by_payer(src.cost_ntiles if cost_ntiles is None else cost_ntiles, text_order)
     aoc = src.aoc_scores.groupBy("providerid").agg(F.max(rounded_aoc(F.col("domainscore"), config)).alias("aoc_score"))
     relex = src.experience_ranks.groupBy(
         "providerid",
@@ -87,19 +102,19 @@ def pillar_tables(src: Sources, config: ScoringConfig = DEFAULT_CONFIG, cost_nti
         .agg(pillar_max(F.col("pe"), text_order).alias("pe_score"))
     )
     cqm = src.quality_scores.groupBy("providerid").agg(cqm_max(F.col("avgmeasurescore"), text_order).alias("cqm_final"))
-    return PillarTables(cost, payers, aoc, relex, pe, cqm)
+    return PillarTables(cost, aoc, relex, pe, cqm)
 
 
 def collapse_pillars(roster_payers: DataFrame, tables: PillarTables, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per collapse grain with each pillar's maximum (typed, NULL when absent).
 
-    roster_payers carries specialtyid and the raw payer group.  The cost
-    pillar is the only one that varies by specialty: it is looked up per
-    roster row and maximised over the specialties of the grain.  The other
-    pillars are attached after the collapse at their own keys.
+    roster_payers carries specialtyid, the raw payer group and its cost scores
+    by specialty.  The cost pillar is the only one that varies by specialty: it
+    is looked up per roster row and maximised over the specialties of the
+    grain.  The other pillars are attached after the collapse at their own keys.
     """
     text_order = config.text_order_max
-    with_cost = roster_payers.join(tables.cost, ["providerid", "specialtyid", "payergroup"], "left")
+    with_cost = roster_payers.withColumn("cost_score", F.col("cost_scores")[F.col("specialtyid")])
     grain = (
         with_cost.withColumn("payergroupnumber", F.coalesce(F.col("payergroup"), F.lit("")))
         .groupBy(*GRAIN)
@@ -121,9 +136,9 @@ def collapse_pillars(roster_payers: DataFrame, tables: PillarTables, config: Sco
     )
 
 
-def attach_payer_groups(roster: DataFrame, payers: DataFrame) -> DataFrame:
+def attach_payer_groups(roster: DataFrame, cost: DataFrame) -> DataFrame:
     """Each roster row once per payer group of the provider; NULL payer when it has no cost rows."""
-    return roster.join(payers, "providerid", "left")
+    return roster.join(cost, "providerid", "left")
 
 
 def pillar_lookup(roster_payers: DataFrame, src: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -152,7 +167,7 @@ def pillar_lookup(roster_payers: DataFrame, src: Sources, config: ScoringConfig
     ).distinct()
     cqm = src.quality_scores.select("providerid", text_or_blank(F.col("avgmeasurescore")).alias("cqm_final")).distinct()
     joined = (
-        roster_payers.drop("specialtycode")
+        roster_payers.drop("specialtycode", "cost_scores")
         .join(aoc, "providerid", "left")
         .join(relex, ["providerid", "rollup_category_key", "rollup_category"], "left")
         .join(pe, "providerid", "left")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import functools
+from collections.abc import Iterable, Mapping
 from decimal import Decimal as D
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +19,10 @@ from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, LevelWeights
 from carescore.operators import (
-    audits, freshness, office_visits, pillars, quality_domains, roster, score_reports, scoring, weight_loads,
+    audits, freshness, office_visits, pillars, quality_domains, roster, score_reports, scoring, spot_check, unused_pillars,
+    weight_loads,
 )
+from carescore.plans.current_scores import CurrentScores
 from carescore.plans.history import ScoreHistory
 from carescore.plans.scoring_plan import ScoringPlan
 from carescore.plans.run import RunStopped, ScoringRun
@@ -46,6 +50,8 @@ SNAPSHOT_END = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 HISTORY_CUTOFFS = tuple(dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc) for month in (2, 4, 6))
 # Provider shown by the drill-down query: the large group practice.
 DRILLDOWN_PROVIDER = 1000007
+# Rows shown by the spot check of all stages.
+SPOT_CHECK = {"rollup_category": "OFFICE VISIT"}
 
 
 def _plan(spark: SparkSession, source_dir: str, **kwargs) -> ScoringPlan:
@@ -198,9 +204,13 @@ def composite_scores_numeric_max(spark: SparkSession, source_dir: str) -> DataFr
 def rescore_with_updated_weights(
     spark: SparkSession, source_dir: str, weights: tuple[LevelWeights, ...] = UPDATED_WEIGHTS
 ) -> DataFrame:
-    """A run with other weights, which it records in its own weights table."""
+    """A run with other weights, which it records in its own weights table.
+
+    Weights don't touch the pillars, so it starts from the finished run's collapse.
+    """
     config = DEFAULT_CONFIG.with_weights(weights)
-    return _run(spark, source_dir, "rescored", unique=True, config=config).run()
+    collapsed = _finished(spark, source_dir).collapsed
+    return _run(spark, source_dir, "rescored", unique=True, config=config, collapsed=collapsed).run()
 
 
 def composite_scores_as_of(spark: SparkSession, source_dir: str, cutoff: dt.datetime = AS_OF_CUTOFF) -> DataFrame:
@@ -210,6 +220,14 @@ def composite_scores_as_of(spark: SparkSession, source_dir: str, cutoff: dt.date
     return ScoringPlan(sources, cost_ntiles=snapshot).published
 
 
+def refresh_scores_after_late_costs(spark: SparkSession, source_dir: str, cutoff: dt.datetime = SNAPSHOT_END) -> DataFrame:
+    """Scores as of the cutoff, then refreshed for the providers with later cost rows."""
+    sources = load_sources(spark, source_dir)
+    scores = CurrentScores(spark, work_path(spark, "current_scores", unique=True))
+    scores.start(sources, cutoff)
+    return scores.refresh(sources)
+
+
 def provider_score_history(
     spark: SparkSession, source_dir: str, cutoffs: tuple[dt.datetime, ...] = HISTORY_CUTOFFS
 ) -> DataFrame:
@@ -260,6 +278,18 @@ def pillar_source_freshness(spark: SparkSession, source_dir: str, cutoff: dt.dat
     return freshness.source_freshness(loads, cutoff)
 
 
+def unused_pillar_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts per pillar source of the rows that scoring never uses; the rows are written as a table per source."""
+    src = load_sources(spark, source_dir)
+    folder = work_path(spark, "unused_pillar_rows", unique=True)
+    used_roster = VersionedTable(spark, f"{folder}/roster").write(roster.roster_filtered(src))
+    counts = []
+    for name, rows in unused_pillars.unused_pillar_rows(used_roster, src).items():
+        unused = VersionedTable(spark, f"{folder}/{name}").write(rows)
+        counts.append(unused_pillars.unused_row_counts(name, src.tables[name], unused))
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
 def source_intake_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_sources(spark, source_dir)
 
@@ -337,6 +367,31 @@ def qa_provider_drilldown(
     return audits.provider_drilldown(_finished(spark, source_dir).detail, providerid, category)
 
 
+def stage_spot_check(
+    spark: SparkSession,
+    source_dir: str,
+    stages: Iterable[str] | None = None,
+    conditions: Mapping[str, object] = SPOT_CHECK,
+) -> DataFrame:
+    """Rows of the named stages (default: all) that meet a condition per column."""
+    plan = _finished(spark, source_dir)
+    views = {
+        "roster_care_levels": lambda: roster.roster_care_levels(plan.src, plan.config),
+        "roster_filtered": lambda: plan.roster,
+        "roster_payer_groups": lambda: plan.roster_payer_groups_view,
+        "pillar_lookup": lambda: plan.pillar_lookup_view,
+        "pillar_collapse": lambda: plan.pillar_collapse_view,
+        "payer_complete": lambda: plan.payer_complete_view,
+        "score_eligibility": lambda: plan.flagged,
+        "category_composite_scores": lambda: plan.category_scores,
+        "office_visit_scores": lambda: plan.office_visit_scores,
+        "office_visit_rows": lambda: plan.office_visit_rows,
+        "composite_score_detail": lambda: plan.detail,
+        "provider_composite_scores": lambda: plan.published,
+    }
+    return spot_check.stage_rows({name: views[name]() for name in stages or views}, conditions)
+
+
 def qa_score_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.score_outliers(_finished(spark, source_dir).category_scores_view)
 
@@ -407,5 +462,7 @@ def qa_text_max_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_changes_with_updated_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Published scores of a finished run next to those with UPDATED_WEIGHTS, to review a rescoring."""
-    updated = _plan(spark, source_dir, config=DEFAULT_CONFIG.with_weights(UPDATED_WEIGHTS)).published
-    return audits.score_changes(_finished(spark, source_dir).published, updated)
+    current = _finished(spark, source_dir)
+    updated = ScoringPlan(current.src, DEFAULT_CONFIG.with_weights(UPDATED_WEIGHTS))
+    updated.collapsed = current.collapsed  # weights don't touch the pillars
+    return audits.score_changes(current.published, updated.published)

@@ -89,7 +89,9 @@ class ScoringRun:
 
     fresh=True starts a new generation, recomputing every stage and replacing
     a previous run's tables for readers; fresh=False resumes the latest
-    generation, keeping every stage it already committed.
+    generation, keeping every stage it already committed.  collapsed is the
+    written pillar collapse of a run over the same sources that differs in
+    weights only; this run then starts from it and reads no pillar source.
     """
 
     def __init__(
@@ -100,6 +102,7 @@ class ScoringRun:
         fresh: bool = False,
         weights_path: str | None = None,
         load_date: dt.date | None = None,
+        collapsed: DataFrame | None = None,
     ) -> None:
         self.sources = sources
         self.root = root.rstrip("/")
@@ -108,6 +111,7 @@ class ScoringRun:
         self.own_weights = weights_path is None
         self.weights_path = weights_path or f"{self.root}/level_weights"
         self.load_date = load_date
+        self.collapsed = collapsed
         self.spark = sources.physicians.sparkSession
         # After run(): the plan whose written stages read from this run's tables.
         self.plan: ScoringPlan | None = None
@@ -191,7 +195,10 @@ class ScoringRun:
         with provider_copartitioning(self.spark):
             for name in RUN_STAGES:
                 attribute = STAGE_ATTRIBUTES[name]
-                result = self._stage(name, lambda: getattr(plan, attribute), committed)
+                if name == "pillar_collapse" and self.collapsed is not None:
+                    result = self.collapsed
+                else:
+                    result = self._stage(name, lambda: getattr(plan, attribute), committed)
                 # Later stages read the written table, not the lineage that built it.
                 setattr(plan, attribute, result)
                 if name == stop_after:

@@ -77,11 +77,11 @@ class ScoringPlan:
 
     @cached_property
     def roster_payers(self) -> DataFrame:
-        return pillars.attach_payer_groups(self.roster, self.pillar_tables.payers)
+        return pillars.attach_payer_groups(self.roster, self.pillar_tables.cost)
 
     @property
     def roster_payer_groups_view(self) -> DataFrame:
-        return self.roster_payers.withColumnRenamed("payergroup", "payergroupnumber")
+        return self.roster_payers.drop("cost_scores").withColumnRenamed("payergroup", "payergroupnumber")
 
     # Pillars.
     @property

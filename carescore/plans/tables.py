@@ -51,6 +51,11 @@ class CommitLog:
             log = log.where(F.col("tag") == tag)
         return log.agg(F.max("version")).first()[0]
 
+    def latest_tag(self) -> str | None:
+        """The tag of the greatest committed version; None when there is none."""
+        log = read_if_present(self.spark, self.path)
+        return None if log is None else log.agg(F.max_by("tag", "version")).first()[0]
+
     def append(self, version: str, tag: str = "") -> None:
         row = self.spark.createDataFrame([(version, tag)], "version string, tag string")
         row.coalesce(1).write.mode("append").parquet(self.path)

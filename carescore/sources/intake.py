@@ -20,15 +20,13 @@ PROFILED_SOURCES: tuple[str, ...] = (*SCORING_SOURCES, "quality_domain_details")
 def profile_source(name: str, df: DataFrame) -> DataFrame:
     """One row: row_count, distinct_rows (NULLs equal), key_null_rows, distinct_keys (non-NULL)."""
     key = F.col(SOURCE_SCHEMAS[name].key)
-    stats = df.agg(
-        F.count("*").alias("row_count"),
-        F.count_if(key.isNull()).alias("key_null_rows"),
+    copies = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    return copies.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("row_count"),
+        F.count("*").alias("distinct_rows"),
+        F.coalesce(F.sum(F.when(key.isNull(), F.col("copies"))), F.lit(0)).alias("key_null_rows"),
         F.count_distinct(key).alias("distinct_keys"),
-    )
-    distinct_rows = df.distinct().agg(F.count("*").alias("distinct_rows"))
-    cols = ["row_count", "distinct_rows", "key_null_rows", "distinct_keys"]
-    merged = stats.unionByName(distinct_rows, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in cols])
-    return merged.select(F.lit(name).alias("source"), *cols)
+    ).select(F.lit(name).alias("source"), "*")
 
 
 def source_intake_profile(spark: SparkSession, source_dir: str, names: Iterable[str] = PROFILED_SOURCES) -> DataFrame:

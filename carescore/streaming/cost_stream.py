@@ -12,6 +12,10 @@ batch replayed after a stop recomputes the same rows from the same state
 version, so a repeated append only repeats identical rows, and the current
 pillar of a key, its row from the latest batch that touched it, is the same:
 a restart neither loses nor double-counts rows.
+
+Every so many batches the changelog is compacted: the current pillar of every
+key is written as one table, and readers then take only later batches from
+the changelog.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carescore.functions import text_max_int
+from carescore.plans.tables import VersionedTable
 from carescore.sources.schemas import SOURCE_SCHEMAS
 
 COST_KEY = ("providerid", "specialtyid", "payergroup")
@@ -39,25 +44,28 @@ def start_cost_pillar_stream(
     landing_path: str,
     changelog_path: str,
     checkpoint_path: str,
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = 64 << 30,
+    compact_every: int = 20,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the stream over landing_path (Parquet cost files, read oldest first).
 
-    available_now=True processes every file present and stops, one file per
-    micro-batch by default; otherwise the query keeps running, polling every
-    processing_time.
+    available_now=True processes every file present and stops; otherwise the
+    query keeps running, polling every processing_time.  A micro-batch takes
+    files of up to bytes_per_trigger together.
     """
     cost_rows = (
         spark.readStream.schema(SOURCE_SCHEMAS["cost_ntiles"].struct)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(landing_path)
     )
     changelog = changelog_path.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(f"{changelog}/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            compact_changelog(spark, changelog)
 
     writer = (
         cost_pillar_updates(cost_rows)
@@ -72,12 +80,29 @@ def start_cost_pillar_stream(
     return writer.start()
 
 
+def _latest_changes(spark: SparkSession, changelog_path: str) -> DataFrame:
+    """The latest value of every cost key, with the batch it came from."""
+    log = spark.read.parquet(changelog_path).select(*COST_KEY, "cost_score", "cost_rows", "batch_id")
+    compacted = _compacted(spark, changelog_path)
+    upto = compacted.log.latest_tag()
+    if upto is not None:
+        log = log.where(F.col("batch_id") > int(upto)).unionByName(compacted.read())
+    latest = F.max_by(F.struct("cost_score", "cost_rows", "batch_id"), F.col("batch_id"))
+    return log.groupBy(*COST_KEY).agg(latest.alias("latest")).select(*COST_KEY, "latest.*")
+
+
+def _compacted(spark: SparkSession, changelog_path: str) -> VersionedTable:
+    return VersionedTable(spark, f"{changelog_path.rstrip('/')}/_compacted")
+
+
+def compact_changelog(spark: SparkSession, changelog_path: str) -> None:
+    """Write the current value of every key, tagged with the last batch it includes."""
+    changes = _latest_changes(spark, changelog_path)
+    last = changes.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        _compacted(spark, changelog_path).write(changes, str(last))
+
+
 def current_cost_pillars(spark: SparkSession, changelog_path: str) -> DataFrame:
     """The latest value of every cost key in the changelog."""
-    log = spark.read.parquet(changelog_path)
-    latest = F.max_by(F.struct("cost_score", "cost_rows"), F.col("batch_id"))
-    return (
-        log.groupBy(*COST_KEY)
-        .agg(latest.alias("latest"))
-        .select(*COST_KEY, "latest.cost_score", "latest.cost_rows")
-    )
+    return _latest_changes(spark, changelog_path).drop("batch_id")

@@ -190,6 +190,12 @@ def test_cost_reduction_is_a_partial_hash_aggregate(sources):
     assert "partial_max_by" in text and "SortAggregate" not in text
 
 
+def test_collapse_scans_the_cost_table_once_and_never_sorts_to_aggregate(sources, plan):
+    text = _plan_text(plan.collapsed)
+    assert text.count("cost_ntiles.parquet") == 1
+    assert "SortAggregate" not in text
+
+
 def test_run_planned_with_sort_merge_joins_equals_broadcast_plan(spark, sources, plan, scratch):
     """The plan used at scale (no broadcast of provider tables, co-partitioned run) gives the same rows."""
     expected = plan.published.collect()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from helpers import assert_same_bag
 from pyspark.sql import functions as F
 
@@ -22,16 +23,17 @@ LOADS = [
 ]
 
 
-def test_restart_neither_loses_nor_double_counts(spark, scratch):
+@pytest.mark.parametrize("compact_every", [1, 2, 20])
+def test_restart_neither_loses_nor_double_counts(spark, scratch, compact_every):
     schema = SOURCE_SCHEMAS["cost_ntiles"].struct
     landing, changelog, checkpoint = f"{scratch}/landing", f"{scratch}/changelog", f"{scratch}/checkpoint"
     spark.createDataFrame(LOADS[0], schema).coalesce(1).write.mode("append").parquet(landing)
-    start_cost_pillar_stream(spark, landing, changelog, checkpoint).awaitTermination()
+    start_cost_pillar_stream(spark, landing, changelog, checkpoint, bytes_per_trigger=1, compact_every=compact_every).awaitTermination()
     for load in LOADS[1:]:
         spark.createDataFrame(load, schema).coalesce(1).write.mode("append").parquet(landing)
-    start_cost_pillar_stream(spark, landing, changelog, checkpoint).awaitTermination()
+    start_cost_pillar_stream(spark, landing, changelog, checkpoint, bytes_per_trigger=1, compact_every=compact_every).awaitTermination()
     # Restarting with nothing new changes nothing.
-    start_cost_pillar_stream(spark, landing, changelog, checkpoint).awaitTermination()
+    start_cost_pillar_stream(spark, landing, changelog, checkpoint, bytes_per_trigger=1, compact_every=compact_every).awaitTermination()
 
     everything = spark.createDataFrame([r for load in LOADS for r in load], schema)
     expected = cost_pillar_updates(everything)
