@@ -1,11 +1,11 @@
-"""Repeated runs of lines, found by winnowing.
-
-A document is the sequence of its lines that hold a word.  Each two adjacent
-lines have a joint hash, and of every WINDOW such hashes the least one is a
-fingerprint (winnowing).  Two documents with RUN equal lines in a row thus
-share a fingerprint for certain, however the rest differs, while only part of
-the lines is joined.  From the earliest place of a fingerprint the match is
-extended both ways, line by line, and the later run is deleted.
+"""Repeated lines, found by the hashes of single long lines and of adjacent lines.
+
+A document is the sequence of its lines that hold a word.  A long line that
+stood earlier is repeated text by itself.  A short one, such as a greeting or
+a heading, is only repeated text if a neighbour is repeated along with it.  So
+each long line has a hash, and so has each two adjacent lines; whatever hash
+stood earlier marks its lines, and they are deleted.  Longer runs consist of
+such pairs, and nothing needs to be compared beyond the hashes.
 """
 
 from __future__ import annotations
@@ -22,92 +22,63 @@ from pyspark.sql.types import StringType
 from carescore.llm.stored import stored
 from carescore.llm.text import shingle_hashes
 
-GRAM = 2
-WINDOW = 2
-#: Repeated runs of so many lines are always found.
-RUN = GRAM + WINDOW - 1
+#: Repeated runs of so many lines are always found, however short the lines.
+RUN = 2
+#: A line is long from so many words on, or so many bytes, as some scripts don't put spaces between words.
+LONG_WORDS = 10
+LONG_BYTES = 100
 
 
-def fingerprints(lines: np.ndarray) -> np.ndarray:
-    """The places whose hash of GRAM lines is the least of some WINDOW adjacent ones, the last of equals."""
-    if len(lines) < GRAM:
-        return np.zeros(0, np.int64)
-    grams = shingle_hashes(lines, GRAM)
-    width = min(WINDOW, len(grams))
-    windows = np.lib.stride_tricks.sliding_window_view(grams, width)
-    return np.unique(np.arange(len(windows)) + width - 1 - windows[:, ::-1].argmin(axis=1))
+def is_long(line: bytes) -> bool:
+    """Whether a line is repeated text by itself when it stood earlier."""
+    return len(line) >= LONG_BYTES or len(line.split()) >= LONG_WORDS
+
+
+def fingerprints(lines: np.ndarray, long: np.ndarray | bool = False) -> np.ndarray:
+    """The places of the pairs of adjacent lines; two long lines need no pair, as each is found by itself."""
+    short = np.broadcast_to(np.logical_not(long), lines.shape)
+    return np.flatnonzero(short[:-1] | short[1:])
 
 
 def _sequences(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, grams, places = [], [], []
+            grams, firsts, lasts = [], [], []
             for text in batch.column(1):
-                lines = [line.strip() for line in (text.as_py() or b"").split(b"\n")]
-                of_text = np.array([xxhash.xxh3_64_intdigest(line) for line in lines if line], np.uint64)
-                at = fingerprints(of_text)
-                hashes.append(of_text.view(np.int64))
-                grams.append(shingle_hashes(of_text, GRAM)[at].view(np.int64))
-                places.append(at)
+                lines = [line for line in map(bytes.strip, (text.as_py() or b"").split(b"\n")) if line]
+                of_text = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
+                long = np.fromiter(map(is_long, lines), bool, len(lines))
+                alone, pairs = np.flatnonzero(long), fingerprints(of_text, long)
+                of_pairs = shingle_hashes(of_text, RUN)[pairs]
+                grams.append(np.concatenate([shingle_hashes(of_text, 1)[alone], of_pairs]).view(np.int64))
+                firsts.append(np.concatenate([alone, pairs]))
+                lasts.append(np.concatenate([alone, pairs + RUN - 1]))
             kinds = pa.list_(pa.int64())
             yield pa.record_batch(
-                [batch.column(0), pa.array(hashes, kinds), pa.array(grams, kinds), pa.array(places, kinds)],
-                ["doc_id", "lines", "grams", "places"],
+                [batch.column(0), pa.array(grams, kinds), pa.array(firsts, kinds), pa.array(lasts, kinds)],
+                ["doc_id", "gram", "first", "last"],
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).where("doc_id is not null")
-    return texts.mapInArrow(read, "doc_id bigint, lines array<bigint>, grams array<bigint>, places array<bigint>")
-
-
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, first, last) of each match, extended both ways; lines are counted from 0."""
-    for batch in batches:
-        rows = []
-        for doc_id, first_id, matches, lines, other in zip(*(column.to_pylist() for column in batch.columns)):
-            done: dict[int, int] = {}  # by the distance between the two places, the last line matched
-            for match in sorted(matches, key=lambda m: m["place"]):
-                a, b = match["place"], match["first_place"]
-                if done.get(a - b, -1) >= a:
-                    continue
-                start, end = a, a + GRAM
-                while start > 0 and start - a + b > 0 and lines[start - 1] == other[start - a + b - 1]:
-                    start -= 1
-                while end < len(lines) and end - a + b < len(other) and lines[end] == other[end - a + b]:
-                    end += 1
-                done[a - b] = end - 1
-                rows.append((doc_id, start, end - 1))
-        columns = list(zip(*rows)) or [[]] * 3
-        yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["doc_id", "first", "last"])
+    return texts.mapInArrow(read, "doc_id bigint, gram array<bigint>, first array<bigint>, last array<bigint>")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs of lines that stood earlier: (doc_id, first, last), lines with a word counted from 0.
 
     Earlier means in a document of lesser id or further up in the same one.
-    Every repeated run of RUN lines or more is found; a shorter one of at
-    least GRAM lines may be.  Lines are compared without white space around
-    them.  Runs may overlap.
+    Every repeated long line (`is_long`) and every repeated run of RUN lines
+    or more is found; a longer run comes as several rows that overlap or
+    adjoin.  Lines are compared without white space around them.
     """
-    sequences = stored(_sequences(docs).dropDuplicates(["doc_id"]), "line-sequences")
-    grams = sequences.select("doc_id", F.explode(F.arrays_zip("grams", "places")).alias("x")).select(
-        "doc_id", F.col("x.grams").alias("gram"), F.col("x.places").alias("place")
-    )
-    firsts = stored(
-        grams.groupBy("gram").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times"))
-        .where("times > 1").select("gram", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")),
+    sequences = stored(_sequences(docs), "line-sequences")
+    grams = sequences.select("doc_id", F.explode(F.arrays_zip("gram", "first", "last")).alias("x")).select("doc_id", "x.*")
+    earliest = stored(
+        grams.groupBy("gram").agg(F.min(F.struct("doc_id", "first")).alias("at"), F.count("*").alias("times"))
+        .where("times > 1").select("gram", F.col("at.doc_id").alias("first_id"), F.col("at.first").alias("first_place")),
         "first-lines",
     )
-    matches = (
-        grams.join(firsts, "gram")
-        .where("doc_id != first_id or place != first_place")
-        .groupBy("doc_id", "first_id")
-        .agg(F.collect_list(F.struct("place", "first_place")).alias("matches"))
-    )
-    lines = sequences.select("doc_id", "lines")
-    both = matches.join(lines, "doc_id").join(lines.toDF("first_id", "other"), "first_id")
-    return both.select("doc_id", "first_id", "matches", "lines", "other").mapInArrow(
-        _extend, "doc_id bigint, first bigint, last bigint"
-    )
+    return grams.join(earliest, "gram").where("doc_id != first_id or first != first_place").select("doc_id", "first", "last")
 
 
 @F.arrow_udf(StringType())
@@ -128,7 +99,9 @@ def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """docs without the runs of lines that stood in an earlier document or further up in the same one.
+    """docs without the lines that stood in an earlier document or further up in the same one.
+
+    Short lines go only in runs of two or more (see `repeated_runs`).
 
     docs has the columns doc_id and text; all its columns are returned, with
     the repeated lines cut out of the text.  A document of which no line with

@@ -124,10 +124,24 @@ def test_later_runs_of_lines_go(spark):
     assert got == {1: docs[1], 2: "own start\n\nown end", 4: docs[4], 5: "\n".join([*lines[20:24], "middle"])}
 
 
+def test_repeated_paragraphs_and_pairs_of_lines_go_between_new_neighbours(spark):
+    paragraphs, short = [sentence(i, 12) for i in range(30)], [sentence(100 + i, 3) for i in range(60)]
+    unspaced = "\u65e5\u672c\u8a9e" * 20
+    docs = {1: "\n".join([*paragraphs, *short, unspaced])}
+    docs |= {10 + i: f"own {i}\n{paragraphs[i]}\nown end {i}" for i in range(30)}
+    docs |= {50 + i: f"own {i} too\n{short[2 * i]}\n{short[2 * i + 1]}\n{short[i]}" for i in range(2, 30)}
+    docs |= {90: f"own\n{unspaced}"}
+    got = {r.doc_id: r.text for r in without_repeated_lines(frame(spark, docs)).collect()}
+    expected = {1: docs[1], 90: "own"} | {10 + i: f"own {i}\nown end {i}" for i in range(30)}
+    assert got == expected | {50 + i: f"own {i} too\n{short[i]}" for i in range(2, 30)}
+
+
 def test_line_dedup_of_odd_rows(spark):
     table = frame(spark, odd_texts())
     got = without_repeated_lines(table)
     assert got.columns == table.columns
     texts = [(r.doc_id, r.text) for r in got.collect()]
-    assert (1, None) in texts and (2, "") in texts and len(texts) == len(odd_texts())
+    # document 9 is a copy of 8, and 11 repeats one line
+    expected = [(i, "same line here\n" if i == 11 else t) for i, t in odd_texts() if i != 9]
+    assert sorted(texts, key=str) == sorted(expected, key=str)
     assert without_repeated_lines(frame(spark, [])).count() == 0
