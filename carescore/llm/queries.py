@@ -35,7 +35,11 @@ def rank_file() -> bytes:
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document under a unigram vocabulary."""
+    """Tokens of every document under a unigram reading of a BPE vocabulary.
+
+    The model's merge order is read as piece scores, so the counts aren't those
+    of its own tokenizer: 311,093 against 273,078 tokens on 300 documents.
+    """
     return count_tokens(_documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))
 
 
