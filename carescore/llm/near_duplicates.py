@@ -68,9 +68,16 @@ def _profiles(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _lookup_size(n_shingles: Column, percent: int) -> Column:
-    """How many of a class's rarest retained values must be looked up to meet every similar class."""
+    """How many of a class's rarest retained values must be looked up to meet every similar class.
+
+    A set that is retained as a whole can have a similar one of up to
+    100 / percent its size, which retains only SKETCH values.  What that one
+    dropped is missing from the shared values too, and at the most their union
+    less SKETCH values are not shared.
+    """
     all_kept = n_shingles - F.ceil(n_shingles * percent / 100) + 1
-    return F.when(n_shingles <= SKETCH, all_kept).otherwise(SKETCH - SHARED + 1)
+    partner_cut = F.floor(n_shingles * 100 / percent) - SKETCH + 1
+    return F.when(n_shingles <= SKETCH, F.greatest(all_kept, partner_cut)).otherwise(SKETCH - SHARED + 1)
 
 
 def _inverted_lists(classes: DataFrame, percent: int) -> DataFrame:

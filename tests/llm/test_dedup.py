@@ -43,6 +43,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got[500].n_shingles == 1 and got[0].n_shingles == 16
 
 
+def test_near_duplicates_around_the_sketch_size(spark):
+    """Texts of 60-64 shingles and copies with so many words added that three quarters are still shared."""
+    rows = []
+    for i in range(100):
+        shingles = 60 + i % 5
+        text = sentence(i, shingles + 4)
+        rows += [(i, text), (1000 + i, f"{text} {sentence(5000 + i, shingles * 4 // 3 - shingles)}")]
+    got = {r.doc_id: r for r in near_duplicates(frame(spark, rows)).collect()}
+    assert {got[i].n_shingles for i in range(100)} == set(range(60, 65)) and got[1004].n_shingles == 85
+    assert {i: r.component_id for i, r in got.items()} == {i: i % 1000 for i, _ in rows}
+
+
 def test_links_among_many_less_typical_documents(spark):
     """Chains of edits that lead away from one text: only neighbours in a chain are similar, and some chains have a gap."""
     base = sentence(7, 90)
