@@ -2,9 +2,10 @@
 
 The SimHash of a stretch of words has 64 bits, each the majority of that bit
 over the hashes of its words.  For every benchmark item the widest window
-size fitting into it is chosen and all its windows are fingerprinted; documents
-are fingerprinted at every few places (`window_sizes`).  A document that holds
-the item therefore has a window equal to one of the item's, and mostly several.  An
+size is chosen that fits into the shortest part of it that is still similar, and
+all its windows are fingerprinted; documents are fingerprinted at every few
+places (`window_sizes`).  A document that holds the item, or so much of its
+beginning or end, therefore has a window equal to one of the item's.  An
 index over four 16-bit blocks finds every item window within RADIUS bits: with
 seven bits different, at least one block differs in one bit or none.  The
 weighted shingles of the item and of the passage then decide.
@@ -29,7 +30,7 @@ BLOCKS = 4
 #: Benchmark items scanned for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 #: Documents are strung together up to so many words; a longer one stands by itself.
-STRETCH = 16_384
+STRETCH = 8_192
 
 
 def _word_hash(word: bytes) -> int:
@@ -50,8 +51,8 @@ def _hashes(text: bytes | None) -> np.ndarray:
 def window_sizes(longest: int) -> list[tuple[int, int]]:
     """(window, step) in words, ascending; items of window + step - 1 words or more hold a whole window."""
     sizes, window = [], SHINGLE_WORDS
-    while window + max(1, window // 6) - 1 <= longest:
-        sizes.append((window, max(1, window // 6)))
+    while window + max(1, window // 4) - 1 <= longest:
+        sizes.append((window, max(1, window // 4)))
         window = window * 3 // 2 + 1
     return sizes
 
@@ -118,7 +119,9 @@ class BenchmarkIndex:
         sizes = window_sizes(max((len(h) for _, h in self.items), default=0))
         by_size = {size: _Windows(*size) for size in sizes}
         for number, (_, hashes) in enumerate(self.items):
-            by_size[max(s for s in sizes if sum(s) - 1 <= len(hashes))].add(number, hashes)
+            shingles = len(hashes) - SHINGLE_WORDS + 1
+            shortest = -(-shingles * percent // 100) + SHINGLE_WORDS - 1
+            by_size[max((s for s in sizes if sum(s) - 1 <= shortest), default=sizes[0])].add(number, hashes)
         self.windows = [w for w in by_size.values() if w.items]
         for windows in self.windows:
             windows.build()
@@ -139,17 +142,20 @@ class BenchmarkIndex:
             if len(hashes) < windows.window:
                 continue
             at, mine = windows.find(simhashes(counts, windows.window, windows.step))
-            items, starts = windows.item[mine], at * windows.step - windows.place[mine]
-            for item, start, place in zip(items.tolist(), starts.tolist(), (at * windows.step).tolist()):
-                document = int(np.searchsorted(ends, place, "right"))
-                first = int(ends[document]) - len(documents[document])
-                if (item, start) in tried:
-                    continue
-                tried.add((item, start))
-                passage = hashes[max(start, first) : min(start + len(self.items[item][1]), ends[document])]
-                similarity = self.similarity(item, passage)
-                if 100 * similarity >= self.percent and similarity > best.get((document, item), (0, 0))[1]:
-                    best[document, item] = (max(start, first) - first, similarity)
+            items, places = windows.item[mine], at * windows.step
+            starts = places - windows.place[mine]
+            # a window can reach over several of the documents strung together
+            touched = np.searchsorted(ends, places, "right"), np.searchsorted(ends, places + windows.window - 1, "right")
+            for item, start, *span in zip(items.tolist(), starts.tolist(), *(t.tolist() for t in touched)):
+                for document in range(span[0], span[1] + 1):
+                    if (document, item, start) in tried:
+                        continue
+                    tried.add((document, item, start))
+                    first = int(ends[document]) - len(documents[document])
+                    passage = hashes[max(start, first) : min(start + len(self.items[item][1]), ends[document])]
+                    similarity = self.similarity(item, passage)
+                    if 100 * similarity >= self.percent and similarity > best.get((document, item), (0, 0))[1]:
+                        best[document, item] = (max(start, first) - first, similarity)
         return [(d, self.items[i][0], place, similarity) for (d, i), (place, similarity) in best.items()]
 
 

@@ -26,6 +26,17 @@ def test_benchmark_passages_are_found_anywhere(spark):
     assert all(r.first_word == 30 + r.doc_id and r.similarity == 1 for r in found if r.doc_id < 14)
 
 
+def test_benchmark_items_that_lack_words_are_found_at_either_end_of_a_document(spark):
+    bench = {i: sentence(700 + i, 38) for i in range(200)}
+    docs = {}
+    for i, text in bench.items():
+        words, missing = text.split(), i % 9
+        docs[2 * i] = " ".join([*words[missing:], sentence(2000 + i, 40 + i % 7)])
+        docs[2 * i + 1] = " ".join([sentence(3000 + i, 40 + i % 7), *words[: 38 - missing]])
+    found = benchmark_passages(frame(spark, docs).coalesce(1), items(spark, bench)).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(2 * i + end, i) for i in bench for end in (0, 1)}
+
+
 def test_benchmark_passages_of_odd_rows(spark):
     assert benchmark_passages(frame(spark, odd_texts()), items(spark, {1: sentence(10)})).count() == 2
     assert benchmark_passages(frame(spark, odd_texts()), items(spark, {1: None})).count() == 0
