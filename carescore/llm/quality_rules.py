@@ -23,7 +23,8 @@ REPEAT_WINDOW = 8
 #: A document may lie so many times the quartile distance outside the quartiles.
 FENCE = 6
 #: Measures and the quartile distance that counts at least, so that groups of equal documents aren't too strict.
-MEASURES = {"word_length": 0.3, "symbols_per_word": 0.03, "repeated_share": 0.05, "duplicate_lines_per_word": 0.01}
+#: FENCE times that of repeated_share must stay below MOST_REPEATED_PERCENT, or it rejects nothing.
+MEASURES = {"word_length": 0.3, "symbols_per_word": 0.03, "repeated_share": 0.02, "duplicate_lines_per_word": 0.01}
 #: Relative error of the quantile sketches is 1 / ACCURACY.
 ACCURACY = 1000
 

@@ -86,6 +86,18 @@ def test_quality_thresholds_follow_the_group(spark):
     assert good_documents(frame(spark, [])).count() == 0
 
 
+def test_repeats_are_judged_by_the_group(spark):
+    """A fifth of the words repeated is unusual among texts without repeats, and usual among texts like it."""
+    def repeating(i):
+        return f"{sentence(i, 10)} {sentence(1000 + i, 80)} {sentence(i, 10)}"
+
+    rows = [(i, sentence(i, 100)) for i in range(60)] + [(i, repeating(i)) for i in [100, *range(200, 260)]]
+    table = frame(spark, rows).withColumn("source", F.when(F.col("doc_id") >= 200, "forms").otherwise("web"))
+    verdicts = {r.doc_id: r for r in quality_verdicts(table).collect()}
+    assert verdicts[100].n_repeat_words == 20 and not verdicts[100].base_failed
+    assert [i for i, r in verdicts.items() if not r.kept] == [100]
+
+
 def test_conversations_read_back(spark):
     # made-up turns, some of which look like markers of chat templates
     turns = [(1, 0, "system", "a"), (1, 1, "user", "x < y \\l \\b \\"), (1, 2, "assistant", "</turn><turn>"),
