@@ -14,6 +14,7 @@ from carescore.llm.line_dedup import without_repeated_lines
 from carescore.llm.near_duplicates import near_duplicates
 from carescore.llm.quality_rules import quality_verdicts
 from carescore.llm.repeated_passages import repeated_passages
+from carescore.llm.source_mix import mix_plan
 from carescore.llm.token_counts import token_counts as count_tokens
 from carescore.llm.token_shards import read_token_shards, write_token_shards
 from carescore.plans.workspace import work_path
@@ -97,3 +98,10 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its quality measures and verdict."""
     return quality_verdicts(_documents(spark, folder))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix by source weights takes from every document."""
+    return mix_plan(_documents(spark, folder)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    )
