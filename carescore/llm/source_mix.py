@@ -6,7 +6,7 @@ are summed per source and stretch of the line, which tells the stretch in
 which the budget runs out, and only that stretch is divided further.  The
 result is a few thresholds per source, and a document needs nothing but its
 hash and size to be judged by them.  A source that gets a greater budget keeps
-what it took before.
+what it took before, but for the few documents that fill its last gap.
 """
 
 from __future__ import annotations
@@ -69,10 +69,11 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
 def _spend(sizes: DataFrame, open_budgets: DataFrame) -> DataFrame:
     """One division of each source's open stretch; returns the thresholds found and what is left to do.
 
-    A row of open_budgets (source_key, budget, low, high, enough) asks for
-    documents from low to below high, none larger than the budget.  The result
-    adds taken_to (documents up to there are taken) and holds the next
-    stretch to look at, with the budget that is left for it.
+    A row of open_budgets (source_key, budget, low, high, laps, enough) asks
+    for documents from low to below high, none larger than the budget.  The
+    result tells the stretch whose documents are taken and the one to look at
+    next, with the budget left for it.  At the end of the line the next lap
+    begins, in which documents are taken once more.
     """
     rows = sizes.join(open_budgets, "source_key").where("place >= low and place < high and size <= budget and size > 0")
     width = F.ceil((F.col("high") - F.col("low")) / STRETCHES)
@@ -90,14 +91,17 @@ def _spend(sizes: DataFrame, open_budgets: DataFrame) -> DataFrame:
     # In the border stretch, a single place whose documents don't fit is passed over.
     single = F.col("border.first") == F.col("border.last")
     inside = F.col("border").isNotNull() & ~single
+    after = F.when(inside, F.col("border.first")).when(single, F.col("border.last") + 1).otherwise(F.col("high"))
+    lap_ends = after >= LINE
     return open_budgets.join(found, "source_key", "left").select(
         "source_key",
         F.col("budget").alias("largest"),
         F.col("low").alias("taken_from"),
         F.coalesce("border.first", "high").alias("taken_to"),
         (F.col("budget") - F.coalesce("spent", F.lit(0))).alias("budget"),
-        F.when(inside, F.col("border.first")).when(single, F.col("border.last") + 1).otherwise(F.col("high")).alias("low"),
+        F.when(lap_ends, F.lit(0)).otherwise(after).cast("bigint").alias("low"),
         F.when(inside, F.col("border.last") + 1).otherwise(F.lit(LINE)).alias("high"),
+        (F.col("laps") - lap_ends.cast("int")).alias("laps"),
         "enough",
     )
 
@@ -105,8 +109,8 @@ def _spend(sizes: DataFrame, open_budgets: DataFrame) -> DataFrame:
 def mix_rules(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """Per source what decides how often a document is taken: (source_key, source_size, target, copies, thresholds).
 
-    Every document is taken `copies` times, and once more if it meets one of
-    the thresholds: its place lies in [taken_from, taken_to) and it isn't
+    Every document is taken `copies` times, and once more for each threshold
+    that it meets: its place lies in [taken_from, taken_to) and it isn't
     larger than `largest`.  The table has one row per source.
     """
     sizes = stored(_measured(docs), "document-sizes")
@@ -122,10 +126,11 @@ def _rules(sizes: DataFrame, weights: tuple[int, ...]) -> DataFrame:
         (F.col("target") - F.col("copies") * F.col("source_size")).alias("budget"),
         F.lit(0).cast("bigint").alias("low"),
         F.lit(LINE).alias("high"),
+        (MOST_COPIES - F.col("copies")).cast("int").alias("laps"),
         (F.col("target") * TOLERANCE).alias("enough"),
     )
     steps = []
-    while not (budgets := budgets.where(f"budget >= 1 and budget > enough and low < {LINE}")).isEmpty():
+    while not (budgets := budgets.where("budget >= 1 and budget > enough and laps > 0")).isEmpty():
         steps.append(stored(_spend(sizes, budgets), "thresholds"))
         budgets = steps[-1].select(budgets.columns)
     found = targets.select("source_key", F.lit(None).cast("struct<largest:double,taken_from:bigint,taken_to:bigint>").alias("threshold"))
@@ -136,11 +141,11 @@ def _rules(sizes: DataFrame, weights: tuple[int, ...]) -> DataFrame:
 
 
 def _copies() -> Column:
-    fits = F.exists(
+    met = F.filter(
         "thresholds",
         lambda t: (F.col("place") >= t["taken_from"]) & (F.col("place") < t["taken_to"]) & (F.col("size") <= t["largest"]),
     )
-    return F.when(F.col("size") > 0, F.col("copies") + fits.cast("bigint")).otherwise(F.lit(0)).cast("int")
+    return F.when(F.col("size") > 0, F.col("copies") + F.size(met)).otherwise(F.lit(0)).cast("int")
 
 
 def mix_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -150,8 +155,8 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     are in words, runs of characters other than ASCII white space.  See
     `source_targets` for the targets.  The words taken from a source (size
     times copies) differ from its target by less than TOLERANCE, or else by
-    less than the smallest document not taken.  The result depends on the
-    documents alone, so repeated runs agree.
+    less than the smallest document taken fewer than MOST_COPIES times.  The
+    result depends on the documents alone, so repeated runs agree.
 
     NULL sources form one source.  Empty and NULL texts have size 0 and are
     not taken.  Rows with the same id, or without one, are taken alike.  An

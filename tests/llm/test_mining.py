@@ -111,7 +111,7 @@ def test_sources_are_mixed_to_their_targets(spark):
     wanted = plain_targets(words)
     for source, target_words in wanted.items():
         assert target[source] == pytest.approx(target_words)
-        left_out = min((r.size for r in got if r.size and source_of[r.doc_id] == source and r.copies <= target_words // words[source]), default=1)
+        left_out = min((r.size for r in got if r.size and source_of[r.doc_id] == source and r.copies < 3), default=1)
         assert 0 <= target_words - taken[source] <= max(0.001 * target_words, left_out)
     mixed = mixed_documents(table, mix_rules(table))
     assert mixed.columns == table.columns
