@@ -1,11 +1,15 @@
-"""Repeated lines, found by the hashes of single long lines and of adjacent lines.
-
-A document is the sequence of its lines that hold a word.  A long line that
-stood earlier is repeated text by itself.  A short one, such as a greeting or
-a heading, is only repeated text if a neighbour is repeated along with it.  So
-each long line has a hash, and so has each two adjacent lines; whatever hash
-stood earlier marks its lines, and they are deleted.  Longer runs consist of
-such pairs, and nothing needs to be compared beyond the hashes.
+"""Repeated lines, found by winnowing.
+
+A document is the sequence of its lines that hold a word.  Whatever run of
+lines stood earlier and has LEAST_WORDS words or more is repeated text, be it
+one long line or many short ones.
+
+Only some lines serve as fingerprints: of every shortest run with enough words,
+the line with the least hash.  The choice depends on the run alone, so wherever
+the run stands again, the same line is chosen.  Lines that are fingerprints in
+several places are joined, and each such match is extended in both directions:
+the runs around it that have just enough words are looked up, and those that
+stood earlier mark their lines.  A longer repeated run consists of such runs.
 """
 
 from __future__ import annotations
@@ -17,68 +21,117 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from carescore.llm.stored import stored
-from carescore.llm.text import shingle_hashes
+from carescore.llm.text import mix
 
-#: Repeated runs of so many lines are always found, however short the lines.
-RUN = 2
-#: A line is long from so many words on, or so many bytes, as some scripts don't put spaces between words.
-LONG_WORDS = 10
-LONG_BYTES = 100
+#: The fewest words of a repeated run, whatever its number of lines.
+LEAST_WORDS = 10
+#: So many bytes count as a word at least, as some scripts don't put spaces between words.
+BYTES_PER_WORD = 12
 
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
-def is_long(line: bytes) -> bool:
-    """Whether a line is repeated text by itself when it stood earlier."""
-    return len(line) >= LONG_BYTES or len(line.split()) >= LONG_WORDS
 
+def words_in(line: bytes) -> int:
+    """The length of a line in words; lines longer than a run needs aren't told apart."""
+    return min(LEAST_WORDS, max(len(line.split()), len(line) // BYTES_PER_WORD))
 
-def fingerprints(lines: np.ndarray, long: np.ndarray | bool = False) -> np.ndarray:
-    """The places of the pairs of adjacent lines; two long lines need no pair, as each is found by itself."""
-    short = np.broadcast_to(np.logical_not(long), lines.shape)
-    return np.flatnonzero(short[:-1] | short[1:])
+
+def shortest_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last lines of the runs that have enough words, but not without their last line or not without their first."""
+    before = np.concatenate([[0], np.cumsum(words)])
+    places = np.arange(len(words))
+    last = np.searchsorted(before, before[:-1] + LEAST_WORDS) - 1
+    first = np.searchsorted(before, before[1:] - LEAST_WORDS, side="right") - 1
+    from_start, to_end = last < len(words), first >= 0
+    runs = np.stack([np.concatenate([places[from_start], first[to_end]]), np.concatenate([last[from_start], places[to_end]])])
+    return tuple(np.unique(runs, axis=1))
+
+
+def fingerprints(lines: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The places of the lines with the least hash of a shortest run; the first of equal ones."""
+    first, last = shortest_runs(words)
+    least = first.copy()
+    # Every line has a word, so no shortest run has more than LEAST_WORDS lines.
+    for step in range(1, LEAST_WORDS):
+        other = np.minimum(first + step, last)
+        least = np.where(lines[other] < lines[least], other, least)
+    return np.unique(least)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    factors = np.full(count, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors)
+
+
+def run_hashes(lines: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash of the lines of each run, wherever it stands."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines * _powers(_BASE, len(lines)))])
+    return mix((sums[last + 1] - sums[first]) * _powers(_INVERSE, len(lines))[first] + (last - first).astype(np.uint64))
 
 
 def _sequences(docs: DataFrame) -> DataFrame:
+    """Each document's line hashes and lengths, and the places and hashes of its fingerprints."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, firsts, lasts = [], [], []
+            columns = [[], [], [], []]
             for text in batch.column(1):
-                lines = [line for line in map(bytes.strip, (text.as_py() or b"").split(b"\n")) if line]
-                of_text = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
-                long = np.fromiter(map(is_long, lines), bool, len(lines))
-                alone, pairs = np.flatnonzero(long), fingerprints(of_text, long)
-                of_pairs = shingle_hashes(of_text, RUN)[pairs]
-                grams.append(np.concatenate([shingle_hashes(of_text, 1)[alone], of_pairs]).view(np.int64))
-                firsts.append(np.concatenate([alone, pairs]))
-                lasts.append(np.concatenate([alone, pairs + RUN - 1]))
+                found = [line for line in map(bytes.strip, (text.as_py() or b"").split(b"\n")) if line]
+                lines = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+                words = np.fromiter(map(words_in, found), np.int64, len(found))
+                places = fingerprints(lines, words) if len(found) else np.zeros(0, np.int64)
+                for column, values in zip(columns, (lines.view(np.int64), words, places, lines[places].view(np.int64))):
+                    column.append(values)
             kinds = pa.list_(pa.int64())
-            yield pa.record_batch(
-                [batch.column(0), pa.array(grams, kinds), pa.array(firsts, kinds), pa.array(lasts, kinds)],
-                ["doc_id", "gram", "first", "last"],
-            )
+            yield pa.record_batch([batch.column(0), *(pa.array(c, kinds) for c in columns)], names)
 
+    names = ["doc_id", "lines", "words", "places", "prints"]
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).where("doc_id is not null")
-    return texts.mapInArrow(read, "doc_id bigint, gram array<bigint>, first array<bigint>, last array<bigint>")
+    return texts.mapInArrow(read, "doc_id bigint, " + ", ".join(f"{c} array<bigint>" for c in names[1:]))
+
+
+@F.arrow_udf(
+    ArrayType(StructType([StructField("run", LongType()), StructField("first", IntegerType()), StructField("last", IntegerType())]))
+)
+def _around(lines: pa.Array, words: pa.Array, places: pa.Array) -> pa.Array:
+    """The shortest runs that contain one of the places."""
+    out = []
+    for of_text, lengths, matched in zip(lines, words, places):
+        first, last = shortest_runs(lengths.values.to_numpy())
+        held = np.zeros(len(of_text) + 1, np.int64)
+        held[matched.values.to_numpy() + 1] = 1
+        held = np.cumsum(held)
+        some = held[last + 1] > held[first]
+        first, last = first[some], last[some]
+        runs = run_hashes(of_text.values.to_numpy().view(np.uint64), first, last).view(np.int64)
+        out.append([{"run": r, "first": a, "last": b} for r, a, b in zip(runs.tolist(), first.tolist(), last.tolist())])
+    return pa.array(out, pa.list_(pa.struct([("run", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs of lines that stood earlier: (doc_id, first, last), lines with a word counted from 0.
 
     Earlier means in a document of lesser id or further up in the same one.
-    Every repeated long line (`is_long`) and every repeated run of RUN lines
-    or more is found; a longer run comes as several rows that overlap or
-    adjoin.  Lines are compared without white space around them.
+    Every repeated run of LEAST_WORDS words or more is found; a longer one
+    comes as several rows that overlap or adjoin.  Lines are compared without
+    white space around them.
     """
     sequences = stored(_sequences(docs), "line-sequences")
-    grams = sequences.select("doc_id", F.explode(F.arrays_zip("gram", "first", "last")).alias("x")).select("doc_id", "x.*")
-    earliest = stored(
-        grams.groupBy("gram").agg(F.min(F.struct("doc_id", "first")).alias("at"), F.count("*").alias("times"))
-        .where("times > 1").select("gram", F.col("at.doc_id").alias("first_id"), F.col("at.first").alias("first_place")),
-        "first-lines",
+    prints = sequences.select("doc_id", F.inline(F.arrays_zip("places", "prints")))
+    shared = prints.groupBy("prints").count().where("count > 1").select("prints")
+    matches = prints.join(shared, "prints").groupBy("doc_id").agg(F.collect_set("places").alias("matched"))
+    around = sequences.select("doc_id", "lines", "words").join(matches, "doc_id")
+    runs = stored(around.select("doc_id", F.inline(_around("lines", "words", "matched"))), "line-runs")
+    earliest = (
+        runs.groupBy("run").agg(F.min(F.struct("doc_id", "first")).alias("at"), F.count("*").alias("times"))
+        .where("times > 1").select("run", F.col("at.doc_id").alias("first_id"), F.col("at.first").alias("first_place"))
     )
-    return grams.join(earliest, "gram").where("doc_id != first_id or first != first_place").select("doc_id", "first", "last")
+    return runs.join(earliest, "run").where("doc_id != first_id or first != first_place").select("doc_id", "first", "last")
 
 
 @F.arrow_udf(StringType())
@@ -101,7 +154,8 @@ def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """docs without the lines that stood in an earlier document or further up in the same one.
 
-    Short lines go only in runs of two or more (see `repeated_runs`).
+    Only runs of LEAST_WORDS words or more go, so common short lines stay
+    unless their neighbours are repeated along with them.
 
     docs has the columns doc_id and text; all its columns are returned, with
     the repeated lines cut out of the text.  A document of which no line with

@@ -3,7 +3,7 @@ import itertools
 import numpy as np
 
 from carescore.llm.components import connected_components
-from carescore.llm.line_dedup import RUN, fingerprints, without_repeated_lines
+from carescore.llm.line_dedup import BYTES_PER_WORD, LEAST_WORDS, fingerprints, without_repeated_lines
 from carescore.llm.near_duplicates import near_duplicates
 from carescore.llm.repeated_passages import chunk_ends, repeated_passages, without_passages
 
@@ -113,14 +113,60 @@ def test_chunk_ends_depend_on_nearby_text_only():
     assert np.diff(chunk_ends(b"z" * 5000), prepend=0).max() <= 1024
 
 
-def test_every_shared_run_has_a_shared_fingerprint():
+def plain_line_dedup(docs: dict[int, str]) -> dict[int, str]:
+    """Compare every line of every document with every earlier line, and extend each match as far as it goes."""
+    lines = {i: [x.encode().strip() for x in t.split("\n") if x.strip()] for i, t in sorted(docs.items())}
+    order = [(i, p) for i in lines for p in range(len(lines[i]))]
+    gone = {i: set() for i in lines}
+    for later, (i, p) in enumerate(order):
+        for j, q in order[:later]:
+            length = 0
+            while p + length < len(lines[i]) and q + length < len(lines[j]) and lines[i][p + length] == lines[j][q + length]:
+                length += 1
+            if sum(max(len(x.split()), len(x) // BYTES_PER_WORD) for x in lines[i][p : p + length]) >= LEAST_WORDS:
+                gone[i] |= set(range(p, p + length))
+    out = {}
+    for i, text in docs.items():
+        kept, number = [], 0
+        for line in text.split("\n"):
+            if not line.strip() or number not in gone[i]:
+                kept.append(line)
+            number += bool(line.strip())
+        if not gone[i] or any(map(str.strip, kept)):
+            out[i] = "\n".join(kept)
+    return out
+
+
+def test_line_dedup_equals_comparing_all_runs(spark):
     made = np.random.default_rng(5)
+    lines = [sentence(i, int(n)) for i, n in enumerate(made.choice([1, 2, 3, 5, 9, 10, 30], 60))] + ["\u65e5\u672c\u8a9e" * 20, ""]
+    docs = {}
+    for i in range(120):
+        parts = []
+        for _ in range(int(made.integers(1, 5))):
+            start = int(made.integers(0, len(lines)))
+            parts += lines[start : start + int(made.integers(1, 8))] + [f"own {i} {len(parts)}"] * int(made.integers(0, 2))
+        docs[i] = "\n".join(parts)
+    got = {r.doc_id: r.text for r in without_repeated_lines(frame(spark, docs)).collect()}
+    assert got == plain_line_dedup(docs)
+    assert 0 < len(got) < len(docs)
+
+
+def test_shared_runs_have_a_shared_fingerprint():
+    made = np.random.default_rng(5)
+
+    def some(count):
+        return made.integers(0, 2**63, count).astype(np.uint64), made.integers(1, 8, count)
+
     for _ in range(200):
-        run = made.integers(0, 2**63, RUN).astype(np.uint64)
-        texts = [np.concatenate([made.integers(0, 2**63, made.integers(0, 6)).astype(np.uint64), run,
-                                 made.integers(0, 2**63, made.integers(0, 6)).astype(np.uint64)]) for _ in range(2)]
-        grams = [{tuple(t[p : p + 2]) for p in fingerprints(t).tolist()} for t in texts]
-        assert grams[0] & grams[1]
+        run, words = some(7)
+        run, words = run[: np.searchsorted(np.cumsum(words), LEAST_WORDS) + 1], words[: np.searchsorted(np.cumsum(words), LEAST_WORDS) + 1]
+        chosen = []
+        for _ in range(2):
+            (before, a), (after, b) = some(made.integers(0, 6)), some(made.integers(0, 6))
+            lines = np.concatenate([before, run, after])
+            chosen.append(set(lines[fingerprints(lines, np.concatenate([a, words, b]))].tolist()))
+        assert chosen[0] & chosen[1] & set(run.tolist())
 
 
 def test_later_runs_of_lines_go(spark):
@@ -129,23 +175,15 @@ def test_later_runs_of_lines_go(spark):
         1: "\n".join(lines[:10]),
         2: "\n".join(["own start", "", *lines[3:8], "own end"]),
         3: "\n".join(lines[2:6]),  # a copy of a part: nothing is left
-        4: "\n".join([lines[0], "between", lines[5]]),  # single lines stay
+        4: "\n".join([lines[0], "between", lines[5]]),  # single short lines stay
         5: "\n".join([*lines[20:24], "middle", *lines[20:24]]),
+        6: "\n".join(["own", sentence(50, 10), "end"]),
+        7: "\n".join(["other", sentence(50, 10), "other end"]),  # a long line goes between new neighbours
     }
     got = {r.doc_id: r.text for r in without_repeated_lines(frame(spark, docs)).collect()}
-    assert got == {1: docs[1], 2: "own start\n\nown end", 4: docs[4], 5: "\n".join([*lines[20:24], "middle"])}
-
-
-def test_repeated_paragraphs_and_pairs_of_lines_go_between_new_neighbours(spark):
-    paragraphs, short = [sentence(i, 12) for i in range(30)], [sentence(100 + i, 3) for i in range(60)]
-    unspaced = "\u65e5\u672c\u8a9e" * 20
-    docs = {1: "\n".join([*paragraphs, *short, unspaced])}
-    docs |= {10 + i: f"own {i}\n{paragraphs[i]}\nown end {i}" for i in range(30)}
-    docs |= {50 + i: f"own {i} too\n{short[2 * i]}\n{short[2 * i + 1]}\n{short[i]}" for i in range(2, 30)}
-    docs |= {90: f"own\n{unspaced}"}
-    got = {r.doc_id: r.text for r in without_repeated_lines(frame(spark, docs)).collect()}
-    expected = {1: docs[1], 90: "own"} | {10 + i: f"own {i}\nown end {i}" for i in range(30)}
-    assert got == expected | {50 + i: f"own {i} too\n{short[i]}" for i in range(2, 30)}
+    assert got == {
+        1: docs[1], 2: "own start\n\nown end", 4: docs[4], 5: "\n".join([*lines[20:24], "middle"]), 6: docs[6], 7: "other\nother end",
+    }
 
 
 def test_line_dedup_of_odd_rows(spark):
