@@ -2,35 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Names for the short quality-domain codes the quality vendor sends.
-DOMAIN_NAMES: dict[str, str] = {
-    "PRV": "Preventive Care",
-    "CHR": "Chronic Condition Management",
-    "BHV": "Behavioral Health",
-    "PED": "Pediatric Care",
-    "SAF": "Patient Safety",
-    "UTL": "Utilization",
-}
-
-
-def domain_lookup(spark: SparkSession, names: Mapping[str, str] = DOMAIN_NAMES) -> DataFrame:
-    """The lookup as a (shortformdomain, domain) DataFrame."""
-    return spark.createDataFrame(sorted(names.items()), "shortformdomain string, domain string")
-
-
 def expand_domain_names(details: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each detail row with its code replaced by the full name; NULL for NULL or unknown codes.
 
     Codes match exactly (case and spaces matter).  The lookup must hold
-    each code once.
+    each code once; there are a handful, so it is broadcast and detail rows
+    stay where they are.
     """
     codes = lookup.select(F.col("shortformdomain").alias("domain_code"), F.col("domain").alias("domain_name"))
-    return details.join(codes, details["domain"] == codes["domain_code"], "left").select(
+    return details.join(F.broadcast(codes), details["domain"] == codes["domain_code"], "left").select(
         "npi", "providerid", "measures", "avgmeasurescore", F.col("domain_name").alias("domain")
     )

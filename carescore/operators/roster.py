@@ -7,6 +7,8 @@ with '' for anything missing, because the scoring rules compare them as text
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,6 +89,31 @@ def roster_filtered(src: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> Dat
     return override_care_level(_as_roster_text(joined), config).distinct()
 
 
+def sources_as_of(src: Sources, date: dt.date) -> Sources:
+    """src with only the specialties and care levels in force on the date.
+
+    A row is in force from its effective_date on.  Of a category's levels, the
+    latest counts, and the greatest of several with that date.  Categories are
+    few, so one aggregate finds their levels, and no join compares dates.
+    """
+    in_force = F.col("effective_date") <= F.lit(date)
+    latest = F.max(F.struct("effective_date", "level"))
+    levels = src.care_levels.where(in_force).groupBy("rollup_category_key").agg(latest.alias("latest"))
+    return src.replace(
+        provider_specialties=src.provider_specialties.where(in_force),
+        care_levels=levels.select("rollup_category_key", "latest.level", "latest.effective_date"),
+    )
+
+
+def roster_as_of(src: Sources, date: dt.date, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """roster_filtered as it stood on the date.
+
+    A category without a level in force keeps its rows with a blank level.  The
+    other sources carry no dates of effect and are used whole.
+    """
+    return roster_filtered(sources_as_of(src, date), config)
+
+
 def roster_dropouts(src: Sources, kept: DataFrame) -> DataFrame:
     """Providers of physicians that no specialty or named category reaches.
 

@@ -2,7 +2,8 @@
 
 The weights table drives both the weighted sum and the points a zero pillar
 forfeits (100 x its weight), so a new set of weights changes both at once.
-It is a four-row dimension, broadcast after a size check.
+It has one row per level of care, a handful, so joins broadcast it: scored rows
+are never shuffled by their level.
 """
 
 from __future__ import annotations
@@ -104,7 +105,7 @@ def missing_weight_denominator(flagged: DataFrame, weights: DataFrame) -> DataFr
     weights is the output of active_weights.  Rows without weights for their
     level (a blank level) and unscored rows forfeit nothing.
     """
-    with_weights = flagged.join(weights, "level", "left")
+    with_weights = flagged.join(F.broadcast(weights), "level", "left")
     scored = F.col("scoreflag") == "Score"
     # A level without weights (NULL weight) forfeits nothing.
     points = {
@@ -130,7 +131,7 @@ def composite_score(denominators: DataFrame, weights: DataFrame) -> DataFrame:
     total = functools.reduce(operator.add, [F.col(p) * F.col(w) for p, w in WEIGHT_COLUMNS.items()])
     num = F.when(F.col("scoreflag") == "Score", total)
     return (
-        denominators.join(weights, "level", "left")
+        denominators.join(F.broadcast(weights), "level", "left")
         .withColumn("num", num.cast("double"))
         .withColumn("compscore", F.try_divide(F.col("num"), F.col("den").cast("double")))
         .select(*SCORED_COLUMNS)

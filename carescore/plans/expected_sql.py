@@ -16,6 +16,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "care_roster": (),
     "roster_care_levels": ("care_roster",),
     "roster_filtered": ("roster_care_levels",),
+    "roster_as_of_date": (),
     "cost_source": (),
     "roster_payer_groups": ("roster_filtered", "cost_source"),
     "pillar_lookup": ("roster_payer_groups", "cost_source"),

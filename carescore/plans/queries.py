@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, LevelWeights
 from carescore.operators import (
-    audits, freshness, office_visits, pillars, quality_domains, roster, score_reports, scoring, spot_check, unused_pillars,
-    weight_loads,
+    audits, freshness, office_visit_intervals, office_visits, pillars, quality_domains, reliability, roster, score_reports,
+    scoring, spot_check, unused_pillars, weight_fit, weight_loads,
 )
 from carescore.plans.current_scores import CurrentScores
 from carescore.plans.history import ScoreHistory
@@ -48,6 +48,8 @@ AS_OF_CUTOFF = dt.datetime(2024, 3, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
 SNAPSHOT_END = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 # As-of times of the runs kept in the score history.
 HISTORY_CUTOFFS = tuple(dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc) for month in (2, 4, 6))
+# The date of the dated roster: the middle of the year before the snapshot period.
+ROSTER_DATE = dt.date(2023, 7, 1)
 # Provider shown by the drill-down query: the large group practice.
 DRILLDOWN_PROVIDER = 1000007
 # Rows shown by the spot check of all stages.
@@ -88,6 +90,11 @@ def roster_filtered(spark: SparkSession, source_dir: str) -> DataFrame:
     return roster.roster_filtered(load_sources(spark, source_dir, ROSTER_SOURCES))
 
 
+def roster_as_of_date(spark: SparkSession, source_dir: str, date: dt.date = ROSTER_DATE) -> DataFrame:
+    """The roster with the specialties and care levels in force on the date."""
+    return roster.roster_as_of(load_sources(spark, source_dir, ROSTER_SOURCES), date)
+
+
 def roster_payer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return _plan(spark, source_dir).roster_payer_groups_view
 
@@ -201,6 +208,15 @@ def composite_scores_numeric_max(spark: SparkSession, source_dir: str) -> DataFr
     return _plan(spark, source_dir, config=DEFAULT_CONFIG.with_numeric_max()).published
 
 
+def reliability_adjusted_scores(
+    spark: SparkSession, source_dir: str, half_weight_cases: float = reliability.HALF_WEIGHT_CASES
+) -> DataFrame:
+    """Published scores in which pillars resting on few cases are pulled towards their means."""
+    plan = _plan(spark, source_dir, config=DEFAULT_CONFIG.with_numeric_max())
+    plan.pillar_tables = reliability.reliable_pillars(plan.pillar_tables, plan.src, half_weight_cases)
+    return plan.published
+
+
 def rescore_with_updated_weights(
     spark: SparkSession, source_dir: str, weights: tuple[LevelWeights, ...] = UPDATED_WEIGHTS
 ) -> DataFrame:
@@ -266,6 +282,19 @@ def level_weights_update(spark: SparkSession, source_dir: str) -> DataFrame:
     return VersionedTable(spark, f"{folder}/level_weights").write(weight_loads.updated_weights(checked))
 
 
+def fitted_level_weights(spark: SparkSession, source_dir: str, outcomes: DataFrame | None = None) -> DataFrame:
+    """Weights per care level that best predict an outcome (providerid, outcome), by default the providers' performance."""
+    if outcomes is None:
+        details = load_sources(spark, source_dir, ("quality_domain_details",)).quality_domain_details
+        outcomes = weight_fit.performance_outcome(details)
+    return weight_fit.fitted_level_weights(_finished(spark, source_dir).category_scores, outcomes)
+
+
+def office_visit_score_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    plan = _finished(spark, source_dir)
+    return office_visit_intervals.office_visit_score_intervals(plan.candidates, plan.cohort_averages)
+
+
 def pillar_source_freshness(spark: SparkSession, source_dir: str, cutoff: dt.datetime = SNAPSHOT_END) -> DataFrame:
     """Load period and late providers per pillar source; the late providers are written as a table of their own."""
     names = ("cost_ntiles", *freshness.LOGGED_SOURCES)
@@ -295,9 +324,11 @@ def source_intake_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_domain_expansion(spark: SparkSession, source_dir: str, lookup: DataFrame | None = None) -> DataFrame:
-    """Domain names for codes; lookup has the columns shortformdomain and domain."""
+    """Domain names for codes; lookup has the columns shortformdomain and domain, by default the table quality_domains."""
     details = load_sources(spark, source_dir, ("quality_domain_details",)).quality_domain_details
-    return quality_domains.expand_domain_names(details, lookup or quality_domains.domain_lookup(spark))
+    if lookup is None:
+        lookup = spark.read.parquet(f"{source_dir.rstrip('/')}/quality_domains.parquet")
+    return quality_domains.expand_domain_names(details, lookup)
 
 
 # Audits.

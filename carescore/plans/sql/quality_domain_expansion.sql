@@ -1,11 +1,4 @@
 -- Full domain names for the short codes; NULL for NULL or unknown codes.
 SELECT d.npi, d.providerid, d.measures, d.avgmeasurescore, l.domain
 FROM quality_domain_details AS d
-LEFT JOIN (VALUES
-    ('BHV', 'Behavioral Health'),
-    ('CHR', 'Chronic Condition Management'),
-    ('PED', 'Pediatric Care'),
-    ('PRV', 'Preventive Care'),
-    ('SAF', 'Patient Safety'),
-    ('UTL', 'Utilization')
-) AS l(shortformdomain, domain) ON l.shortformdomain = d.domain
+LEFT JOIN quality_domains AS l ON l.shortformdomain = d.domain

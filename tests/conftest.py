@@ -1,12 +1,9 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from carescore.sources.intake import PROFILED_SOURCES
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -33,11 +30,3 @@ def spark() -> SparkSession:
 @pytest.fixture
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in PROFILED_SOURCES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con

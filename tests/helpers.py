@@ -6,6 +6,7 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+import duckdb
 from pyspark.sql import SparkSession
 
 from carescore.sources import Sources
@@ -120,3 +121,12 @@ def assert_same_bag(left: list, right: list) -> None:
     b = sorted((tuple(r) for r in right), key=_sort_key)
     for x, y in zip(a, b):
         assert _same(x, y), f"{x} != {y}"
+
+
+def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the source tables of a folder as views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in (*PROFILED_SOURCES, "quality_domains"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con

@@ -3,8 +3,7 @@
 import os
 
 import pytest
-from conftest import duck_over
-from helpers import assert_same_bag
+from helpers import assert_same_bag, duck_over
 
 from carescore.plans import queries
 from carescore.plans.expected_sql import checked_queries, expected_sql, inputs

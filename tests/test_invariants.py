@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, LevelWeights
 from carescore.operators import payers, pillars
-from carescore.plans import ScoringPlan, ScoringRun
+from carescore.plans import ScoringPlan, ScoringRun, queries
 from carescore.plans.run import RUN_STAGES, RunStopped
 from carescore.plans.tables import VersionedTable
 from carescore.sources import load_sources
@@ -206,3 +206,11 @@ def test_run_planned_with_sort_merge_joins_equals_broadcast_plan(spark, sources,
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert_same_bag(published, expected)
+
+
+def test_scored_and_detail_rows_are_not_shuffled_by_a_few_values(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    for query in (queries.category_composite_scores, queries.office_visit_scores, queries.quality_domain_expansion):
+        text = _plan_text(query(spark, folder))
+        assert "BroadcastHashJoin" in text
+        assert "hashpartitioning(level" not in text and "hashpartitioning(domain" not in text
