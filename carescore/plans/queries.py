@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import functools
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal as D
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, LevelWeights
 from carescore.operators import (
-    audits, freshness, office_visit_intervals, office_visits, pillars, quality_domains, reliability, roster, score_reports,
-    scoring, spot_check, unused_pillars, weight_fit, weight_loads,
+    audits, freshness, office_visit_intervals, office_visits, pillars, quality_domains, reliability, roster, score_feed,
+    score_reports, score_summaries, scoring, spot_check, unused_pillars, weight_fit, weight_loads,
 )
 from carescore.plans.current_scores import CurrentScores
 from carescore.plans.history import ScoreHistory
 from carescore.plans.scoring_plan import ScoringPlan
+from carescore.plans.network_cover import network_panels, provider_offers
 from carescore.plans.run import RunStopped, ScoringRun
+from carescore.plans.run_summaries import RunSummaries
 from carescore.plans.tables import VersionedTable
 from carescore.plans.workspace import work_path
 from carescore.sources import load_sources
@@ -52,6 +54,8 @@ HISTORY_CUTOFFS = tuple(dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc) for
 ROSTER_DATE = dt.date(2023, 7, 1)
 # Provider shown by the drill-down query: the large group practice.
 DRILLDOWN_PROVIDER = 1000007
+# Buckets of the look-up table; at full size a bucket then holds about 100 MB.
+LOOKUP_BUCKETS = 64
 # Rows shown by the spot check of all stages.
 SPOT_CHECK = {"rollup_category": "OFFICE VISIT"}
 
@@ -254,6 +258,64 @@ def provider_score_history(
     return history.read()
 
 
+def _summarised_runs(
+    spark: SparkSession, source_dir: str, cutoffs: Iterable[dt.datetime], summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Score as of every cutoff, store a summary of each run and return them as read back."""
+    summaries = RunSummaries(spark, work_path(spark, "run_summaries", unique=True))
+    for cutoff in cutoffs:
+        summaries.add(cutoff, summarise(composite_scores_as_of(spark, source_dir, cutoff)))
+    return summaries.read()
+
+
+def score_quantiles_over_runs(
+    spark: SparkSession,
+    source_dir: str,
+    cutoffs: tuple[dt.datetime, ...] = HISTORY_CUTOFFS,
+    grouping: Sequence[str] = score_summaries.SUMMARY_DIMENSIONS[:2],
+) -> DataFrame:
+    """Percentiles of the scores per run and grouping, from the runs' stored sketches."""
+    physicians = load_sources(spark, source_dir, ("physicians",)).physicians
+    stored = _summarised_runs(spark, source_dir, cutoffs, lambda scores: score_summaries.score_sketches(scores, physicians))
+    return score_summaries.score_quantiles(stored, grouping)
+
+
+def provider_turnover_between_runs(
+    spark: SparkSession, source_dir: str, cutoffs: tuple[dt.datetime, ...] = HISTORY_CUTOFFS
+) -> DataFrame:
+    """Providers who gained, lost and kept a score between successive runs, from the runs' stored sketches."""
+    return score_summaries.provider_turnover(_summarised_runs(spark, source_dir, cutoffs, score_summaries.provider_sketches))
+
+
+def score_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    plan = _finished(spark, source_dir)
+    return score_summaries.score_cube(plan.detail, plan.src.physicians)
+
+
+def network_cover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A small panel of providers per state that offers every category and payer group scored there."""
+    plan = _finished(spark, source_dir)
+    return network_panels(provider_offers(plan.published, plan.src.physicians), work_path(spark, "network_cover", unique=True))
+
+
+def provider_score_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write one record per provider for a provider directory, and return the records as read back."""
+    plan = _finished(spark, source_dir)
+    path = work_path(spark, "score_feed", unique=True)
+    score_feed.provider_score_feed(plan.published, plan.src.physicians).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def provider_lookup_table(
+    spark: SparkSession, source_dir: str, providerid: int = DRILLDOWN_PROVIDER, buckets: int = LOOKUP_BUCKETS
+) -> DataFrame:
+    """Write the detail table for look-ups by provider, and look one up in it."""
+    path = work_path(spark, "lookup", unique=True)
+    table = f"provider_lookup_{path.rsplit('/', 1)[1]}"
+    score_feed.write_lookup_table(_finished(spark, source_dir).detail, table, path, buckets)
+    return audits.provider_drilldown(spark.table(table), providerid)
+
+
 def publish_score_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the latest finished run under catalog names and summarise both tables as read by name."""
     run = ScoringRun(load_sources(spark, source_dir), _run_folder(spark, source_dir))
