@@ -28,7 +28,7 @@ NEVER = np.int32(2**31 - 1)
 #: Pieces are padded to a multiple of BUCKET bytes; longer ones than WIDEST are merged one by one.
 BUCKET = 4
 WIDEST = 64
-#: Distinct pieces that a Python worker remembers.
+#: Distinct pieces of up to WIDEST bytes that a Python worker remembers.
 REMEMBERED = 500_000
 
 
@@ -86,6 +86,7 @@ class ByteBpe:
         self.pair_ranks = PairRanks(ranks)
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.known: dict[str, bytes] = {}
+        self.long: list[str] = []
 
     def _merge_rows(self, pieces: list[bytes], width: int) -> list[np.ndarray]:
         """Ids of pieces of up to `width` bytes."""
@@ -141,6 +142,7 @@ class ByteBpe:
         for piece in pieces:
             size = len(piece.encode())
             buckets[-(-size // BUCKET) * BUCKET if size <= WIDEST else 0].append(piece)
+        self.long = buckets.get(0, [])
         for width, some in buckets.items():
             data = [piece.encode() for piece in some]
             for first in range(0, len(some), 1 << 14):
@@ -152,6 +154,9 @@ class ByteBpe:
         """Little-endian uint32 ids of each text."""
         for first in range(0, len(texts), 500):
             split = [self.split(text) for text in texts[first : first + 500]]
+            for piece in self.long:  # only needed for the texts before
+                del self.known[piece]
+            self.long = []
             pieces = set().union(*split)
             self._learn(pieces if len(self.known) + len(pieces) > REMEMBERED else pieces - self.known.keys())
             for text in split:

@@ -8,6 +8,10 @@ minimum is enough to compare a window with a template: at a quarter, 99.99 %
 of the windows are retrieved.  The exact containment of the template's
 shingles decides.  Everything runs as built-in Spark expressions.
 
+Many licenses differ in a few words only.  Each template therefore knows what
+tells it from every similar template of another license, the shingles that the
+other one lacks, and a window must hold most of these as well.
+
 A window can only share a minimum with a template if it holds the very shingle
 that has it.  Windows without any of these shingles are therefore left out
 before their minima are computed, which changes no result.
@@ -18,32 +22,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carescore.llm.license_texts import NOTICES
+
 SHINGLE = 5
 BANDS = 32
 
-#: Notices as projects write them, by SPDX identifier.
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "You may not use this file except in compliance with the License. You may obtain a copy of the License at "
-                   "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "GNU General Public License as published by the Free Software Foundation, either version 3 of the "
-                         "License, or (at your option) any later version."),
-    ("GPL-2.0-or-later", "GNU General Public License as published by the Free Software Foundation; either version 2 of the "
-                         "License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-]
-
 
 def notice_templates(spark: SparkSession) -> DataFrame:
     """The built-in templates as (license, template)."""
@@ -68,6 +51,21 @@ def _minima(shingles: Column) -> Column:
     )
 
 
+def _with_rivals(known: DataFrame) -> DataFrame:
+    """known with `telling`: for each template of another license that shares a shingle, the shingles that it lacks."""
+    numbered = known.withColumn("id", F.struct("license", "shingles"))
+    held = numbered.select("id", F.explode("shingles").alias("shingle"))
+    other = held.select(F.col("id").alias("other"), "shingle")
+    own, others = F.col("id.shingles"), F.col("other.shingles")
+    rivals = (
+        held.join(other, "shingle").where("id.license != other.license").select("id", "other").distinct()
+        .select("id", F.array_except(own, others).alias("lacks")).where("size(lacks) > 0")
+        .groupBy("id").agg(F.collect_set("lacks").alias("telling"))
+    )
+    telling = F.coalesce("telling", F.array().cast("array<array<bigint>>"))
+    return numbered.join(rivals, "id", "left").select(*known.columns, telling.alias("telling"))
+
+
 def license_notices(
     docs: DataFrame, templates: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text", percent: int = 75
 ) -> DataFrame:
@@ -75,7 +73,10 @@ def license_notices(
 
     One row per document and license found, with the share of the best
     template's shingles that one window holds (at least percent / 100) and
-    the place of that window in words.  templates has the columns license and
+    the place of that window in words.  At least half of what tells the
+    template from each similar one of another license must be in the window
+    too; a template that another one contains is reported along with it.
+    templates has the columns license and
     template; templates of fewer than five words, empty and NULL ones match
     nothing, like such texts.  Rows with a NULL or repeated id are scanned
     like others and joined by id in the result.  Other columns are ignored.
@@ -90,6 +91,7 @@ def license_notices(
         .withColumn("minima", _minima(F.col("shingles")))
         .withColumn("step", F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles")))).cast("int"))
         .select("license", "shingles", "step", "minima")
+        .distinct()
     )
     rows = known.select("step", "minima.shingle").collect()
     anchors: dict[int, set[int]] = {}
@@ -113,13 +115,16 @@ def license_notices(
                                    lambda w: F.struct(F.lit(step).alias("step"), w["start"].alias("start"), w["shingles"].alias("shingles"))))
     windows = texts.select("doc_id", F.explode(F.concat(*by_step)).alias("w")).select("doc_id", "w.*")
     banded = windows.select("*", F.posexplode(_minima(F.col("shingles"))).alias("band", "least"))
-    of_known = known.select("license", "step", F.col("shingles").alias("template"), F.posexplode("minima").alias("band", "least"))
+    of_known = _with_rivals(known).select(
+        "license", "step", "telling", F.col("shingles").alias("template"), F.posexplode("minima").alias("band", "least")
+    )
     met = banded.withColumn("hash", F.col("least.hash")).join(
-        of_known.select("license", "step", "template", "band", F.col("least.hash").alias("hash")), ["step", "band", "hash"]
+        of_known.select("license", "step", "telling", "template", "band", F.col("least.hash").alias("hash")), ["step", "band", "hash"]
     )
     containment = F.size(F.array_intersect("template", "shingles")) / F.size("template")
+    told = F.forall("telling", lambda lacks: 2 * F.size(F.array_intersect(lacks, F.col("shingles"))) >= F.size(lacks))
     return (
-        met.select("doc_id", "license", containment.alias("containment"), F.col("start").cast("bigint").alias("start"))
+        met.where(told).select("doc_id", "license", containment.alias("containment"), F.col("start").cast("bigint").alias("start"))
         .where(100 * F.col("containment") >= percent)
         .groupBy("doc_id", "license")
         .agg(F.max("containment").alias("containment"), F.max_by("start", F.struct("containment", -F.col("start"))).alias("first_word"))

@@ -120,7 +120,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, pe
     """The pairs whose full shingle sets are similar."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = Memo(shingle_set, 64)
+        sets = Memo(shingle_set, 64, longest=math.inf)
         for batch in batches:
             keep = []
             for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):

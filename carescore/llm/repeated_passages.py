@@ -109,13 +109,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "doc_id", F.posexplode(F.arrays_zip("digests", F.array_insert("ends", 1, F.lit(0)).alias("starts"), "ends", "again")).alias("place", "x")
     ).where("x.digests is not null").select("doc_id", "place", "x.*")
     repeated = places.join(first, places.digests == first.digest).where("first_doc_id < doc_id or again")
+    # Rows that share an id repeat each other's places, which dense_rank counts once.
     in_order = Window.partitionBy("doc_id").orderBy("place")
     return (
-        repeated.withColumn("run", F.col("place") - F.row_number().over(in_order))
+        repeated.withColumn("run", F.col("place") - F.dense_rank().over(in_order))
         .groupBy("doc_id", "run")
         .agg(
             F.min("starts").cast("bigint").alias("start"),
-            F.sum(F.col("ends") - F.col("starts")).alias("length"),
+            (F.max("ends") - F.min("starts")).cast("bigint").alias("length"),
             F.sort_array(F.collect_set("first_doc_id")).alias("first_doc_ids"),
         )
         .where(F.col("length") >= least_bytes)

@@ -19,18 +19,25 @@ SHINGLE_WORDS = 5
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
 
 
+#: Longer words and pieces aren't remembered: they rarely come again, and texts without spaces would fill the memory.
+REMEMBERED_BYTES = 200
+
+
 class Memo(dict):
-    """Remembers compute(key) for repeated keys; emptied when full, so its memory is bounded."""
+    """Remembers compute(key) for repeated keys up to a length; emptied when full, so its memory is bounded."""
 
-    def __init__(self, compute: Callable[[Any], Any], limit: int = 700_000) -> None:
+    def __init__(self, compute: Callable[[Any], Any], limit: int = 700_000, longest: float = REMEMBERED_BYTES) -> None:
         super().__init__()
+        self.longest = longest
         self.compute = compute
         self.limit = limit
 
     def __missing__(self, key: Any) -> Any:
         if len(self) >= self.limit:
             self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= self.longest:
+            self[key] = value
         return value
 
 

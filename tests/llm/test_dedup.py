@@ -99,6 +99,35 @@ def test_passages_over_fifty_words_are_found_after_shifts(spark):
     assert left[5] == docs[5] and len(left[105]) < len(docs[105]) - 100
 
 
+def test_repeated_rows_leave_passages_whole(spark):
+    passage = sentence(77, 200)
+    docs = [(1, f"{sentence(1)} {passage} {sentence(2)}"), (2, f"{sentence(3, 20)} {passage} {sentence(4)}")]
+    once = repeated_passages(frame(spark, docs)).collect()
+    assert len(once) == 1 and once[0].length > len(passage) - 200
+    assert repeated_passages(frame(spark, docs + docs[1:] * 2 + docs)).collect() == once
+
+
+def test_passages_equal_comparing_all_chunks(spark):
+    made = np.random.default_rng(3)
+    pool = [sentence(i, 80) for i in range(12)]
+    docs = {i: " ".join([sentence(100 + i, 30), *[pool[j] for j in made.integers(0, 12, 3)], sentence(200 + i, 30)]) for i in range(30)}
+    first, expected = {}, {}
+    for doc_id, text in docs.items():
+        data, start, runs, seen = text.encode(), 0, [], set()
+        for end in chunk_ends(data).tolist():
+            chunk = data[start:end]
+            if first.setdefault(chunk, doc_id) < doc_id or chunk in seen:
+                if runs and runs[-1][1] == start:
+                    runs[-1][1] = end
+                else:
+                    runs.append([start, end])
+            seen.add(chunk)
+            start = end
+        expected |= {(doc_id, a): b - a for a, b in runs if b - a >= 100}
+    assert {(r.doc_id, r.start): r.length for r in repeated_passages(frame(spark, docs)).collect()} == expected
+    assert len(expected) > 20
+
+
 def test_passages_of_odd_rows(spark):
     found = repeated_passages(frame(spark, odd_texts())).collect()
     assert {9} <= {r.doc_id for r in found} <= {7, 9, 11}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carescore.llm.chat_format import PART, format_conversations, read_back, text_part
 from carescore.llm.decontamination import benchmark_passages
 from carescore.llm.license_scan import license_notices
+from carescore.llm.license_texts import BSD_CONDITIONS, BSD_DISCLAIMER, BSD_NAMES, NOTICES
 from carescore.llm.quality_rules import good_documents, quality_verdicts
 
 from .corpus import frame, odd_texts, sentence
@@ -49,8 +50,7 @@ def test_license_notices(spark):
         2: "licensed under the apache license version 2.0 " + sentence(2, 300),
         3: sentence(3) + " This work is licensed under the GNU General Public License, version 3. " + sentence(4),
         4: "The MIT license is mentioned, and nothing is released under it.",
-        5: sentence(5) + " Redistribution and use in source and binary forms with or without any modification are permitted "
-           "provided that the following conditions are met " + sentence(6),
+        5: f"{sentence(5)} {BSD_CONDITIONS.replace('or without', 'or without any')} {BSD_NAMES} {BSD_DISCLAIMER} {sentence(6)}",
     }
     got = {(r.doc_id, r.license) for r in license_notices(frame(spark, docs), percent=60).collect()}
     assert got == {(1, "MIT"), (2, "Apache-2.0"), (3, "GPL-3.0-only"), (5, "BSD-3-Clause")}
@@ -58,6 +58,42 @@ def test_license_notices(spark):
     assert license_notices(frame(spark, [])).count() == 0
 
 
+def plain_licenses(text: str, percent: int = 75) -> set[str]:
+    """Compare every template with every stretch of the text of twice to four times its size, by five-word shingles."""
+
+    def shingles(some: str) -> list[tuple]:
+        words = re.sub(r"[\s!-/:-@\[-`{-~]+", " ", some.lower()).split()
+        return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    known, found, places = [(name, set(shingles(t))) for name, t in NOTICES], set(), shingles(text)
+    for name, template in known:
+        step = 1 << (len(template) - 1).bit_length()
+        for start in range(0, len(places), step):
+            window = set(places[start : start + 2 * step])
+            told = all(
+                2 * len((template - other) & window) >= len(template - other) for n, other in known if n != name and template & other
+            )
+            if told and 100 * len(template & window) >= percent * len(template):
+                found.add(name)
+    return found
+
+
+def test_similar_licenses_are_told_apart(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    texts = {
+        "GPL-2.0-or-later": gnu.format("", ";", 2), "GPL-3.0-or-later": gnu.format("", ",", 3), "LGPL-3.0-or-later": gnu.format("Lesser ", ",", 3),
+        "LGPL-2.1-or-later": gnu.format("Lesser ", ";", 2.1), "AGPL-3.0-or-later": gnu.format("Affero ", ",", 3),
+        "BSD-2-Clause": f"{BSD_CONDITIONS} {BSD_DISCLAIMER}", "BSD-3-Clause": f"{BSD_CONDITIONS} {BSD_NAMES} {BSD_DISCLAIMER}",
+    }
+    cases = [(name, f"{sentence(i, 37 * i)} {text} {sentence(50 + i)}") for i, (name, text) in enumerate(texts.items())]
+    cases += [(name, f"{sentence(80 + i, 11 * i)} {text} {sentence(50 + i)}") for i, (name, text) in enumerate(NOTICES)]
+    found = {}
+    for r in license_notices(frame(spark, {i: text for i, (_, text) in enumerate(cases)})).collect():
+        found.setdefault(r.doc_id, set()).add(r.license)
+    assert found == {i: {name} for i, (name, _) in enumerate(cases)}
+    assert found == {i: plain_licenses(text) for i, (_, text) in enumerate(cases)}
+
+
 def plain_measures(text: str | None) -> tuple:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer, models
 
 from carescore.llm.byte_bpe import PATTERN, ByteBpe, decode_documents, encode_documents, parse_ranks
 from carescore.llm.queries import rank_file, tokenizer_file
+from carescore.llm.text import Memo
 from carescore.llm.token_counts import PieceCounter, load_pieces, token_counts
 from carescore.llm.token_shards import WaveletMatrix, pack_shard, read_token_shards, unpack_shard, write_token_shards
 
@@ -83,3 +84,14 @@ def test_byte_bpe_round_trip(spark):
 
 def test_tokenizer_folder_is_a_parameter():
     assert tokenizer_file("x.json", "/some/folder") == os.path.join("/some/folder", "x.json")
+
+
+def test_long_words_are_not_remembered():
+    known = Memo(len)
+    words = [bytes([65 + i]) * 5_000 for i in range(50)] + [b"short"] * 3
+    assert [known[w] for w in words] == [len(w) for w in words] and list(known) == [b"short"]
+    bpe = ByteBpe(parse_ranks(rank_file()))
+    texts = ["".join(chr(0x4E00 + (i * j) % 900) for j in range(3_000)) + f" and word {i}" for i in range(1_200)]
+    ids = list(bpe.encode(texts))
+    assert ids == [next(ByteBpe.encode(bpe, [t])) for t in texts]
+    assert sum(map(len, bpe.known)) < 20_000
