@@ -1,9 +1,9 @@
 """Published scores kept current as cost rows arrive late.
 
 Only the providers with new cost rows are scored again; every other
-provider's published rows stay as they are.  Each written version is tagged
-with the load time that its costs reach up to, so a refresh takes in exactly
-the rows loaded after the one before it.
+provider's published rows stay as they are.  Every refresh is kept in a score
+history under the load time that its costs reach up to, so the next one takes
+in exactly the rows loaded after it.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, ScoringConfig
+from carescore.plans.history import EPOCH, ScoreHistory
 from carescore.plans.scoring_plan import ScoringPlan
-from carescore.plans.tables import VersionedTable
 from carescore.sources import Sources
 
 
@@ -29,25 +29,33 @@ class CurrentScores:
     """The published scores under `path`, each row with whether the last refresh replaced its provider."""
 
     def __init__(self, spark: SparkSession, path: str, config: ScoringConfig = DEFAULT_CONFIG) -> None:
-        self.table = VersionedTable(spark, path)
+        self.history = ScoreHistory(spark, path)
         self.config = config
 
     def start(self, sources: Sources, included_until: dt.datetime) -> DataFrame:
         """Write the scores from the cost rows loaded up to a time."""
         costs = sources.cost_ntiles.where(F.col("loaded_at") <= F.lit(included_until))
         published = ScoringPlan(sources, self.config, cost_ntiles=costs).published
-        micros = (included_until - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
-        return self.table.write(published.withColumn("refreshed", F.lit(False)), str(micros))
+        return self._keep(included_until, published.withColumn("refreshed", F.lit(False)))
 
     def refresh(self, sources: Sources) -> DataFrame:
         """Take in the cost rows loaded since; with none, the scores stay and no row counts as refreshed."""
-        included_until = self.table.log.latest_tag()
-        if included_until is None:
-            raise ValueError(f"no scores to refresh under {self.table.path}")
-        late = sources.cost_ntiles.where(F.col("loaded_at") > F.timestamp_micros(F.lit(int(included_until))))
-        latest = late.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+        latest = self.history.latest()
+        if latest is None:
+            raise ValueError(f"no scores to refresh under {self.history.path}")
+        included_until, scores = latest
+        scores = scores.withColumn("refreshed", F.lit(False))
+        late = sources.cost_ntiles.where(F.col("loaded_at") > F.lit(included_until))
+        last = late.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+        if last is None:
+            return scores
         providers = late.select("providerid").distinct()
-        kept = self.table.read().drop("refreshed").join(providers, "providerid", "left_anti")
+        kept = scores.join(providers, "providerid", "left_anti")
         replaced = ScoringPlan(of_providers(sources, providers), self.config).published
-        scores = kept.withColumn("refreshed", F.lit(False)).unionByName(replaced.withColumn("refreshed", F.lit(True)))
-        return self.table.write(scores, included_until if latest is None else str(latest))
+        return self._keep(
+            EPOCH + dt.timedelta(microseconds=last), kept.unionByName(replaced.withColumn("refreshed", F.lit(True)))
+        )
+
+    def _keep(self, included_until: dt.datetime, scores: DataFrame) -> DataFrame:
+        self.history.add(included_until, scores)
+        return self.history.latest()[1]

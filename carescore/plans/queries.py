@@ -28,8 +28,7 @@ from carescore.plans.scoring_plan import ScoringPlan
 from carescore.plans.network_cover import network_panels, provider_offers
 from carescore.plans.run import RunStopped, ScoringRun
 from carescore.plans.run_summaries import RunSummaries
-from carescore.plans.tables import VersionedTable
-from carescore.plans.workspace import work_path
+from carescore.plans.workspace import work_path, written
 from carescore.sources import load_sources
 from carescore.sources.intake import source_intake_profile as profile_sources
 
@@ -340,8 +339,8 @@ def level_weights_update(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the weights table after all loads, and the refused rows with their reasons beside it."""
     checked = weight_loads.checked_loads(spark.read.parquet(f"{source_dir.rstrip('/')}/level_weight_loads.parquet"))
     folder = work_path(spark, "weights", unique=True)
-    VersionedTable(spark, f"{folder}/refused").write(checked.where("reason is not null"))
-    return VersionedTable(spark, f"{folder}/level_weights").write(weight_loads.updated_weights(checked))
+    written(checked.where("reason is not null"), f"{folder}/refused")
+    return written(weight_loads.updated_weights(checked), f"{folder}/level_weights")
 
 
 def fitted_level_weights(spark: SparkSession, source_dir: str, outcomes: DataFrame | None = None) -> DataFrame:
@@ -362,10 +361,8 @@ def pillar_source_freshness(spark: SparkSession, source_dir: str, cutoff: dt.dat
     names = ("cost_ntiles", *freshness.LOGGED_SOURCES)
     load_log = spark.read.parquet(f"{source_dir.rstrip('/')}/pillar_loads.parquet")
     folder = work_path(spark, "freshness", unique=True)
-    loads = VersionedTable(spark, f"{folder}/provider_loads").write(
-        freshness.provider_loads(load_sources(spark, source_dir, names), load_log)
-    )
-    VersionedTable(spark, f"{folder}/late_providers").write(freshness.late_providers(loads, cutoff))
+    loads = written(freshness.provider_loads(load_sources(spark, source_dir, names), load_log), f"{folder}/provider_loads")
+    written(freshness.late_providers(loads, cutoff), f"{folder}/late_providers")
     return freshness.source_freshness(loads, cutoff)
 
 
@@ -373,10 +370,10 @@ def unused_pillar_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts per pillar source of the rows that scoring never uses; the rows are written as a table per source."""
     src = load_sources(spark, source_dir)
     folder = work_path(spark, "unused_pillar_rows", unique=True)
-    used_roster = VersionedTable(spark, f"{folder}/roster").write(roster.roster_filtered(src))
+    used_roster = written(roster.roster_filtered(src), f"{folder}/roster")
     counts = []
     for name, rows in unused_pillars.unused_pillar_rows(used_roster, src).items():
-        unused = VersionedTable(spark, f"{folder}/{name}").write(rows)
+        unused = written(rows, f"{folder}/{name}")
         counts.append(unused_pillars.unused_row_counts(name, src.tables[name], unused))
     return functools.reduce(DataFrame.unionByName, counts)
 

@@ -139,10 +139,13 @@ class ScoringRun:
 
     def _computed_from(self) -> str:
         """A digest of the settings, the active weights and the input files."""
-        files = sorted({path for table in self.sources.tables.values() for path in table.inputFiles()})
+        # Spark lists the source folders; only tables that didn't come from load_sources are asked for their files.
+        others = [table for name, table in self.sources.tables.items() if name not in self.sources.paths]
+        paths = sorted({*self.sources.paths.values(), *(file for table in others for file in table.inputFiles())})
         inputs = None
-        if files:
-            listed = self.spark.read.format("binaryFile").load(files).select("path", "modificationTime", "length")
+        if paths:
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+            listed = files.select("path", "modificationTime", "length")
             inputs = listed.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
         weights = None if self.own_weights else sorted(self._active(self.weights_table()))
         return hashlib.sha256(repr((self.config, weights, inputs)).encode()).hexdigest()
@@ -223,6 +226,19 @@ class ScoringRun:
         """The published table of the same run as detail()."""
         return self._finished("provider_composite_scores")
 
+    def export(self, folder: str) -> None:
+        """Copy the detail and published tables of the latest finished run into a new folder of plain Parquet.
+
+        The folder holds nothing else, so any reader can open its
+        composite_score_detail and provider_composite_scores by path, also
+        after this application ends.  An existing copy is an error, not replaced.
+        """
+        tables = {"composite_score_detail": self.detail(), "provider_composite_scores": self.published()}
+        if any(table is None for table in tables.values()):
+            raise ValueError(f"no finished run under {self.root}")
+        for name, table in tables.items():
+            table.write.parquet(f"{folder.rstrip('/')}/{name}")
+
     def publish(self, database: str = "default") -> None:
         """Name the detail and published tables of this folder's latest finished run in the catalog.
 
@@ -230,7 +246,9 @@ class ScoringRun:
         up the latest finished run whenever they are read.  Both change
         together, with the single commit that finishes a run, and a stopped
         run changes neither.  They are plain SQL over Parquet folders, so
-        reading them takes nothing but Spark and the catalog.
+        reading them takes nothing but Spark and the catalog.  They last as
+        long as the catalog does: without a metastore, until the application
+        ends, which is why export() exists.
         """
         finished = f"SELECT max(tag) FROM parquet.`{self.stage_path(RUN_STAGES[-1])}/_commits`"
         for name in RUN_STAGES[-2:]:

@@ -1,4 +1,4 @@
-"""Append-only written tables: every write is a new version, readers see the latest committed one.
+"""The tables of a resumable run: every write is a new version, readers see the latest committed one.
 
 A table folder holds one partition folder per version (`version=...`) and a
 commit log (`_commits`, one row per committed version), so any Parquet reader
@@ -51,11 +51,6 @@ class CommitLog:
             log = log.where(F.col("tag") == tag)
         return log.agg(F.max("version")).first()[0]
 
-    def latest_tag(self) -> str | None:
-        """The tag of the greatest committed version; None when there is none."""
-        log = read_if_present(self.spark, self.path)
-        return None if log is None else log.agg(F.max_by("tag", "version")).first()[0]
-
     def append(self, version: str, tag: str = "") -> None:
         row = self.spark.createDataFrame([(version, tag)], "version string, tag string")
         row.coalesce(1).write.mode("append").parquet(self.path)
@@ -77,11 +72,6 @@ class VersionedTable:
     def read_version(self, version: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/version={version}")
 
-    def read_all_tags(self) -> DataFrame:
-        """The latest committed version of every tag, together."""
-        latest = self.spark.read.parquet(self.log.path).groupBy("tag").agg(F.max("version").alias("version"))
-        return self.spark.read.parquet(self.path).join(latest, "version", "left_semi").drop("version")
-
     def write(self, df: DataFrame, tag: str = "") -> DataFrame:
         """Write df as a new version, commit it, and return the committed data as read back."""
         version = new_token()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,3 +24,9 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         pieces.append(uuid.uuid4().hex)
     return "/".join(pieces)
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write df to a new Parquet folder and return it as read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -18,9 +18,16 @@ PROFILED_SOURCES: tuple[str, ...] = (*SCORING_SOURCES, "quality_domain_details")
 
 
 def profile_source(name: str, df: DataFrame) -> DataFrame:
-    """One row: row_count, distinct_rows (NULLs equal), key_null_rows, distinct_keys (non-NULL)."""
-    key = F.col(SOURCE_SCHEMAS[name].key)
-    copies = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    """One row: row_count, distinct_rows (NULLs equal), key_null_rows, distinct_keys (non-NULL).
+
+    Rows are compared by a 128-bit digest, so that long texts aren't shuffled.
+    """
+    # xxhash64 passes over NULLs, so which columns are NULL goes in as well.
+    content = [*df.columns, *(F.col(c).isNull() for c in df.columns)]
+    digests = [F.xxhash64(F.lit(half), *content).alias(f"digest_{half}") for half in (1, 2)]
+    key = F.col("key")
+    rows = df.select(F.col(SOURCE_SCHEMAS[name].key).alias("key"), *digests)
+    copies = rows.groupBy("key", "digest_1", "digest_2").agg(F.count("*").alias("copies"))
     return copies.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).alias("row_count"),
         F.count("*").alias("distinct_rows"),

@@ -65,9 +65,10 @@ def source_paths(source_dir: str, names: Iterable[str] = SCORING_SOURCES) -> dic
 
 @dataclass
 class Sources:
-    """The raw source DataFrames of one scoring run, by source name."""
+    """The raw source DataFrames of one scoring run, by source name, and the paths of those read whole."""
 
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    paths: dict[str, str] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -78,7 +79,7 @@ class Sources:
         raise AttributeError(f"no source {name}")
 
     def replace(self, **tables: DataFrame) -> "Sources":
-        return Sources({**self.tables, **tables})
+        return Sources({**self.tables, **tables}, {n: p for n, p in self.paths.items() if n not in tables})
 
 
 def load_sources(
@@ -96,4 +97,4 @@ def load_sources(
     missing = [n for n in names if n not in located]
     if missing:
         raise ValueError(f"no path for sources {missing}")
-    return Sources({name: read_source(spark, name, located[name]) for name in names})
+    return Sources({name: read_source(spark, name, located[name]) for name in names}, {name: located[name] for name in names})

@@ -6,16 +6,11 @@ ntile in text order (the cost pillar of the scoring run) and the number of
 rows seen.  There is no watermark: a row loaded after the snapshot period is
 still counted, and the state is bounded by the number of keys.
 
-Each micro-batch appends the keys it changed, tagged with its batch id, to
-a changelog folder.  Progress and state live in the checkpoint folder.  A
-batch replayed after a stop recomputes the same rows from the same state
-version, so a repeated append only repeats identical rows, and the current
-pillar of a key, its row from the latest batch that touched it, is the same:
-a restart neither loses nor double-counts rows.
-
-Every so many batches the changelog is compacted: the current pillar of every
-key is written as one table, and readers then take only later batches from
-the changelog.
+The state of the stream is the result: `current_cost_pillars` reads it with
+Spark's state data source as of the last committed micro-batch, so there is
+no second copy to keep in step.  Progress and state live in the checkpoint
+folder, and a batch replayed after a stop starts from the state before it: a
+restart neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
@@ -25,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carescore.functions import text_max_int
-from carescore.plans.tables import VersionedTable
 from carescore.sources.schemas import SOURCE_SCHEMAS
 
 COST_KEY = ("providerid", "specialtyid", "payergroup")
@@ -42,10 +36,8 @@ def cost_pillar_updates(cost_rows: DataFrame) -> DataFrame:
 def start_cost_pillar_stream(
     spark: SparkSession,
     landing_path: str,
-    changelog_path: str,
     checkpoint_path: str,
     bytes_per_trigger: int = 64 << 30,
-    compact_every: int = 20,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -60,17 +52,10 @@ def start_cost_pillar_stream(
         .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(landing_path)
     )
-    changelog = changelog_path.rstrip("/")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{changelog}/batch_id={batch_id}")
-        if (batch_id + 1) % compact_every == 0:
-            compact_changelog(spark, changelog)
-
     writer = (
         cost_pillar_updates(cost_rows)
         .writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        .format("noop")
         .option("checkpointLocation", checkpoint_path)
     )
     if available_now:
@@ -80,29 +65,16 @@ def start_cost_pillar_stream(
     return writer.start()
 
 
-def _latest_changes(spark: SparkSession, changelog_path: str) -> DataFrame:
-    """The latest value of every cost key, with the batch it came from."""
-    log = spark.read.parquet(changelog_path).select(*COST_KEY, "cost_score", "cost_rows", "batch_id")
-    compacted = _compacted(spark, changelog_path)
-    upto = compacted.log.latest_tag()
-    if upto is not None:
-        log = log.where(F.col("batch_id") > int(upto)).unionByName(compacted.read())
-    latest = F.max_by(F.struct("cost_score", "cost_rows", "batch_id"), F.col("batch_id"))
-    return log.groupBy(*COST_KEY).agg(latest.alias("latest")).select(*COST_KEY, "latest.*")
-
-
-def _compacted(spark: SparkSession, changelog_path: str) -> VersionedTable:
-    return VersionedTable(spark, f"{changelog_path.rstrip('/')}/_compacted")
+def current_cost_pillars(spark: SparkSession, checkpoint_path: str) -> DataFrame:
+    """The pillar and row count of every cost key after the last committed micro-batch.
 
-
-def compact_changelog(spark: SparkSession, changelog_path: str) -> None:
-    """Write the current value of every key, tagged with the last batch it includes."""
-    changes = _latest_changes(spark, changelog_path)
-    last = changes.agg(F.max("batch_id")).first()[0]
-    if last is not None:
-        _compacted(spark, changelog_path).write(changes, str(last))
-
-
-def current_cost_pillars(spark: SparkSession, changelog_path: str) -> DataFrame:
-    """The latest value of every cost key in the changelog."""
-    return _latest_changes(spark, changelog_path).drop("batch_id")
+    A stream that hasn't finished a micro-batch yet has no state, which Spark reports as an error.
+    """
+    state = spark.read.format("statestore").load(checkpoint_path)
+    # The state holds the buffers of the aggregates in their order: the greatest ntile, its text key, the count.
+    ntile, _, rows = state.schema["value"].dataType.names
+    return state.select(
+        *(F.col("key")[name].alias(name) for name in COST_KEY),
+        F.col("value")[ntile].alias("cost_score"),
+        F.col("value")[rows].alias("cost_rows"),
+    )

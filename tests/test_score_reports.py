@@ -92,6 +92,11 @@ def test_a_repeated_run_replaces_its_own_history_only(spark, scratch):
     read = history.read()
     assert read.columns[0] == "as_of" and "version" not in read.columns
     assert sorted((r.as_of.month, r.compscore) for r in read.collect()) == [(2, 2.0), (2, 2.0), (4, 3.0), (4, 3.0)]
+    # The rows of a run that stopped before it was listed stay unread.
+    read.write.parquet(f"{scratch}/history/entry=stopped")
+    assert history.read().count() == 4
+    as_of, rows = history.latest()
+    assert as_of == day(4) and [r.compscore for r in rows.collect()] == [3.0, 3.0]
 
 
 def test_published_names_show_the_latest_finished_run(spark, data_dir, scratch):
@@ -112,5 +117,11 @@ def test_published_names_show_the_latest_finished_run(spark, data_dir, scratch):
         ScoringRun(fewer, f"{scratch}/run", fresh=True).run(stop_after="composite_score_detail")
     assert counts() == before
     second = ScoringRun(fewer, f"{scratch}/run")
+    with pytest.raises(ValueError):
+        ScoringRun(fewer, f"{scratch}/unfinished").export(f"{scratch}/nothing")
     assert second.run().count() < rows
+    second.export(f"{scratch}/copy")
+    for name in ("provider_composite_scores", "composite_score_detail"):
+        copied, named = spark.read.parquet(f"{scratch}/copy/{name}"), spark.table(f"published_scores.{name}")
+        assert copied.columns == named.columns and copied.exceptAll(named).isEmpty() and named.exceptAll(copied).isEmpty()
     assert counts() == [second.published().count(), second.detail().count()]

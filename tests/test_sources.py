@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carescore.sources import SourceSchemaError, read_source
-from carescore.sources.intake import source_intake_profile
+from carescore.sources.intake import profile_source, source_intake_profile
 
 
 def test_missing_used_column_fails(spark, data_dir, scratch):
@@ -37,3 +37,9 @@ def test_intake_profile_counts(spark, data_dir):
     specialties = rows["specialties"]
     assert specialties.row_count == specialties.distinct_rows == specialties.distinct_keys
     assert all(r.distinct_rows <= r.row_count and r.distinct_keys <= r.row_count for r in rows.values())
+
+
+def test_rows_that_differ_in_nulls_or_one_column_are_distinct(spark):
+    rows = [(1, None, 7), (1, 7, None), (1, None, None), (None, 1, 7), (None, 1, 7), (2, 0, 7)]
+    profile = profile_source("quality_scores", spark.createDataFrame(rows, "providerid bigint, a int, b int")).first()
+    assert tuple(profile) == ("quality_scores", 6, 5, 2, 2)

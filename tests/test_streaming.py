@@ -23,21 +23,21 @@ LOADS = [
 ]
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 20])
-def test_restart_neither_loses_nor_double_counts(spark, scratch, compact_every):
+@pytest.mark.parametrize("bytes_per_trigger", [1, 1 << 30])
+def test_restart_neither_loses_nor_double_counts(spark, scratch, bytes_per_trigger):
     schema = SOURCE_SCHEMAS["cost_ntiles"].struct
-    landing, changelog, checkpoint = f"{scratch}/landing", f"{scratch}/changelog", f"{scratch}/checkpoint"
+    landing, checkpoint = f"{scratch}/landing", f"{scratch}/checkpoint"
     spark.createDataFrame(LOADS[0], schema).coalesce(1).write.mode("append").parquet(landing)
-    start_cost_pillar_stream(spark, landing, changelog, checkpoint, bytes_per_trigger=1, compact_every=compact_every).awaitTermination()
+    start_cost_pillar_stream(spark, landing, checkpoint, bytes_per_trigger).awaitTermination()
     for load in LOADS[1:]:
         spark.createDataFrame(load, schema).coalesce(1).write.mode("append").parquet(landing)
-    start_cost_pillar_stream(spark, landing, changelog, checkpoint, bytes_per_trigger=1, compact_every=compact_every).awaitTermination()
+    start_cost_pillar_stream(spark, landing, checkpoint, bytes_per_trigger).awaitTermination()
     # Restarting with nothing new changes nothing.
-    start_cost_pillar_stream(spark, landing, changelog, checkpoint, bytes_per_trigger=1, compact_every=compact_every).awaitTermination()
+    start_cost_pillar_stream(spark, landing, checkpoint, bytes_per_trigger).awaitTermination()
 
     everything = spark.createDataFrame([r for load in LOADS for r in load], schema)
     expected = cost_pillar_updates(everything)
-    got = current_cost_pillars(spark, changelog)
+    got = current_cost_pillars(spark, checkpoint)
     assert_same_bag(got.collect(), expected.collect())
     key_1 = got.where((F.col("providerid") == 1) & (F.col("specialtyid") == 10)).first()
     assert (key_1.cost_score, key_1.cost_rows) == (90, 4)
