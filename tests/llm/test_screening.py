@@ -38,6 +38,36 @@ def test_benchmark_items_that_lack_words_are_found_at_either_end_of_a_document(s
     assert {(r.doc_id, r.item_id) for r in found} == {(2 * i + end, i) for i in bench for end in (0, 1)}
 
 
+def test_benchmark_passages_equal_comparing_every_place(spark):
+    """Items with up to six replaced words, around the least similarity, against a plain search of every place."""
+    bench = {i: sentence(700 + i, 30 + i % 50) for i in range(120)}
+    docs = {}
+    for i, text in bench.items():
+        words = text.split()
+        for edit in range(i % 7):
+            words[(edit + 1) * len(words) // (i % 7 + 1)] = f"edit{edit}"
+        docs[i] = " ".join([sentence(2000 + i, 25), *words, sentence(3000 + i, 25)])
+
+    def weights(words):
+        return Counter(zip(*(words[place:] for place in range(5))))
+
+    want = set()
+    for doc_id, document in docs.items():
+        words = document.split()
+        for item_id, text in bench.items():
+            item = text.split()
+            mine = weights(item)
+            if not mine.keys() & weights(words).keys():
+                continue
+            for start in range(len(words) - 4):
+                other = weights(words[start : start + len(item)])
+                if (mine & other).total() >= 0.75 * (mine | other).total():
+                    want.add((doc_id, item_id))
+    assert 30 < len(want) < len(bench)
+    found = benchmark_passages(frame(spark, docs), items(spark, bench)).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want
+
+
 def test_benchmark_passages_of_odd_rows(spark):
     assert benchmark_passages(frame(spark, odd_texts()), items(spark, {1: sentence(10)})).count() == 2
     assert benchmark_passages(frame(spark, odd_texts()), items(spark, {1: None})).count() == 0
@@ -145,6 +175,16 @@ def test_conversations_read_back(spark):
     assert got[2].loss_text == "é\U0001f600\\### Assistant:" and got[3].turns_text == "\n\n"
 
 
+def test_conversations_with_repeated_turns_and_clashing_columns(spark):
+    # made-up turns; a repeated row is a turn of its own, and other columns are ignored
+    turns = [(1, 0, "user", "hi", "x", 1), (1, 0, "user", "hi", "x", 1), (1, 1, "assistant", "yes", None, None)]
+    schema = "conv_id bigint, turn bigint, role string, text string, formatted string, attachments int"
+    table = spark.createDataFrame(turns, schema).withColumn("parts", text_part(F.col("text")))
+    row = read_back(format_conversations(table)).collect()[0]
+    assert (row.turns_text, row.loss_text, row.n_turns) == ("user\nhi\nuser\nhi\nassistant\nyes\n", "yes", 3)
+    assert read_back(format_conversations(table.limit(0))).isEmpty()
+
+
 def test_attachments_are_recorded_in_order(spark):
     parts = [("text", "see <this>", None, None), ("image", None, "s3://a", 2.0), (None, " and ", None, None),
              ("audio", None, "s3://b", 1.5), ("sketch", None, "s3://c", 3.0)]

@@ -26,6 +26,10 @@ def test_counts_equal_the_tokenizer_library(spark):
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
+def test_counts_of_an_empty_table(spark):
+    assert token_counts(frame(spark, []), tokenizer_file("piece_bpe_32k.model")).isEmpty()
+
+
 def test_ties_prefer_the_piece_that_starts_first():
     assert PieceCounter([("▁", 0.0), ("a", -1.0), ("b", -1.0), ("ab", -2.0)])("ab") == 2
     with pytest.raises(ValueError):
