@@ -14,11 +14,12 @@ class, and only one document of each class is compared with others.
   full, and most members of a longer one are linked to its largest group.
 * The sketch of the union estimates the similarity and drops most of the
   chance pairs; the full sets decide about the rest.
-* The longer lists are then finished: every member outside the list's largest
-  group is compared with all members by its full set.  Lists with the same
-  most typical member share nearly all others too, so they are merged into one
-  family first.  The comparisons run in pairs of blocks of bounded size and
-  return at most one link per member and pair of blocks.
+* The longer lists are then finished.  Their members are listed again, under the
+  rarest shingles of their full sets (`_shared_rarest`): similar sets always share
+  one of those, while pages that have only a template in common share none.
+* In these families every member outside the largest group is compared with all
+  members by its full set.  The comparisons run in pairs of blocks of bounded
+  size and return at most one link per member and pair of blocks.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ HUBS = 8
 SHARED = 30
 #: The least estimate, five standard deviations below 0.75, that is still checked exactly.
 LEAST_ESTIMATE = 0.48
+#: Counters by which shingles are told to be rare or common, 8 MB whatever the number of documents.
+COUNTERS = 1 << 20
 #: Shingles in a block of a family; each member counts as MEMBER_WEIGHT more, which bounds the members too.
 BLOCK_WEIGHT = 1 << 17
 MEMBER_WEIGHT = 128
@@ -134,14 +137,102 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, pe
     return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a bigint, b bigint")
 
 
-def _families(lists: DataFrame) -> DataFrame:
-    """Members of the lists too long to be compared in full by their typical members, as (family, doc_id)."""
-    long_lists = (
-        lists.groupBy("value")
-        .agg(F.count("*").alias("members"), F.max_by("doc_id", F.struct("typical", "doc_id")).alias("family"))
-        .where(F.col("members") > HUBS + 1)
+def _unfinished(lists: DataFrame, classes: DataFrame) -> DataFrame:
+    """The classes in lists that were too long to be compared in full and hold several components.
+
+    classes has the columns doc_id, n_shingles and component, and so has the result.
+    """
+    long_lists = lists.groupBy("value").agg(F.count("*").alias("members")).where(F.col("members") > HUBS + 1)
+    placed = lists.join(long_lists, "value").select("value", "doc_id").join(classes, "doc_id")
+    return placed.join(_of_several(placed, "value"), "value").select("doc_id", "n_shingles", "component").distinct()
+
+
+def _of_several(members: DataFrame, key: str) -> DataFrame:
+    """The keys whose members belong to more than one component."""
+    ends = members.groupBy(key).agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
+    return ends.where("least < greatest").select(key)
+
+
+def _full_sets(members: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """members with the column shingles, the hashes of their full sets."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text).tobytes() for text in batch.column(3).to_pylist()]
+            yield pa.record_batch([*batch.columns[:3], pa.array(sets, pa.binary())], ["doc_id", "n_shingles", "component", "shingles"])
+
+    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    # rows can share an id; the class is the one whose set has the size known for it
+    return members.join(texts, "doc_id").select("doc_id", "n_shingles", "component", "text").mapInArrow(
+        hashed, "doc_id bigint, n_shingles bigint, component bigint, shingles binary"
+    ).where("octet_length(shingles) = 8 * n_shingles")
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """How many sets have a shingle that falls to each counter."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for shingles in batch.column(0).to_pylist():
+                total[_counter(np.frombuffer(shingles, np.uint64))] += 1
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    counted = sets.select("shingles").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+    rows = counted.toArrow()
+    frequencies = np.zeros(COUNTERS, np.int64)
+    frequencies[rows["counter"].to_numpy()] = rows["n"].to_numpy()
+    return frequencies
+
+
+def rarest(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The shingles by which a set meets every similar one, rarest first, and how many do for a set at least as large.
+
+    Two sets that share k shingles also share one among the first size - k + 1
+    of each, in any order common to both.  Similar sets share at least percent
+    of the larger one, and 2 * percent / (100 + percent) of the smaller one.
+    """
+    size = len(shingles)
+    ordered = shingles[np.lexsort((shingles, frequencies[_counter(shingles)]))]
+    return ordered[: size + 1 - -(-size * percent // 100)], size + 1 - -(-size * 2 * percent // (100 + percent))
+
+
+def _shared_rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """Families (family, doc_id, n_shingles, component) that bring all similar sets of different components together."""
+    frequencies = _frequencies(sets)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, small, lengths = [], [], []
+            for shingles in batch.column(3).to_pylist():
+                first, few = rarest(np.frombuffer(shingles, np.uint64), frequencies, percent)
+                met = frequencies[_counter(first)] > 1  # held by another set too
+                values.append(first[met])
+                small.append((np.arange(len(first)) < few)[met])
+                lengths.append(int(met.sum()))
+            owner = pa.array(np.repeat(np.arange(len(batch)), lengths))
+            yield pa.record_batch(
+                [
+                    pa.array(np.concatenate(values or [np.zeros(0, np.uint64)]).view(np.int64)),
+                    *(batch.column(c).take(owner) for c in range(3)),
+                    pa.array(np.concatenate(small or [np.zeros(0, bool)])),
+                ],
+                ["value", "doc_id", "n_shingles", "component", "small"],
+            )
+
+    entries = sets.mapInArrow(listed, "value bigint, doc_id bigint, n_shingles bigint, component bigint, small boolean")
+    entries = stored(entries, "rarest")
+    lists = (
+        entries.groupBy("value")
+        .agg(F.min("doc_id").alias("family"), F.bool_or("small").alias("small"), F.min("component").alias("least"), F.max("component").alias("greatest"))
+        .where("small and least < greatest")
     )
-    return lists.join(long_lists, "value").select("family", "doc_id").distinct()
+    return entries.join(lists.select("value", "family"), "value").select("family", "doc_id", "n_shingles", "component").distinct()
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
@@ -210,17 +301,13 @@ def _joined(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[
         rows, columns = new_rows, new_columns
 
 
-def _links_in_families(members: DataFrame, docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
+def _links_in_families(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between components whose members are similar.
 
-    members has the columns family, doc_id, n_shingles and component.
+    members has the columns family, doc_id, n_shingles and component, sets
+    doc_id and shingles.
     """
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(text).tobytes() for text in batch.column(1).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
-
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("outside", "descending")])
         sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
@@ -236,11 +323,8 @@ def _links_in_families(members: DataFrame, docs: DataFrame, id_col: str, text_co
         moved = joined != component
         return pa.table({"a": component[moved], "b": joined[moved]})
 
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     pairs = stored(_block_pairs(members), "blocks")
-    wanted = texts.join(pairs.select("doc_id").distinct(), "doc_id").select("doc_id", "text")
-    sets = wanted.mapInArrow(hashed, "doc_id bigint, shingles binary")
-    return pairs.join(sets, "doc_id").groupBy("family", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+    return pairs.join(sets.select("doc_id", "shingles"), "doc_id").groupBy("family", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
@@ -264,8 +348,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = classes.join(linked, classes.doc_id == linked.node, "left").select(
         "set_key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
     )
-    members = _families(lists).join(first.drop("set_key"), "doc_id")
-    merged = connected_components(_links_in_families(members, docs, id_col, text_col, percent))
+    sets = stored(_full_sets(_unfinished(lists, first.drop("set_key")), docs, id_col, text_col), "sets")
+    merged = connected_components(_links_in_families(_shared_rarest(sets, percent), sets, percent))
     of_class = first.join(merged.toDF("component", "merged"), "component", "left").select(
         "set_key", F.coalesce("merged", "component").alias("component_id")
     )

@@ -4,8 +4,9 @@ import numpy as np
 
 from carescore.llm.components import connected_components
 from carescore.llm.line_dedup import BYTES_PER_WORD, LEAST_WORDS, fingerprints, without_repeated_lines
-from carescore.llm.near_duplicates import near_duplicates
+from carescore.llm.near_duplicates import COUNTERS, _shared_rarest, near_duplicates, rarest
 from carescore.llm.repeated_passages import chunk_ends, repeated_passages, without_passages
+from carescore.llm.text import shingle_set
 
 from .corpus import frame, odd_texts, sentence
 
@@ -68,6 +69,36 @@ def test_links_among_many_less_typical_documents(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates(frame(spark, rows)).collect()} == expected
 
 
+def test_pages_of_one_template_are_only_compared_if_similar(spark):
+    """Half of every page is a template; some pages have an edited copy."""
+    template = sentence(1, 60)
+    rows = [(i, f"{template} {sentence(100 + i, 60)}") for i in range(300)]
+    rows += [(1000 + i, edited(rows[i][1], [70, 90])) for i in range(0, 300, 30)]
+    assert {r.doc_id: r.component_id for r in near_duplicates(frame(spark, rows)).collect()} == {i: i % 1000 for i, _ in rows}
+    sets = spark.createDataFrame(
+        [(i, len(s), i, bytearray(s.tobytes())) for i, s in ((i, shingle_set(t.encode())) for i, t in rows)],
+        "doc_id bigint, n_shingles bigint, component bigint, shingles binary",
+    )
+    families = {}
+    for r in _shared_rarest(sets, 75).collect():
+        families.setdefault(r.family, set()).add(r.doc_id)
+    assert all(any({i, 1000 + i} <= members for members in families.values()) for i in range(0, 300, 30))
+    assert sum(map(len, families.values())) < 60
+
+
+def test_similar_sets_share_one_of_their_rarest_shingles():
+    random = np.random.default_rng(5)
+    for _ in range(300):
+        size = int(random.integers(1, 200))
+        common = random.integers(0, 2**63, size, np.uint64)
+        small, large = (np.unique(np.append(common, random.integers(0, 2**63, int(random.integers(0, 1 + size // 6)), np.uint64))) for _ in "ab")
+        small, large = sorted((small, large), key=len)
+        if 100 * len(np.intersect1d(small, large)) >= 75 * len(np.union1d(small, large)):
+            frequencies = random.integers(0, 4, COUNTERS)
+            (few, n), (more, _) = rarest(small, frequencies, 75), rarest(large, frequencies, 75)
+            assert len(np.intersect1d(few[:n], more))
+
+
 def test_near_duplicates_of_odd_rows(spark):
     got = near_duplicates(frame(spark, odd_texts())).collect()
     assert len(got) == len(odd_texts())
