@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carescore.llm.text import SHINGLE_WORDS, Memo, batches_of, per_worker, shingle_hashes
+from carescore.llm.stored import stored
+from carescore.llm.text import SHINGLE_WORDS, Memo, per_worker, shingle_hashes
 
 RADIUS = 7
 BLOCKS = 4
-#: Benchmark items scanned for in one pass over the documents.
-ITEMS_PER_PASS = 20_000
+#: Bytes of benchmark items scanned for in one pass over the documents; their index takes about 50 times as much.
+BYTES_PER_PASS = 4 << 20
 #: Documents are strung together up to so many words; a longer one stands by itself.
 STRETCH = 8_192
 
@@ -93,7 +94,7 @@ class _Windows:
             keys = (block[:, None] ^ near).ravel()
             order = np.argsort(keys, kind="stable")
             starts = np.searchsorted(keys[order], np.arange(65537))
-            self.blocks.append((starts, order // len(near)))
+            self.blocks.append((starts, (order // len(near)).astype(np.int32)))
 
     def find(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(number of a document window, number of an item window) within RADIUS bits, perhaps repeated."""
@@ -177,21 +178,32 @@ def benchmark_passages(
     Items of fewer than five words have no shingle and match nothing, nor do
     empty or NULL texts.  Other columns of both tables are ignored.
 
-    The items are read in blocks of ITEMS_PER_PASS, and each block is sent to
-    a pass over all documents, so a task's memory doesn't grow with the
-    benchmark.
+    The items are read in blocks of BYTES_PER_PASS, and each block is sent to
+    a pass over all documents whose result is written before the next block is
+    read.  Neither a task nor the driver thereby holds more than one block.
     """
     items = benchmark.select(F.col(item_col).cast("bigint"), F.col(item_text_col).cast("binary")).distinct()
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    found = None
-    for block in batches_of(((i, bytes(t)) for i, t in items.toLocalIterator() if t), ITEMS_PER_PASS):
-        one = texts.mapInArrow(_scan(block, percent), "doc_id bigint, item_id bigint, first_word bigint, similarity double")
-        found = one if found is None else found.union(one)
-    if found is None:
-        found = texts.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, first_word bigint, similarity double")
+    columns = "doc_id bigint, item_id bigint, first_word bigint, similarity double"
+    found = texts.sparkSession.createDataFrame([], columns)
+    for block in _blocks((i, bytes(t)) for i, t in items.toLocalIterator() if t):
+        found = found.union(stored(texts.mapInArrow(_scan(block, percent), columns), "passages"))
     return found
 
 
+def _blocks(items: Iterable[tuple[int, bytes]]) -> Iterator[list[tuple[int, bytes]]]:
+    """The items in lists of up to BYTES_PER_PASS; a longer one stands by itself."""
+    block, size = [], 0
+    for item in items:
+        if block and size + len(item[1]) > BYTES_PER_PASS:
+            yield block
+            block, size = [], 0
+        block.append(item)
+        size += len(item[1])
+    if block:
+        yield block
+
+
 def _scan(items: list[tuple[int, bytes]], percent: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = BenchmarkIndex(items, percent)

@@ -3,6 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from carescore.llm import decontamination
 from carescore.llm.chat_format import PART, format_conversations, read_back, text_part
 from carescore.llm.decontamination import benchmark_passages
 from carescore.llm.license_scan import license_notices
@@ -68,6 +69,15 @@ def test_benchmark_passages_equal_comparing_every_place(spark):
     assert {(r.doc_id, r.item_id) for r in found} == want
 
 
+def test_large_benchmarks_take_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BYTES_PER_PASS", 700)
+    bench = {i: sentence(700 + i, 30) for i in range(8)} | {8: sentence(708, 200)}
+    assert [len(block) for block in decontamination._blocks((i, t.encode()) for i, t in bench.items())][-1] == 1
+    docs = {i: f"{sentence(i, 30)} {text}" for i, text in bench.items()}
+    found = benchmark_passages(frame(spark, docs), items(spark, bench)).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in bench]
+
+
 def test_benchmark_passages_of_odd_rows(spark):
     assert benchmark_passages(frame(spark, odd_texts()), items(spark, {1: sentence(10)})).count() == 2
     assert benchmark_passages(frame(spark, odd_texts()), items(spark, {1: None})).count() == 0
