@@ -62,3 +62,11 @@ def text_max_int(value: Column) -> Column:
 def pillar_max(value: Column, text_order: bool) -> Column:
     """Aggregate maximum of an integer pillar, in text order or numerically."""
     return text_max_int(value) if text_order else F.max(value)
+
+
+def pillar_array_max(values: Column, text_order: bool) -> Column:
+    """Maximum of an array of integer pillars, as pillar_max takes it over rows; NULL when all are."""
+    if not text_order:
+        return F.array_max(values)
+    keyed = F.transform(values, lambda v: F.struct(int_text_key(v).alias("key"), v.alias("value")))
+    return F.array_max(keyed)["value"]

@@ -8,10 +8,11 @@ rows can hold two rows for one payer group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, ScoringConfig
+from carescore.operators.pillars import collapse_pillars
 
 
 def _payer_groups(config: ScoringConfig):
@@ -43,3 +44,20 @@ def complete_payer_groups(collapsed: DataFrame, config: ScoringConfig = DEFAULT_
     """
     groups = F.when(F.col("payergroupnumber") == "", _payer_groups(config)).otherwise(F.array(F.col("payergroupnumber")))
     return collapsed.withColumn("payergroupnumber", F.explode(groups))
+
+
+def scored_payer_groups(categories: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The rows of complete_payer_groups with their cost imputed, each different row once.
+
+    categories is the output of category_pillars.  A filled row can equal one
+    that had the payer group already, always of the same care category, so
+    repeats are removed within a category's list and no row is shuffled.
+    """
+
+    def filled(entry: Column) -> Column:
+        cost = F.coalesce(entry["cost_score"], F.lit(config.cost_default)).alias("cost_score")
+        groups = F.when(entry["payergroupnumber"] == "", _payer_groups(config)).otherwise(F.array(entry["payergroupnumber"]))
+        return F.transform(groups, lambda group: F.struct(group.alias("payergroupnumber"), cost))
+
+    different = F.array_distinct(F.flatten(F.transform("payer_costs", filled)))
+    return collapse_pillars(categories.withColumn("payer_costs", different))

@@ -1,7 +1,10 @@
 """The five pillars: reduce each source to its lookup key, then attach them.
 
 Grain of the collapse: provider, ismddo, category key and name,
-level and payer group.  Each pillar's maximum over a group only depends on
+level and payer group.  Only the cost pillar differs between payer groups, so
+the work is done on one row per care category, which lists its payer groups
+with their costs; rows per payer group are made from it last, without a
+shuffle.  Each pillar's maximum over a group only depends on
 the pillar's own lookup key, so every source is first reduced to one value
 per key (a partial aggregate, combined map-side), and the reduced tables are
 joined to the roster.  This replaces a join of all five raw sources followed
@@ -19,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, ScoringConfig
-from carescore.functions import decimal_text_key, pillar_max, text_max_int, text_or_blank
+from carescore.functions import decimal_text_key, pillar_array_max, pillar_max, text_max_int, text_or_blank
 from carescore.sources import Sources
 
 GRAIN = ("providerid", "ismddo", "rollup_category_key", "rollup_category", "level", "payergroupnumber")
+CATEGORY_GRAIN = GRAIN[:-1]
 PILLARS = ("aoc_score", "relex_score", "pe_score", "cost_score", "cqm_final")
 TEXT_PILLARS = ("relex_score", "pe_score", "cost_score", "cqm_final")
 
@@ -73,16 +77,27 @@ def cost_by_payer(cost_ntiles: DataFrame, text_order: bool = True) -> DataFrame:
     cost pillars, so one pass over the cost table serves both.  A map has at
     most one entry per specialty.  A NULL payer group is a group of its own,
     in which no cost pillar is found.
+
+    Reduced rows are dealt out by provider, where all that follows needs them.
     """
     found = F.col("specialtyid").isNotNull() & F.col("payergroup").isNotNull()
     entries = F.collect_list(F.when(found, F.struct("specialtyid", "cost_score")))
     return (
         cost_by_key(cost_ntiles, text_order)
+        .repartition("providerid")
         .groupBy("providerid", "payergroup")
         .agg(F.map_from_entries(entries).alias("cost_scores"))
     )
 
 
+def cost_by_provider(cost: DataFrame) -> DataFrame:
+    """cost_by_payer as one row per provider: its named payer groups with their maps, and whether it has a NULL one."""
+    named = F.when(F.col("payergroup").isNotNull(), F.struct("payergroup", "cost_scores"))
+    return cost.groupBy("providerid").agg(
+        F.collect_list(named).alias("payers"), F.max(F.col("payergroup").isNull()).alias("payerless")
+    )
+
+
 def pillar_tables(src: Sources, config: ScoringConfig = DEFAULT_CONFIG, cost_ntiles: DataFrame | None = None) -> PillarTables:
     """Reduce the five pillar sources to their lookup keys.
 
@@ -91,7 +106,7 @@ def pillar_tables(src: Sources, config: ScoringConfig = DEFAULT_CONFIG, cost_nti
     text_order = config.text_order_max
     cost = cost_by_payer(src.cost_ntiles if cost_ntiles is None else cost_ntiles, text_order)
     aoc = src.aoc_scores.groupBy("providerid").agg(F.max(rounded_aoc(F.col("domainscore"), config)).alias("aoc_score"))
-    relex = src.experience_ranks.groupBy(
+    relex = src.experience_ranks.repartition("providerid").groupBy(
         "providerid",
         F.col("rollup_category_key").cast("string").alias("rollup_category_key"),
         "rollup_category",
@@ -105,37 +120,48 @@ def pillar_tables(src: Sources, config: ScoringConfig = DEFAULT_CONFIG, cost_nti
     return PillarTables(cost, aoc, relex, pe, cqm)
 
 
-def collapse_pillars(roster_payers: DataFrame, tables: PillarTables, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per collapse grain with each pillar's maximum (typed, NULL when absent).
+def category_pillars(roster: DataFrame, tables: PillarTables, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per provider and care category: its pillars (typed, NULL when absent) and payer_costs.
 
-    roster_payers carries specialtyid, the raw payer group and its cost scores
-    by specialty.  The cost pillar is the only one that varies by specialty: it
-    is looked up per roster row and maximised over the specialties of the
-    grain.  The other pillars are attached after the collapse at their own keys.
+    payer_costs lists each payer group of the provider once, '' for a missing
+    one, with the greatest cost over the specialties that reach the category.
     """
-    text_order = config.text_order_max
-    with_cost = roster_payers.withColumn("cost_score", F.col("cost_scores")[F.col("specialtyid")])
-    grain = (
-        with_cost.withColumn("payergroupnumber", F.coalesce(F.col("payergroup"), F.lit("")))
-        .groupBy(*GRAIN)
-        .agg(pillar_max(F.col("cost_score"), text_order).alias("cost_score"))
+    specialties = roster.groupBy(*CATEGORY_GRAIN).agg(F.collect_set("specialtyid").alias("specialties"))
+
+    def greatest_cost(payer: Column) -> Column:
+        costs = F.transform("specialties", lambda specialty: payer["cost_scores"][specialty])
+        return pillar_array_max(costs, config.text_order_max)
+
+    named = F.transform(
+        "payers", lambda p: F.struct(p["payergroup"].alias("payergroupnumber"), greatest_cost(p).alias("cost_score"))
     )
+    # A missing payer group has no cost and joins the blank one, which can have some.
+    blank = F.array(F.struct(F.lit("").alias("payergroupnumber"), F.lit(None).cast("int").alias("cost_score")))
+    has_blank = F.exists("payers", lambda p: p["payergroup"] == "")
+    payer_costs = F.when(F.col("payerless") & ~has_blank, F.concat(named, blank)).otherwise(F.coalesce(named, blank))
     return (
-        grain.join(tables.relex, ["providerid", "rollup_category_key", "rollup_category"], "left")
+        specialties.join(cost_by_provider(tables.cost), "providerid", "left")
+        .select(*CATEGORY_GRAIN, payer_costs.alias("payer_costs"))
+        .join(tables.relex, ["providerid", "rollup_category_key", "rollup_category"], "left")
         .join(tables.aoc, "providerid", "left")
         .join(tables.pe, "providerid", "left")
         .join(tables.cqm, "providerid", "left")
         .select(
-            *GRAIN,
+            *CATEGORY_GRAIN,
             F.coalesce(F.col("aoc_score"), _aoc_default(config)).alias("aoc_score"),
             "relex_score",
             "pe_score",
-            "cost_score",
             "cqm_final",
+            "payer_costs",
         )
     )
 
 
+def collapse_pillars(categories: DataFrame) -> DataFrame:
+    """One row per collapse grain with each pillar's maximum, from the output of category_pillars."""
+    return categories.select("*", F.inline("payer_costs")).select(*GRAIN, *PILLARS)
+
+
 def attach_payer_groups(roster: DataFrame, cost: DataFrame) -> DataFrame:
     """Each roster row once per payer group of the provider; NULL payer when it has no cost rows."""
     return roster.join(cost, "providerid", "left")

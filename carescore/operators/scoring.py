@@ -100,9 +100,10 @@ def flag_eligibility(imputed: DataFrame, config: ScoringConfig = DEFAULT_CONFIG)
 
 
 def missing_weight_denominator(flagged: DataFrame, weights: DataFrame) -> DataFrame:
-    """Forfeited points per zero pillar on scored rows, their sum and den = 100 - sum; repeats removed.
+    """Forfeited points per zero pillar on scored rows, their sum and den = 100 - sum.
 
-    weights is the output of active_weights.  Rows without weights for their
+    Every row of flagged is kept; scored_payer_groups gives each different one
+    once.  weights is the output of active_weights.  Rows without weights for their
     level (a blank level) and unscored rows forfeit nothing.
     """
     with_weights = flagged.join(F.broadcast(weights), "level", "left")
@@ -118,7 +119,6 @@ def missing_weight_denominator(flagged: DataFrame, weights: DataFrame) -> DataFr
         .withColumn("missingscores", total)
         .withColumn("den", F.lit(100) - F.col("missingscores"))
         .select(*SCORED_COLUMNS[: SCORED_COLUMNS.index("den") + 1])
-        .distinct()
     )
 
 

@@ -228,8 +228,8 @@ def rescore_with_updated_weights(
     Weights don't touch the pillars, so it starts from the finished run's collapse.
     """
     config = DEFAULT_CONFIG.with_weights(weights)
-    collapsed = _finished(spark, source_dir).collapsed
-    return _run(spark, source_dir, "rescored", unique=True, config=config, collapsed=collapsed).run()
+    pillars_written = _finished(spark, source_dir).category_pillars
+    return _run(spark, source_dir, "rescored", unique=True, config=config, category_pillars=pillars_written).run()
 
 
 def composite_scores_as_of(spark: SparkSession, source_dir: str, cutoff: dt.datetime = AS_OF_CUTOFF) -> DataFrame:
@@ -554,5 +554,5 @@ def score_changes_with_updated_weights(spark: SparkSession, source_dir: str) ->
     """Published scores of a finished run next to those with UPDATED_WEIGHTS, to review a rescoring."""
     current = _finished(spark, source_dir)
     updated = ScoringPlan(current.src, DEFAULT_CONFIG.with_weights(UPDATED_WEIGHTS))
-    updated.collapsed = current.collapsed  # weights don't touch the pillars
+    updated.category_pillars = current.category_pillars  # weights don't touch the pillars
     return audits.score_changes(current.published, updated.published)

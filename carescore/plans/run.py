@@ -39,8 +39,9 @@ from carescore.plans.tables import CommitLog, VersionedTable, new_token, read_if
 from carescore.sources import Sources
 
 # Stages in the order a run writes them; the last two are the run's outputs.  The collapse
-# ends the work on the raw sources, and the category scores feed both the office-visit
-# score and the detail table, so both are written rather than recomputed.
+# ends the work on the raw sources; it is written as one row per care category, with its payer
+# groups.  The category scores feed both the office-visit score and the detail table, so both
+# are written rather than recomputed.
 RUN_STAGES = (
     "pillar_collapse",
     "category_composite_scores",
@@ -49,7 +50,7 @@ RUN_STAGES = (
 )
 # The plan attribute each stage replaces once written.
 STAGE_ATTRIBUTES = {
-    "pillar_collapse": "collapsed",
+    "pillar_collapse": "category_pillars",
     "category_composite_scores": "category_scores",
     "composite_score_detail": "detail",
     "provider_composite_scores": "published",
@@ -89,8 +90,8 @@ class ScoringRun:
 
     fresh=True starts a new generation, recomputing every stage and replacing
     a previous run's tables for readers; fresh=False resumes the latest
-    generation, keeping every stage it already committed.  collapsed is the
-    written pillar collapse of a run over the same sources that differs in
+    generation, keeping every stage it already committed.  category_pillars is
+    the written pillar collapse of a run over the same sources that differs in
     weights only; this run then starts from it and reads no pillar source.
     """
 
@@ -102,7 +103,7 @@ class ScoringRun:
         fresh: bool = False,
         weights_path: str | None = None,
         load_date: dt.date | None = None,
-        collapsed: DataFrame | None = None,
+        category_pillars: DataFrame | None = None,
     ) -> None:
         self.sources = sources
         self.root = root.rstrip("/")
@@ -111,7 +112,7 @@ class ScoringRun:
         self.own_weights = weights_path is None
         self.weights_path = weights_path or f"{self.root}/level_weights"
         self.load_date = load_date
-        self.collapsed = collapsed
+        self.category_pillars = category_pillars
         self.spark = sources.physicians.sparkSession
         # After run(): the plan whose written stages read from this run's tables.
         self.plan: ScoringPlan | None = None
@@ -198,8 +199,8 @@ class ScoringRun:
         with provider_copartitioning(self.spark):
             for name in RUN_STAGES:
                 attribute = STAGE_ATTRIBUTES[name]
-                if name == "pillar_collapse" and self.collapsed is not None:
-                    result = self.collapsed
+                if name == "pillar_collapse" and self.category_pillars is not None:
+                    result = self.category_pillars
                 else:
                     result = self._stage(name, lambda: getattr(plan, attribute), committed)
                 # Later stages read the written table, not the lineage that built it.

@@ -24,7 +24,7 @@ PUBLISHED_COLUMNS = ("providerid", "rollup_category_key", "rollup_category", "pa
 def final_score_detail(category_scores: DataFrame, office_visit_rows: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Category rows other than office visits, plus the synthetic office-visit rows.
 
-    Both inputs are already free of repeats (the denominator stage dedups,
+    Both inputs are already free of repeats (so are the rows that are scored,
     the weights are unique per level, and office-visit rows are unique per
     provider, ismddo and payer group) and cannot equal each other, since
     their category names differ.  The union therefore needs no dedup and no
@@ -89,9 +89,13 @@ class ScoringPlan:
         src = self.src if self._cost_ntiles is None else self.src.replace(cost_ntiles=self._cost_ntiles)
         return pillars.pillar_lookup(self.roster_payers, src, self.config)
 
+    @cached_property
+    def category_pillars(self) -> DataFrame:
+        return pillars.category_pillars(self.roster, self.pillar_tables, self.config)
+
     @cached_property
     def collapsed(self) -> DataFrame:
-        return pillars.collapse_pillars(self.roster_payers, self.pillar_tables, self.config)
+        return pillars.collapse_pillars(self.category_pillars)
 
     @property
     def pillar_collapse_view(self) -> DataFrame:
@@ -134,7 +138,9 @@ class ScoringPlan:
 
     @cached_property
     def denominators(self) -> DataFrame:
-        return scoring.missing_weight_denominator(self.flagged, self.weights)
+        different = payers.scored_payer_groups(self.category_pillars, self.config)
+        flagged = scoring.flag_eligibility(scoring.impute_pillars(different, self.config), self.config)
+        return scoring.missing_weight_denominator(flagged, self.weights)
 
     @cached_property
     def category_scores(self) -> DataFrame:

@@ -185,6 +185,16 @@ def test_best_k_ranking_is_limited_before_the_shuffle(plan):
     assert "WindowGroupLimit" in text
 
 
+def test_written_pillars_are_scored_without_a_shuffle(sources, scratch):
+    """Scored rows are the largest of a run; repeats among them are removed within their care category."""
+    run = ScoringRun(sources, f"{scratch}/run")
+    with pytest.raises(RunStopped):
+        run.run(stop_after="pillar_collapse")
+    scores = run.plan.category_scores
+    assert "hashpartitioning" not in _plan_text(scores)
+    assert scores.count() == scores.distinct().count() < run.plan.complete.count()
+
+
 def test_cost_reduction_is_a_partial_hash_aggregate(sources):
     text = _plan_text(pillars.cost_by_key(sources.cost_ntiles))
     assert "partial_max_by" in text and "SortAggregate" not in text
