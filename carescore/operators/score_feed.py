@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SCORE_KEY = ("rollup_category_key", "rollup_category", "payergroupnumber")
+from carescore.operators.score_reports import scores_by_provider
 
 
 def provider_score_feed(published: DataFrame, physicians: DataFrame) -> DataFrame:
@@ -13,15 +13,12 @@ def provider_score_feed(published: DataFrame, physicians: DataFrame) -> DataFram
 
     The provider's latest physicians row counts.  Of repeated keys the greatest
     score is kept.  ZIP codes get their lost leading zeros back and lose their
-    extension.  A provider's scores are bounded by the care categories and
-    payer groups.
+    extension.
     """
     latest = F.max_by(F.struct("npi", "practicename", "state", "zip"), "updated_at")
     places = physicians.groupBy("providerid").agg(latest.alias("place"))
-    scores = published.groupBy("providerid", *SCORE_KEY).agg(F.max("compscore").alias("compscore"))
-    records = scores.groupBy("providerid").agg(F.array_sort(F.collect_list(F.struct(*SCORE_KEY, "compscore"))).alias("scores"))
     short_zip = F.substring_index("place.zip", "-", 1)
-    return records.join(places, "providerid", "left").select(
+    return scores_by_provider(published).join(places, "providerid", "left").select(
         "providerid", "place.npi", "place.practicename", "place.state",
         F.when(F.length(short_zip) < 5, F.lpad(short_zip, 5, "0")).otherwise(short_zip).alias("zip"),
         "scores",

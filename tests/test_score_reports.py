@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from carescore.operators import freshness, score_reports, weight_loads
+from carescore.operators import freshness, score_feed, score_reports, weight_loads
 from carescore.operators.scoring import active_weights, weights_frame
 from carescore.plans.history import ScoreHistory
 from carescore.plans.run import RunStopped, ScoringRun
@@ -20,6 +20,24 @@ def day(month: int, number: int = 1) -> dt.datetime:
     return dt.datetime(2024, month, number, tzinfo=dt.timezone.utc)
 
 
+@pytest.mark.parametrize("report", [score_feed.provider_score_feed])
+def test_scores_are_dealt_out_before_they_are_gathered(spark, capsys, report):
+    published = spark.createDataFrame([(1, "7", "CAT", "001", 90.0)], PUBLISHED)
+    places = "providerid bigint, npi bigint, practicename string, state string, zip string, updated_at timestamp"
+    report(published, spark.createDataFrame([(1, 2, "made up", "TX", "1044", day(1))], places)).explain()
+    # memory would follow the rows of a file, not its size
+    assert "partial_max(compscore" not in capsys.readouterr().out
+
+
+def test_scores_by_provider_keep_the_greatest_of_each_key(spark):
+    rows = [(1, None, "A", "001", 3.0), (1, None, "A", "001", 4.0), (1, "7", "A", "001", 9.0), (1, "7", "A", "002", 1.0)]
+    rows += [(1, "7", "A", "001", 2.0), (None, None, None, None, 5.0), (None, None, None, None, 6.0)]
+    got = {r.providerid: [tuple(s) for s in r.scores] for r in score_reports.scores_by_provider(spark.createDataFrame(rows, PUBLISHED)).collect()}
+    assert got == {
+        1: [(None, "A", "001", 4.0), ("7", "A", "001", 9.0), ("7", "A", "002", 1.0)], None: [(None, None, None, 6.0)],
+    }
+
+
 def test_peer_ranks_share_a_rank_and_skip_the_next(spark):
     scores = {1: [90.0, 70.0], 2: [80.0], 3: [80.0 + 1e-12], 4: [10.0], 5: [99.0]}
     published = spark.createDataFrame([(p, "7", "CAT", "001", s) for p, all_ in scores.items() for s in all_], PUBLISHED)
