@@ -20,7 +20,7 @@ def day(month: int, number: int = 1) -> dt.datetime:
     return dt.datetime(2024, month, number, tzinfo=dt.timezone.utc)
 
 
-@pytest.mark.parametrize("report", [score_feed.provider_score_feed])
+@pytest.mark.parametrize("report", [score_reports.peer_ranks, score_feed.provider_score_feed])
 def test_scores_are_dealt_out_before_they_are_gathered(spark, capsys, report):
     published = spark.createDataFrame([(1, "7", "CAT", "001", 90.0)], PUBLISHED)
     places = "providerid bigint, npi bigint, practicename string, state string, zip string, updated_at timestamp"
