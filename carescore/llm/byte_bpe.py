@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carescore.llm.text import per_worker
+from carescore.llm.text import per_worker, slices
 
 #: The split pattern that belongs to the public rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,7 +29,9 @@ NEVER = np.int32(2**31 - 1)
 BUCKET = 4
 WIDEST = 64
 #: Distinct pieces of up to WIDEST bytes that a Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+#: Texts whose pieces are in memory at once.
+ROUND = 100
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -152,8 +154,8 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian uint32 ids of each text."""
-        for first in range(0, len(texts), 500):
-            split = [self.split(text) for text in texts[first : first + 500]]
+        for first in range(0, len(texts), ROUND):
+            split = [self.split(text) for text in texts[first : first + ROUND]]
             for piece in self.long:  # only needed for the texts before
                 del self.known[piece]
             self.long = []
@@ -179,11 +181,9 @@ def encode_documents(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = per_worker(_encoder, rank_file)
-        for batch in batches:
-            for first in range(0, len(batch), 1000):
-                rows = batch.slice(first, 1000)
-                ids = list(bpe.encode([text or "" for text in rows.column(1).to_pylist()]))
-                yield pa.record_batch([rows.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        for rows in slices(batches, ROUND):
+            ids = list(bpe.encode([text or "" for text in rows.column(1).to_pylist()]))
+            yield pa.record_batch([rows.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(encode, "doc_id bigint, ids binary")
@@ -194,12 +194,8 @@ def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = per_worker(_tokens, rank_file)
-        for batch in batches:
-            for first in range(0, len(batch), 1000):
-                rows = batch.slice(first, 1000)
-                texts = [
-                    b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in rows.column(1).to_pylist()
-                ]
-                yield pa.record_batch([*rows.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
+        for rows in slices(batches, ROUND):
+            texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in rows.column(1).to_pylist()]
+            yield pa.record_batch([*rows.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids binary, decoded binary")

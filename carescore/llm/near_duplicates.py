@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from carescore.llm.components import connected_components
 from carescore.llm.stored import stored
-from carescore.llm.text import Memo, shingle_set
+from carescore.llm.text import Memo, shingle_set, slices
 
 SKETCH = 64
 HUBS = 8
@@ -54,7 +54,7 @@ SLAB = 4096
 
 def _profiles(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(text) for text in batch.column(1).to_pylist()]
             yield pa.record_batch(
                 [
@@ -124,7 +124,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, pe
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = Memo(shingle_set, 64, longest=math.inf)
-        for batch in batches:
+        for batch in slices(batches):
             keep = []
             for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 a, b = sets[a], sets[b]
@@ -157,7 +157,7 @@ def _full_sets(members: DataFrame, docs: DataFrame, id_col: str, text_col: str)
     """members with the column shingles, the hashes of their full sets."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(text).tobytes() for text in batch.column(3).to_pylist()]
             yield pa.record_batch([*batch.columns[:3], pa.array(sets, pa.binary())], ["doc_id", "n_shingles", "component", "shingles"])
 

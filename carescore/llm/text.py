@@ -7,10 +7,11 @@ white space; comparing words ignores the case of A-Z only.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 SHINGLE_WORDS = 5
@@ -51,8 +52,11 @@ def per_worker(make: Callable[..., Any], *args: Any) -> Any:
     return make(*args)
 
 
-def _hash_memo() -> Memo:
-    return Memo(xxhash.xxh3_64_intdigest)
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of up to `rows` rows, so that what is computed for a whole batch never stands in memory at once."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
 
 
 def lower_words(text: bytes | None) -> list[bytes]:
@@ -61,8 +65,8 @@ def lower_words(text: bytes | None) -> list[bytes]:
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    """One 64-bit hash per word."""
-    return np.fromiter(map(per_worker(_hash_memo).__getitem__, words), np.uint64, len(words))
+    """One 64-bit hash per word; hashing takes less time than looking up remembered hashes."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer, models
 
 from carescore.llm.byte_bpe import PATTERN, ByteBpe, decode_documents, encode_documents, parse_ranks
 from carescore.llm.queries import rank_file, tokenizer_file
-from carescore.llm.text import Memo
+from carescore.llm.text import Memo, word_hashes
 from carescore.llm.token_counts import PieceCounter, load_pieces, token_counts
 from carescore.llm.token_shards import WaveletMatrix, pack_shard, read_token_shards, unpack_shard, write_token_shards
 
@@ -99,3 +100,13 @@ def test_long_words_are_not_remembered():
     ids = list(bpe.encode(texts))
     assert ids == [next(ByteBpe.encode(bpe, [t])) for t in texts]
     assert sum(map(len, bpe.known)) < 20_000
+
+
+def test_hashed_words_are_not_remembered():
+    words = [b"word%d" % i for i in range(200_000)]  # made up, all different
+    tracemalloc.start()
+    try:
+        assert len(set(word_hashes(words).tolist())) == len(words)
+        assert tracemalloc.get_traced_memory()[0] < 5e6
+    finally:
+        tracemalloc.stop()
