@@ -167,19 +167,19 @@ def coverage_conditions(config: ScoringConfig = DEFAULT_CONFIG) -> dict[str, Col
 def pillar_coverage(detail: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
     """Per condition: distinct providers and distinct (provider, category, payer) keys of scored rows meeting it.
 
-    One pass: flags are maximised per key, then per provider, counting the
-    keys on the way; no row is copied per condition.
+    One pass gathers each provider's different keys per condition, which are
+    bounded by the care categories and payer groups; no row is copied per
+    condition, and no task holds a map of all keys.
     """
     names = list(conditions)
-    per_key = _scored(detail).groupBy(*SCORE_KEY).agg(
-        *[F.max(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in conditions.items()]
-    )
-    per_provider = per_key.groupBy("providerid").agg(
-        *[F.max(name).alias(f"{name}_provider") for name in names],
-        *[F.count_if(F.col(name)).alias(f"{name}_keys") for name in names],
+    key = F.struct(*[c for c in SCORE_KEY if c != "providerid"])
+    per_provider = (
+        _scored(detail)
+        .groupBy("providerid")
+        .agg(*[F.size(F.collect_set(F.when(cond, key))).alias(f"{name}_keys") for name, cond in conditions.items()])
     )
     totals = per_provider.agg(
-        *[F.count_if(F.col(f"{name}_provider")).alias(f"{name}_providers") for name in names],
+        *[F.count_if(F.col(f"{name}_keys") > 0).alias(f"{name}_providers") for name in names],
         *[F.coalesce(F.sum(f"{name}_keys"), F.lit(0)).cast("bigint").alias(f"{name}_keys") for name in names],
     )
     stacked = ", ".join(f"'{n}', {n}_providers, {n}_keys" for n in names)

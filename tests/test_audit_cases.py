@@ -1,5 +1,7 @@
 """Hand-computed cases of every audit over a few made-up rows."""
 
+import re
+
 import pytest
 
 from carescore.operators import audits
@@ -62,6 +64,12 @@ def test_pillar_profile_averages_the_maxima_per_category(detail):
     ]
 
 
+def test_pillar_coverage_holds_no_map_of_all_keys(detail, capsys):
+    audits.pillar_coverage(detail, audits.coverage_conditions()).explain()
+    plan = capsys.readouterr().out
+    assert "keys=[providerid" in plan and not re.search(r"keys=\[providerid#\d+L?, ", plan)
+
+
 def test_pillar_coverage(detail):
     assert rows(audits.pillar_coverage(detail, audits.coverage_conditions())) == [
         ("aoc", 1, 2), ("cost", 2, 3), ("pe", 2, 2), ("relex", 1, 3),
