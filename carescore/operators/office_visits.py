@@ -62,10 +62,12 @@ def provider_cohort_flags(src: Sources, config: ScoringConfig = DEFAULT_CONFIG)
 
 
 def office_visit_candidates(category_scores: DataFrame, flags: DataFrame) -> DataFrame:
-    """Every scored row, office visits and payer copies included, with the provider's flags (NULL if none)."""
-    return category_scores.where(F.col("scoreflag") == "Score").join(flags, "providerid", "left").select(
-        *SCORED_COLUMNS, *FLAGS
-    )
+    """Every scored row, office visits and payer copies included, with the provider's flags (NULL if none).
+
+    flags has one short row per provider, so a task hashes its share of them and sorts no scored rows.
+    """
+    scored = category_scores.where(F.col("scoreflag") == "Score")
+    return scored.join(flags.hint("shuffle_hash"), "providerid", "left").select(*SCORED_COLUMNS, *FLAGS)
 
 
 def cohort_averages(candidates: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -102,7 +104,7 @@ def cohort_averages(candidates: DataFrame, config: ScoringConfig = DEFAULT_CONFI
         F.when(F.col("md_do_false"), F.struct(F.lit(False).alias("ismddo"))),
         F.when(F.col("md_do_null"), F.struct(F.lit(None).cast("boolean").alias("ismddo"))),
     )
-    return per_provider.join(best, "providerid", "left").select(
+    return per_provider.join(best.hint("shuffle_hash"), "providerid", "left").select(
         "providerid",
         *FLAGS,
         F.filter(values, lambda v: v.isNotNull()).alias("ismddo_values"),

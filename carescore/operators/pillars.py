@@ -16,6 +16,7 @@ produced for the stage views that show it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -80,11 +81,14 @@ def cost_by_payer(cost_ntiles: DataFrame, text_order: bool = True) -> DataFrame:
 
     Reduced rows are dealt out by provider, where all that follows needs them.
     """
+    return _by_payer(cost_by_key(cost_ntiles, text_order))
+
+
+def _by_payer(cost_keys: DataFrame) -> DataFrame:
     found = F.col("specialtyid").isNotNull() & F.col("payergroup").isNotNull()
     entries = F.collect_list(F.when(found, F.struct("specialtyid", "cost_score")))
     return (
-        cost_by_key(cost_ntiles, text_order)
-        .repartition("providerid")
+        cost_keys.repartition("providerid")
         .groupBy("providerid", "payergroup")
         .agg(F.map_from_entries(entries).alias("cost_scores"))
     )
@@ -120,40 +124,53 @@ def pillar_tables(src: Sources, config: ScoringConfig = DEFAULT_CONFIG, cost_nti
     return PillarTables(cost, aoc, relex, pe, cqm)
 
 
-def category_pillars(roster: DataFrame, tables: PillarTables, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per provider and care category: its pillars (typed, NULL when absent) and payer_costs.
+def _payer_costs(greatest: Callable[[Column], Column], cost_type: str = "int") -> Column:
+    """The payer groups of a row of cost_by_provider, '' for a missing one, each once with its greatest cost.
 
-    payer_costs lists each payer group of the provider once, '' for a missing
-    one, with the greatest cost over the specialties that reach the category.
+    greatest takes the costs found for the row's specialties.
     """
-    specialties = roster.groupBy(*CATEGORY_GRAIN).agg(F.collect_set("specialtyid").alias("specialties"))
 
     def greatest_cost(payer: Column) -> Column:
-        costs = F.transform("specialties", lambda specialty: payer["cost_scores"][specialty])
-        return pillar_array_max(costs, config.text_order_max)
+        return greatest(F.transform("specialties", lambda specialty: payer["cost_scores"][specialty]))
 
     named = F.transform(
         "payers", lambda p: F.struct(p["payergroup"].alias("payergroupnumber"), greatest_cost(p).alias("cost_score"))
     )
     # A missing payer group has no cost and joins the blank one, which can have some.
-    blank = F.array(F.struct(F.lit("").alias("payergroupnumber"), F.lit(None).cast("int").alias("cost_score")))
+    blank = F.array(F.struct(F.lit("").alias("payergroupnumber"), F.lit(None).cast(cost_type).alias("cost_score")))
     has_blank = F.exists("payers", lambda p: p["payergroup"] == "")
-    payer_costs = F.when(F.col("payerless") & ~has_blank, F.concat(named, blank)).otherwise(F.coalesce(named, blank))
-    return (
-        specialties.join(cost_by_provider(tables.cost), "providerid", "left")
-        .select(*CATEGORY_GRAIN, payer_costs.alias("payer_costs"))
-        .join(tables.relex, ["providerid", "rollup_category_key", "rollup_category"], "left")
-        .join(tables.aoc, "providerid", "left")
-        .join(tables.pe, "providerid", "left")
-        .join(tables.cqm, "providerid", "left")
-        .select(
-            *CATEGORY_GRAIN,
-            F.coalesce(F.col("aoc_score"), _aoc_default(config)).alias("aoc_score"),
-            "relex_score",
-            "pe_score",
-            "cqm_final",
-            "payer_costs",
-        )
+    return F.when(F.col("payerless") & ~has_blank, F.concat(named, blank)).otherwise(F.coalesce(named, blank))
+
+
+def _with_pillars(roster: DataFrame, relex: DataFrame, *by_provider: DataFrame) -> DataFrame:
+    """One row per care category of a provider, with its specialties and its rows of reduced pillar tables.
+
+    Experience comes first, while rows are still narrow: large tables are
+    sorted for that join, and the order by provider lets results compress well.
+    The other tables have one row per provider.  A task hashes its share of
+    them, so rows that grow wider with every join are not sorted again.
+    """
+    categories = roster.groupBy(*CATEGORY_GRAIN).agg(F.collect_set("specialtyid").alias("specialties"))
+    joined = categories.join(relex, ["providerid", "rollup_category_key", "rollup_category"], "left")
+    for table in by_provider:
+        joined = joined.join(table.hint("shuffle_hash"), "providerid", "left")
+    return joined
+
+
+def category_pillars(roster: DataFrame, tables: PillarTables, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per provider and care category: its pillars (typed, NULL when absent) and payer_costs.
+
+    payer_costs lists each payer group of the provider once, '' for a missing
+    one, with the greatest cost over the specialties that reach the category.
+    """
+    by_provider = (tables.aoc, tables.pe, tables.cqm, cost_by_provider(tables.cost))
+    return _with_pillars(roster, tables.relex, *by_provider).select(
+        *CATEGORY_GRAIN,
+        F.coalesce(F.col("aoc_score"), _aoc_default(config)).alias("aoc_score"),
+        "relex_score",
+        "pe_score",
+        "cqm_final",
+        _payer_costs(lambda costs: pillar_array_max(costs, config.text_order_max)).alias("payer_costs"),
     )
 
 

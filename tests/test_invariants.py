@@ -206,6 +206,12 @@ def test_collapse_scans_the_cost_table_once_and_never_sorts_to_aggregate(sources
     assert "SortAggregate" not in text
 
 
+def test_provider_tables_are_hashed_so_that_wide_rows_are_not_sorted(plan):
+    """Each of these joins would otherwise sort rows that hold all pillars and payer groups."""
+    assert _plan_text(plan.category_pillars).count("ShuffledHashJoin") == 4
+    assert "ShuffledHashJoin" in _plan_text(plan.candidates)
+
+
 def test_run_planned_with_sort_merge_joins_equals_broadcast_plan(spark, sources, plan, scratch):
     """The plan used at scale (no broadcast of provider tables, co-partitioned run) gives the same rows."""
     expected = plan.published.collect()
