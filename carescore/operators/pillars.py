@@ -239,68 +239,52 @@ def as_text_pillars(collapsed: DataFrame) -> DataFrame:
     )
 
 
-def text_max_divergence(roster_payers: DataFrame, src: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+def text_max_divergence(roster: DataFrame, src: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Groups and pillars whose text-order maximum differs from the numeric maximum.
 
-    Both maxima are computed per pillar lookup key and attached to the grains
-    that key reaches; absent values are ignored.  Cost varies by specialty, so
-    its maxima are taken per cost key and then over the specialties of each
-    grain.
+    Both maxima are computed per pillar lookup key; absent values are ignored.
+    Cost varies by specialty, so its maxima are taken per cost key and then
+    over the specialties of each care category.  As in the collapse, the work is
+    done on one row per care category; only groups that differ get rows of their own.
     """
 
-    def both(df: DataFrame, keys: list, value: Column, name: str) -> DataFrame:
-        return (
-            df.groupBy(*keys)
-            .agg(text_max_int(value).alias("text_max"), F.max(value).alias("numeric_max"))
-            .where(F.col("text_max") != F.col("numeric_max"))
-            .withColumn("pillar", F.lit(name))
-        )
-
-    grains = roster_payers.withColumn("payergroupnumber", F.coalesce(F.col("payergroup"), F.lit("")))
-    relex = both(
-        src.experience_ranks.withColumn("rollup_category_key", F.col("rollup_category_key").cast("string")),
-        ["providerid", "rollup_category_key", "rollup_category"],
-        F.col("rank_combined"),
-        "relex_score",
-    )
-    pe = both(
-        src.patient_experience.select(F.col("_c0").alias("providerid"), recoded_pe(F.col("_c7"), config).alias("pe")),
-        ["providerid"],
-        F.col("pe"),
-        "pe_score",
-    )
-    cqm = (
-        src.quality_scores.groupBy("providerid")
-        .agg(cqm_max(F.col("avgmeasurescore"), True).alias("text_max"), F.max("avgmeasurescore").alias("numeric_max"))
-        .where(F.col("text_max") != F.col("numeric_max"))
-        .withColumn("pillar", F.lit("cqm_final"))
+    def both(text_max: Column, numeric_max: Column) -> Column:
+        return F.struct(text_max.alias("text_max"), numeric_max.alias("numeric_max"))
+
+    def maxima(df: DataFrame, keys: list, value: str, name: str) -> DataFrame:
+        return df.groupBy(*keys).agg(both(text_max_int(F.col(value)), F.max(value)).alias(name))
+
+    def differs(pillar: str) -> Column:
+        return F.col(pillar)["text_max"] != F.col(pillar)["numeric_max"]
+
+    specialty = F.col("specialtyid").cast("string").alias("specialtyid")
+    cost = maxima(src.cost_ntiles, ["providerid", specialty, "payergroup"], "bestcomparativentile", "cost_score")
+    category_key = F.col("rollup_category_key").cast("string").alias("rollup_category_key")
+    ranks = src.experience_ranks.repartition("providerid")
+    relex = maxima(ranks, ["providerid", category_key, "rollup_category"], "rank_combined", "relex_score")
+    experience = src.patient_experience.select(F.col("_c0").alias("providerid"), recoded_pe(F.col("_c7"), config).alias("pe"))
+    pe = maxima(experience, ["providerid"], "pe", "pe_score")
+    quality = F.col("avgmeasurescore")
+    cqm = src.quality_scores.groupBy("providerid").agg(both(cqm_max(quality, True), F.max(quality)).alias("cqm_final"))
+
+    def greatest(costs: Column) -> Column:
+        return both(pillar_array_max(costs["text_max"], True), F.array_max(costs["numeric_max"]))
+
+    by_provider = (pe.where(differs("pe_score")), cqm.where(differs("cqm_final")), cost_by_provider(_by_payer(cost)))
+    payer_costs = _payer_costs(greatest, "struct<text_max:int,numeric_max:int>")
+    groups = (
+        _with_pillars(roster, relex.where(differs("relex_score")), *by_provider)
+        .select(*CATEGORY_GRAIN, "relex_score", "pe_score", "cqm_final", payer_costs.alias("payer_costs"))
+        .select("*", F.inline("payer_costs"))
     )
-    # Cost maxima per cost key first (a partial aggregate), then over the specialties of each grain:
-    # the greatest of per-key maxima is the greatest overall, in either order.
-    cost_keys = src.cost_ntiles.groupBy(
-        "providerid", F.col("specialtyid").cast("string").alias("specialtyid"), "payergroup"
-    ).agg(
-        text_max_int(F.col("bestcomparativentile")).alias("key_text_max"),
-        F.max("bestcomparativentile").alias("key_numeric_max"),
-    )
-    cost = (
-        grains.select(*GRAIN, "specialtyid", "payergroup")
-        .join(cost_keys, ["providerid", "specialtyid", "payergroup"])
-        .groupBy(*GRAIN)
-        .agg(text_max_int(F.col("key_text_max")).alias("text_max"), F.max("key_numeric_max").alias("numeric_max"))
-        .where(F.col("text_max") != F.col("numeric_max"))
-        .withColumn("pillar", F.lit("cost_score"))
-    )
-    grain_only = grains.select(*GRAIN).distinct()
-    out_cols = [
-        *GRAIN,
-        "pillar",
-        F.col("text_max").cast("double").alias("text_max"),
-        F.col("numeric_max").cast("double").alias("numeric_max"),
+    found = [
+        F.when(
+            differs(pillar),
+            F.struct(
+                F.lit(pillar).alias("pillar"),
+                *[F.col(pillar)[name].cast("double").alias(name) for name in ("text_max", "numeric_max")],
+            ),
+        )
+        for pillar in TEXT_PILLARS
     ]
-    return (
-        grain_only.join(relex, ["providerid", "rollup_category_key", "rollup_category"]).select(*out_cols)
-        .unionByName(grain_only.join(pe, "providerid").select(*out_cols))
-        .unionByName(grain_only.join(cqm, "providerid").select(*out_cols))
-        .unionByName(cost.select(*out_cols))
-    )
+    return groups.select(*GRAIN, F.inline(F.array_compact(F.array(*found))))

@@ -558,7 +558,7 @@ def qa_duplicate_score_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def qa_text_max_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
     plan = _plan(spark, source_dir)
-    return pillars.text_max_divergence(plan.roster_payers, plan.src)
+    return pillars.text_max_divergence(plan.roster, plan.src)
 
 
 def score_changes_with_updated_weights(spark: SparkSession, source_dir: str) -> DataFrame:

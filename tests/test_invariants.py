@@ -206,6 +206,12 @@ def test_collapse_scans_the_cost_table_once_and_never_sorts_to_aggregate(sources
     assert "SortAggregate" not in text
 
 
+def test_divergence_of_maxima_scans_the_cost_table_once(sources, plan):
+    """Rows per specialty and payer group would be many times the care categories that the audit needs."""
+    text = _plan_text(pillars.text_max_divergence(plan.roster, sources))
+    assert text.count("cost_ntiles.parquet") == 1
+
+
 def test_provider_tables_are_hashed_so_that_wide_rows_are_not_sorted(plan):
     """Each of these joins would otherwise sort rows that hold all pillars and payer groups."""
     assert _plan_text(plan.category_pillars).count("ShuffledHashJoin") == 4
