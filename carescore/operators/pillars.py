@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, ScoringConfig
 from carescore.functions import decimal_text_key, pillar_array_max, pillar_max, text_max_int, text_or_blank
+from carescore.operators.task_sizes import PROVIDERS_PER_TASK, tasks_for
 from carescore.sources import Sources
 
 GRAIN = ("providerid", "ismddo", "rollup_category_key", "rollup_category", "level", "payergroupnumber")
@@ -71,7 +72,7 @@ def cost_by_key(cost_ntiles: DataFrame, text_order: bool = True) -> DataFrame:
     )
 
 
-def cost_by_payer(cost_ntiles: DataFrame, text_order: bool = True) -> DataFrame:
+def cost_by_payer(cost_ntiles: DataFrame, tasks: int, text_order: bool = True) -> DataFrame:
     """One row per provider and payer group with any cost row, mapping each specialty to its greatest ntile.
 
     The row says that the provider has the payer group, and the map holds its
@@ -79,16 +80,16 @@ def cost_by_payer(cost_ntiles: DataFrame, text_order: bool = True) -> DataFrame:
     most one entry per specialty.  A NULL payer group is a group of its own,
     in which no cost pillar is found.
 
-    Reduced rows are dealt out by provider, where all that follows needs them.
+    Reduced rows are dealt out by provider to so many tasks, where all that follows needs them.
     """
-    return _by_payer(cost_by_key(cost_ntiles, text_order))
+    return _by_payer(cost_by_key(cost_ntiles, text_order), tasks)
 
 
-def _by_payer(cost_keys: DataFrame) -> DataFrame:
+def _by_payer(cost_keys: DataFrame, tasks: int) -> DataFrame:
     found = F.col("specialtyid").isNotNull() & F.col("payergroup").isNotNull()
     entries = F.collect_list(F.when(found, F.struct("specialtyid", "cost_score")))
     return (
-        cost_keys.repartition("providerid")
+        cost_keys.repartition(tasks, "providerid")
         .groupBy("providerid", "payergroup")
         .agg(F.map_from_entries(entries).alias("cost_scores"))
     )
@@ -108,9 +109,10 @@ def pillar_tables(src: Sources, config: ScoringConfig = DEFAULT_CONFIG, cost_nti
     cost_ntiles may be passed to score against a filtered cost snapshot.
     """
     text_order = config.text_order_max
-    cost = cost_by_payer(src.cost_ntiles if cost_ntiles is None else cost_ntiles, text_order)
+    tasks = tasks_for(src.physicians, PROVIDERS_PER_TASK)
+    cost = cost_by_payer(src.cost_ntiles if cost_ntiles is None else cost_ntiles, tasks, text_order)
     aoc = src.aoc_scores.groupBy("providerid").agg(F.max(rounded_aoc(F.col("domainscore"), config)).alias("aoc_score"))
-    relex = src.experience_ranks.repartition("providerid").groupBy(
+    relex = src.experience_ranks.repartition(tasks, "providerid").groupBy(
         "providerid",
         F.col("rollup_category_key").cast("string").alias("rollup_category_key"),
         "rollup_category",
@@ -257,10 +259,11 @@ def text_max_divergence(roster: DataFrame, src: Sources, config: ScoringConfig =
     def differs(pillar: str) -> Column:
         return F.col(pillar)["text_max"] != F.col(pillar)["numeric_max"]
 
+    tasks = tasks_for(src.physicians, PROVIDERS_PER_TASK)
     specialty = F.col("specialtyid").cast("string").alias("specialtyid")
     cost = maxima(src.cost_ntiles, ["providerid", specialty, "payergroup"], "bestcomparativentile", "cost_score")
     category_key = F.col("rollup_category_key").cast("string").alias("rollup_category_key")
-    ranks = src.experience_ranks.repartition("providerid")
+    ranks = src.experience_ranks.repartition(tasks, "providerid")
     relex = maxima(ranks, ["providerid", category_key, "rollup_category"], "rank_combined", "relex_score")
     experience = src.patient_experience.select(F.col("_c0").alias("providerid"), recoded_pe(F.col("_c7"), config).alias("pe"))
     pe = maxima(experience, ["providerid"], "pe", "pe_score")
@@ -270,7 +273,7 @@ def text_max_divergence(roster: DataFrame, src: Sources, config: ScoringConfig =
     def greatest(costs: Column) -> Column:
         return both(pillar_array_max(costs["text_max"], True), F.array_max(costs["numeric_max"]))
 
-    by_provider = (pe.where(differs("pe_score")), cqm.where(differs("cqm_final")), cost_by_provider(_by_payer(cost)))
+    by_provider = (pe.where(differs("pe_score")), cqm.where(differs("cqm_final")), cost_by_provider(_by_payer(cost, tasks)))
     payer_costs = _payer_costs(greatest, "struct<text_max:int,numeric_max:int>")
     groups = (
         _with_pillars(roster, relex.where(differs("relex_score")), *by_provider)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, ScoringConfig
 from carescore.functions import text_or_blank
+from carescore.operators.task_sizes import PROVIDERS_PER_TASK, tasks_for
 from carescore.sources import Sources
 
 def _as_roster_text(df: DataFrame) -> DataFrame:
@@ -72,16 +73,18 @@ def roster_filtered(src: Sources, config: ScoringConfig = DEFAULT_CONFIG) -> Dat
     Equal to filtering roster_care_levels on specialtyid != '' and
     rollup_category != '', but planned as inner joins: rows the filter would
     drop are never built.  specialties is unique on specialtyid, so its left
-    join only adds the code.  The final distinct needs no shuffle, because
-    the provider join already partitions the rows by providerid.
+    join only adds the code.  Providers and their specialties are dealt out by
+    providerid while rows are narrow.  The final distinct needs no shuffle then.
     """
     specialties, _, levels = _dimensions(src)
     named = src.specialty_rollups.where(
         F.col("rollup_category").isNotNull() & (F.col("rollup_category") != "")
     ).select("specialtyid", "rollup_category_key", "rollup_category")
+    of_provider = src.provider_specialties.where(F.col("specialtyid").isNotNull()).select("providerid", "specialtyid")
     joined = (
         src.physicians.select("providerid", "ismddo")
-        .join(src.provider_specialties.where(F.col("specialtyid").isNotNull()).select("providerid", "specialtyid"), "providerid")
+        .repartition(tasks_for(src.physicians, PROVIDERS_PER_TASK), "providerid")
+        .join(of_provider.hint("merge"), "providerid")
         .join(named, "specialtyid")
         .join(specialties, "specialtyid", "left")
         .join(levels, "rollup_category_key", "left")
