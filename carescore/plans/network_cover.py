@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carescore.operators.score_reports import provider_states
+from carescore.operators.task_sizes import SCORES_PER_TASK, tasks_for
 
 PANEL_SCHEMA = "state string, pick int, providerid bigint, new_offers bigint, covered_offers bigint"
 #: After so many rounds, providers are written again with only their offers that are still open.
@@ -23,9 +24,12 @@ def provider_offers(published: DataFrame, physicians: DataFrame) -> DataFrame:
     """Each state's different sets of offers, each with the first provider that has it: (state, providerid, offers).
 
     Other providers with the same set can't add anything once that one is chosen.
+    Scores are dealt out by provider before their offers are gathered: gathering
+    them while a file is read would hold all rows of the file's part in memory.
     """
-    offer = F.xxhash64("rollup_category_key", "payergroupnumber")
-    per_provider = published.groupBy("providerid").agg(F.array_sort(F.collect_set(offer)).alias("offers"))
+    offer = F.xxhash64("rollup_category_key", "payergroupnumber").alias("offer")
+    dealt = published.select("providerid", offer).repartition(tasks_for(published, SCORES_PER_TASK), "providerid")
+    per_provider = dealt.groupBy("providerid").agg(F.array_sort(F.collect_set("offer")).alias("offers"))
     return (
         per_provider.join(provider_states(physicians), "providerid", "left")
         .groupBy("state", "offers")
