@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from carescore.config import DEFAULT_CONFIG, ScoringConfig
 from carescore.functions import exact_mean, text_max_int
+from carescore.operators.task_sizes import SCORES_PER_TASK, tasks_for
 
 SCORE_KEY = ("providerid", "rollup_category_key", "payergroupnumber")
 # Published score bands on the 0-100 scale, right-closed: (name, lower bound exclusive, upper bound inclusive).
@@ -292,16 +293,19 @@ def score_changes(current: DataFrame, updated: DataFrame) -> DataFrame:
     A key can hold a few published rows, so each side is first reduced to its
     row count, greatest score and sorted scores; the join of the reduced sides
     is then one-to-one.  status: 'added' (only in updated), 'dropped' (only in
-    current), 'changed' or 'unchanged' (all scores equal).
+    current), 'changed' or 'unchanged' (all scores equal).  Both sides are dealt
+    out by key first, so that a task gathers a bounded share of each.
     """
+    key = [*SCORE_KEY, "rollup_category"]
+    tasks = tasks_for(current, SCORES_PER_TASK)
 
     def per_key(published: DataFrame, prefix: str) -> DataFrame:
-        return published.groupBy(*SCORE_KEY, "rollup_category").agg(
+        return published.repartition(tasks, *key).groupBy(*key).agg(
             F.count("*").alias(f"{prefix}_rows"), F.max("compscore").alias(f"{prefix}_score"),
             F.sort_array(F.collect_list("compscore")).alias(f"{prefix}_all"),
         )
 
-    joined = per_key(current, "current").join(per_key(updated, "updated"), [*SCORE_KEY, "rollup_category"], "full")
+    joined = per_key(current, "current").join(per_key(updated, "updated"), key, "full")
     status = (
         F.when(F.col("current_rows").isNull(), F.lit("added"))
         .when(F.col("updated_rows").isNull(), F.lit("dropped"))
