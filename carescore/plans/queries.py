@@ -22,6 +22,7 @@ from carescore.operators import (
     audits, freshness, office_visit_intervals, office_visits, pillars, quality_domains, reliability, roster, score_feed,
     score_reports, score_summaries, scoring, spot_check, unused_pillars, weight_fit, weight_loads,
 )
+from carescore.operators.task_sizes import tasks_for
 from carescore.plans.current_scores import CurrentScores
 from carescore.plans.history import ScoreHistory
 from carescore.plans.scoring_plan import ScoringPlan
@@ -53,8 +54,9 @@ HISTORY_CUTOFFS = tuple(dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc) for
 ROSTER_DATE = dt.date(2023, 7, 1)
 # Provider shown by the drill-down query: the large group practice.
 DRILLDOWN_PROVIDER = 1000007
-# Buckets of the look-up table; at full size a bucket then holds about 100 MB.
+# Fewest buckets of the look-up table, and the rows of a bucket once that makes for more.
 LOOKUP_BUCKETS = 64
+ROWS_PER_BUCKET = 1_000_000
 # Rows shown by the spot check of all stages.
 SPOT_CHECK = {"rollup_category": "OFFICE VISIT"}
 
@@ -319,10 +321,14 @@ def provider_score_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 def provider_lookup_table(
     spark: SparkSession, source_dir: str, providerid: int = DRILLDOWN_PROVIDER, buckets: int = LOOKUP_BUCKETS
 ) -> DataFrame:
-    """Write the detail table for look-ups by provider, and look one up in it."""
+    """Write the detail table for look-ups by provider, and look one up in it.
+
+    A task writes a bucket, so larger tables have more buckets than the given number.
+    """
+    detail = _finished(spark, source_dir).detail
     path = work_path(spark, "lookup", unique=True)
     table = f"provider_lookup_{path.rsplit('/', 1)[1]}"
-    score_feed.write_lookup_table(_finished(spark, source_dir).detail, table, path, buckets)
+    score_feed.write_lookup_table(detail, table, path, tasks_for(detail, ROWS_PER_BUCKET, least=buckets))
     return audits.provider_drilldown(spark.table(table), providerid)
 
 
